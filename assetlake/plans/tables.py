@@ -102,11 +102,18 @@ def owner_name(df: DataFrame, lookup: DataFrame, out: str) -> DataFrame:
     )
 
 
-def incidents(cases: DataFrame, scope: DataFrame, lookup: DataFrame, accounts: DataFrame, as_of: dt.date) -> DataFrame:
+def incidents(
+    cases: DataFrame, scope: DataFrame | None, lookup: DataFrame, accounts: DataFrame, as_of: dt.date | None
+) -> DataFrame:
     """'Evento' cases of in-scope stations created within the incident history,
-    one row per case Id, with provider, symptom and owner names."""
-    c = restrict_to_keys(cases, "AssetId", scope)
-    c = filter_period(c, "Create_Date__c", *rules.incident_period(as_of))
+    one row per case Id, with provider, symptom and owner names.
+
+    ``scope=None`` keeps cases of every station; ``as_of=None`` applies no
+    creation period.
+    """
+    c = cases if scope is None else restrict_to_keys(cases, "AssetId", scope)
+    if as_of is not None:
+        c = filter_period(c, "Create_Date__c", *rules.incident_period(as_of))
     c = filter_by_label(c, "RecordTypeId", dimension(lookup, "RecordType"), "tipo_solicitacao", rules.INCIDENT_RECORD_TYPE)
     c = dedupe_by_key(c, ["Id"])
     c = copy_columns(c, {"Id": "case_id", "AssetId": "asset_id"})
@@ -125,10 +132,15 @@ def technical_contacts(contacts: DataFrame) -> DataFrame:
     )
 
 
-def work_orders(cases: DataFrame, scope: DataFrame, lookup: DataFrame, accounts: DataFrame, contacts: DataFrame) -> DataFrame:
-    """Work-order cases of in-scope stations, one row per case Id, with provider,
-    owner, technical contact and responsible party."""
-    w = restrict_to_keys(cases.where(F.col("Type") == rules.WORK_ORDER_TYPE), "AssetId", scope)
+def work_orders(
+    cases: DataFrame, scope: DataFrame | None, lookup: DataFrame, accounts: DataFrame, contacts: DataFrame
+) -> DataFrame:
+    """Work-order cases of in-scope stations (every station with ``scope=None``),
+    one row per case Id, with provider, owner, technical contact and
+    responsible party."""
+    w = cases.where(F.col("Type") == rules.WORK_ORDER_TYPE)
+    if scope is not None:
+        w = restrict_to_keys(w, "AssetId", scope)
     w = dedupe_by_key(w, ["Id"])
     w = copy_columns(w, {"Id": "case_id", "AssetId": "asset_id"})
     w = w.withColumn("WO_CreatedDate", parse_utc(F.col("CreatedDate"))).drop("CreatedDate")
@@ -242,17 +254,22 @@ def station_code(name) -> F.Column:
     return first_match(name, rules.STATION_CODE_PATTERNS)
 
 
-def charging_posts(equipment: DataFrame, control_rows: DataFrame) -> DataFrame:
-    """Charging posts of the given controls, with their control and station keys
-    and coordinates (scalar fields first, else the location struct, per axis)."""
-    e = equipment.where(F.col("Equipment_Type__c") == rules.CHARGING_POST)
-    e = e.withColumns(
+def charging_posts_coordinates(equipment: DataFrame) -> DataFrame:
+    """Equipment with ``latitude``/``longitude``: the scalar field if not NULL,
+    else the location struct's field, decided per axis."""
+    return equipment.withColumns(
         {
-            "eq_id": F.col("Id"),
             "latitude": F.coalesce(F.col("Location__Latitude__s"), F.col("Location__c.latitude")),
             "longitude": F.coalesce(F.col("Location__Longitude__s"), F.col("Location__c.longitude")),
         }
     )
+
+
+def charging_posts(equipment: DataFrame, control_rows: DataFrame) -> DataFrame:
+    """Charging posts of the given controls, with their control and station keys
+    and coordinates."""
+    e = charging_posts_coordinates(equipment.where(F.col("Equipment_Type__c") == rules.CHARGING_POST))
+    e = e.withColumn("eq_id", F.col("Id"))
     return attach_ancestors(e, control_rows.select(F.col("ct_id").alias("__ct"), "ct_id", "asset_id"), "Controlo_Tecnico__c", "__ct", ["ct_id", "asset_id"], how="inner")
 
 

@@ -50,6 +50,14 @@ class Lake:
         self.spark = spark
         self.root = (root or f"{warehouse_dir(spark)}/assetlake").rstrip("/")
         self.prefix = prefix
+        #: Optional callable(event, layer, name) told about each completed write
+        #: step ('written', 'staged', 'merged'); operators use it for progress
+        #: reporting and to rehearse stops between steps.
+        self.on_event = None
+
+    def _event(self, event: str, layer: str, name: str) -> None:
+        if self.on_event is not None:
+            self.on_event(event, layer, name)
 
     # -- naming -------------------------------------------------------------
     def database(self, layer: str) -> str:
@@ -118,6 +126,7 @@ class Lake:
         """
         if allow_empty:
             self._save(df, layer, name)
+            self._event("written", layer, name)
             return WriteResult(layer, name, "written")
         df = df.persist(StorageLevel.MEMORY_AND_DISK)
         try:
@@ -125,22 +134,25 @@ class Lake:
                 log.warning("skipping write of %s.%s: input is empty", self.database(layer), name)
                 return WriteResult(layer, name, "skipped_empty")
             self._save(df, layer, name)
+            self._event("written", layer, name)
             return WriteResult(layer, name, "written")
         finally:
             df.unpersist()
 
-    def upsert(self, source: DataFrame, layer: str, name: str, keys: list[str]) -> WriteResult:
+    def upsert(self, source: DataFrame, layer: str, name: str, keys: list[str], transform=None) -> WriteResult:
         """Type-1 merge by ``keys``: source rows replace target rows of the same key
         whole, new keys are inserted, nothing is deleted.  NULL keys never match.
 
         The table is created from the source when absent; an empty source is
         skipped.  The source is aligned to the target schema first (missing
         columns NULL, extra ones dropped, a failed cast stops the merge).  The
-        caller reduces the source to one row per key.
+        caller reduces the source to one row per key.  ``transform``, when
+        given, derives columns over the whole merged table (for example values
+        that depend on other rows) before it is stored.
         """
         self._recover(layer, name)
         if not self.exists(layer, name):
-            return self.write_snapshot(source, layer, name)
+            return self.write_snapshot(transform(source) if transform else source, layer, name)
         target = self.spark.table(self.qualified(layer, name))
         source = conform_to_schema(source, target.schema).persist(StorageLevel.MEMORY_AND_DISK)
         try:
@@ -153,12 +165,16 @@ class Lake:
                 c = F.col(q(k)) == F.col(q(f"__{k}"))
                 cond = c if cond is None else cond & c
             merged = target.join(matched, cond, "left_anti").unionByName(source)
+            if transform is not None:
+                merged = transform(merged).select(*[F.col(q(c)) for c in target.columns])
             staging = self.staging_location(layer, name)
             merged.write.mode("overwrite").parquet(staging)
         finally:
             source.unpersist()
         self._journal(layer, name, staging, "staged")
+        self._event("staged", layer, name)
         self._apply_staged(layer, name, staging)
+        self._event("merged", layer, name)
         return WriteResult(layer, name, "merged")
 
     # -- write journal ------------------------------------------------------
