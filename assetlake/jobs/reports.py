@@ -7,6 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assetlake.jobs.common import exports, full_lake
+from assetlake.jobs.operators import IN_SCOPE_PREDICATE
+from assetlake.jobs.station_tables import (
+    INCIDENT_OWNERSHIP_SQL,
+    STATION_ASSETS_SQL,
+    STATION_COMPANIES_SQL,
+    STATION_INCIDENTS_SQL,
+    WORK_ORDERS_SQL,
+)
 from assetlake.plans import quality
 from assetlake.plans import tables as T
 
@@ -65,3 +73,48 @@ def orphan_work_orders(spark: SparkSession, export_dir: str) -> DataFrame:
 
 def bad_company_phones(spark: SparkSession, export_dir: str) -> DataFrame:
     return quality.format_violations(_gold(spark, export_dir, "empresa"), "Phone", quality.PLAIN_PHONE, ["asset_id", "Phone"])
+
+
+# ---------------------------------------------------------------------------
+# DuckDB SQL stating what the reports return, over the exports registered as
+# views under their names.  Used by the test-suite as independent checks.
+# ---------------------------------------------------------------------------
+
+STATIONS_PER_SERVICE_REGION_SQL = f"""
+SELECT Lote, count(*) AS n_stations FROM ({STATION_ASSETS_SQL}) GROUP BY Lote ORDER BY Lote NULLS FIRST
+"""
+
+STATIONS_BY_COUNTRY_SQL = f"""
+SELECT Country__c, count(*) AS n_stations FROM crm_asset WHERE {IN_SCOPE_PREDICATE} AND Id IS NOT NULL GROUP BY Country__c
+"""
+
+WORK_ORDERS_BY_STATUS_SQL = f"SELECT Status, count(*) AS n_work_orders FROM ({WORK_ORDERS_SQL}) GROUP BY Status"
+
+DUPLICATE_STATION_KEYS_SQL = f"""
+SELECT asset_id, count(*) AS n FROM ({STATION_ASSETS_SQL}) GROUP BY asset_id HAVING count(*) > 1
+"""
+
+DUPLICATE_WORK_ORDER_KEYS_SQL = f"""
+SELECT case_id, count(*) AS n FROM ({WORK_ORDERS_SQL}) GROUP BY case_id HAVING count(*) > 1
+"""
+
+INCIDENTS_WITHOUT_STATION_SQL = f"SELECT count(*) FILTER (WHERE asset_id IS NULL) AS n FROM ({STATION_INCIDENTS_SQL})"
+
+COMPANIES_WITHOUT_NAME_SQL = f"SELECT count(*) FILTER (WHERE nome_empresa IS NULL) AS n FROM ({STATION_COMPANIES_SQL})"
+
+NEGATIVE_DAYS_HELD_SQL = f"SELECT case_id, Days_Task_Owner FROM ({INCIDENT_OWNERSHIP_SQL}) WHERE Days_Task_Owner < 0"
+
+ORPHAN_INCIDENTS_SQL = f"""
+SELECT count(*) AS n FROM ({STATION_INCIDENTS_SQL}) i
+WHERE i.asset_id IS NULL OR i.asset_id NOT IN (SELECT asset_id FROM ({STATION_ASSETS_SQL}))
+"""
+
+ORPHAN_WORK_ORDERS_SQL = f"""
+SELECT count(*) AS n FROM ({WORK_ORDERS_SQL}) w
+WHERE w.ParentId IS NULL OR w.ParentId NOT IN (SELECT case_id FROM ({STATION_INCIDENTS_SQL}))
+"""
+
+BAD_COMPANY_PHONES_SQL = f"""
+SELECT asset_id, Phone FROM ({STATION_COMPANIES_SQL})
+WHERE Phone IS NOT NULL AND NOT regexp_matches(Phone, '^\\+?[0-9]+$')
+"""

@@ -10,6 +10,22 @@ from pyspark.sql import functions as F
 
 from assetlake.functions.time import parse_utc
 from assetlake.jobs.common import AS_OF, exports, full_lake, incremental_lake, scenario_lake
+from assetlake.jobs.operators import IN_SCOPE_PREDICATE, parsed_instant_sql
+from assetlake.jobs.station_tables import (
+    CHARGING_EQUIPMENT_SQL,
+    EQUIPMENT_PLUGS_SQL,
+    PARENT_SYMPTOMS_SQL,
+    STATION_ASSETS_SQL,
+    STATION_COMPANIES_SQL,
+    STATION_CONSTRUCTIONS_SQL,
+    STATION_INCIDENTS_SQL,
+    TECHNICAL_CONTROLS_SQL,
+    WORK_ORDERS_SQL,
+    incidents_sql,
+    ownership_sql,
+    parent_symptoms_sql,
+    work_orders_sql,
+)
 from assetlake.operators.filters import changed_since
 from assetlake.plans import marks, quality, refresh, rules
 from assetlake.plans import tables as T
@@ -186,3 +202,136 @@ def table_preview(spark: SparkSession, export_dir: str) -> DataFrame:
     """The first 25 gold stations by asset_id."""
     g = full_lake(spark, export_dir).read("gold", "ativos")
     return g.select("asset_id", "Name").orderBy("asset_id").limit(25)
+
+
+# ---------------------------------------------------------------------------
+# DuckDB SQL stating what the run-level jobs return, over the exports
+# registered as views under their names.  Used by the test-suite.
+# ---------------------------------------------------------------------------
+
+MARK_OF_SNAPSHOT_SQL = "(SELECT max(TRY_CAST(LastModifiedDate AS TIMESTAMPTZ)) FROM crm_case)"
+
+CHANGED_SINCE_MARK_SQL = f"""
+SELECT Id, {parsed_instant_sql('LastModifiedDate')} AS LastModifiedDate FROM crm_case_delta
+WHERE TRY_CAST(LastModifiedDate AS TIMESTAMPTZ) >= {MARK_OF_SNAPSHOT_SQL}
+"""
+
+#: Changes at or after the mark, newest version per case.
+CHANGES_SQL = f"""
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY Id ORDER BY TRY_CAST(LastModifiedDate AS TIMESTAMPTZ) DESC) AS rn
+  FROM crm_case_delta WHERE TRY_CAST(LastModifiedDate AS TIMESTAMPTZ) >= {MARK_OF_SNAPSHOT_SQL}
+) WHERE rn = 1
+"""
+
+#: Case snapshot with changed cases replaced and new ones added.
+MERGED_CASES_SQL = f"""
+SELECT * FROM crm_case WHERE Id NOT IN (SELECT Id FROM ({CHANGES_SQL}))
+UNION ALL BY NAME
+SELECT * FROM ({CHANGES_SQL})
+"""
+
+
+def merged_sql(full: str, changed: str) -> str:
+    """Rows of ``full`` whose case_id has no row in ``changed``, plus ``changed``."""
+    return f"""
+    SELECT * FROM ({full}) WHERE case_id NOT IN (SELECT case_id FROM ({changed}))
+    UNION ALL BY NAME
+    SELECT * FROM ({changed})
+    """
+
+
+MERGED_INCIDENTS_SQL = merged_sql(incidents_sql("crm_case"), incidents_sql(f"({CHANGES_SQL})"))
+MERGED_WORK_ORDERS_SQL = merged_sql(work_orders_sql("crm_case"), work_orders_sql(f"({CHANGES_SQL})"))
+
+INCIDENT_UPSERT_SQL = f"""
+SELECT case_id, {parsed_instant_sql('LastModifiedDate')} AS LastModifiedDate, Status FROM ({MERGED_INCIDENTS_SQL})
+"""
+
+CASE_CHANGE_STREAM_SQL = INCIDENT_UPSERT_SQL
+
+WORK_ORDER_UPSERT_SQL = f"""
+SELECT case_id, {parsed_instant_sql('LastModifiedDate')} AS LastModifiedDate, Status, PSE_O_M
+FROM ({MERGED_WORK_ORDERS_SQL})
+"""
+
+PARENT_SYMPTOM_UPSERT_SQL = f"""
+SELECT case_id, parent_case_id, symptom_name, macro_symptom
+FROM ({parent_symptoms_sql(MERGED_INCIDENTS_SQL, f"({MERGED_CASES_SQL})")})
+"""
+
+INCREMENTAL_REFRESH_RUN_SQL = f"""
+SELECT case_id, Status, {parsed_instant_sql('LastModifiedDate')} AS LastModifiedDate, Task_Owner, Days_Task_Owner
+FROM ({ownership_sql(MERGED_INCIDENTS_SQL, MERGED_WORK_ORDERS_SQL)})
+"""
+
+RESTART_AFTER_STOP_SQL = INCREMENTAL_REFRESH_RUN_SQL
+
+CASE_UPSERT_SQL = f"""
+WITH d AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY Id ORDER BY TRY_CAST(LastModifiedDate AS TIMESTAMPTZ) DESC NULLS LAST) AS rn
+    FROM crm_case_delta
+  ) WHERE rn = 1
+)
+SELECT Id, LastModifiedDate, Status FROM (SELECT DISTINCT Id, LastModifiedDate, Status FROM crm_case)
+WHERE Id NOT IN (SELECT Id FROM d)
+UNION ALL
+SELECT Id, LastModifiedDate, Status FROM d
+"""
+
+_TABLE_COUNTS_SQL = f"""
+SELECT 'ativos' AS table_name, (SELECT count(*) FROM ({STATION_ASSETS_SQL})) AS n, NULL AS bronze_n
+UNION ALL SELECT 'eventos', (SELECT count(*) FROM ({STATION_INCIDENTS_SQL})), NULL
+UNION ALL SELECT 'pedidos_operacao', (SELECT count(*) FROM ({WORK_ORDERS_SQL})), NULL
+UNION ALL SELECT 'empresa', (SELECT count(*) FROM ({STATION_COMPANIES_SQL})), NULL
+UNION ALL SELECT 'obra', (SELECT count(*) FROM ({STATION_CONSTRUCTIONS_SQL})),
+  (SELECT count(*) FROM crm_asset_line WHERE Construction__c IS NOT NULL
+     AND Ativo__c IN (SELECT Id FROM crm_asset WHERE {IN_SCOPE_PREDICATE}))
+UNION ALL SELECT 'ct_me', (SELECT count(*) FROM ({TECHNICAL_CONTROLS_SQL})), NULL
+UNION ALL SELECT 'equipamentos_me', (SELECT count(*) FROM ({CHARGING_EQUIPMENT_SQL})), NULL
+UNION ALL SELECT 'tomadas_me', (SELECT count(*) FROM ({EQUIPMENT_PLUGS_SQL})), NULL
+UNION ALL SELECT 'sintomas_eventos_pai', (SELECT count(*) FROM ({PARENT_SYMPTOMS_SQL})), NULL
+"""
+
+LAYER_ROW_COUNTS_SQL = f"""
+SELECT l.layer, t.table_name,
+       CAST(CASE WHEN l.layer = 'bronze' AND t.bronze_n IS NOT NULL THEN t.bronze_n ELSE t.n END AS BIGINT) AS row_count,
+       'ok' AS status
+FROM (VALUES ('bronze'), ('silver'), ('gold')) AS l(layer), ({_TABLE_COUNTS_SQL}) AS t
+"""
+
+FULL_REFRESH_RUN_SQL = f"SELECT layer, table_name, row_count FROM ({LAYER_ROW_COUNTS_SQL})"
+
+SYNC_MARK_SQL = f"""
+WITH m1 AS (SELECT max(TRY_CAST(LastModifiedDate AS TIMESTAMPTZ)) AS m FROM crm_case),
+s1 AS (SELECT max(TRY_CAST(LastModifiedDate AS TIMESTAMPTZ)) AS m FROM ({incidents_sql('crm_case')})),
+c2 AS (SELECT max(TRY_CAST(LastModifiedDate AS TIMESTAMPTZ)) AS m FROM crm_case_delta
+       WHERE TRY_CAST(LastModifiedDate AS TIMESTAMPTZ) >= (SELECT m FROM m1)),
+s2 AS (SELECT max(TRY_CAST(LastModifiedDate AS TIMESTAMPTZ)) AS m FROM ({MERGED_INCIDENTS_SQL}))
+SELECT 1 AS run, 'eventos' AS table_name, CAST((SELECT m FROM m1) AS TIMESTAMP) AS last_sync
+UNION ALL SELECT 1, 'pedidos_operacao', CAST((SELECT m FROM m1) AS TIMESTAMP)
+UNION ALL SELECT 1, 'sintomas_eventos_pai', CAST((SELECT m FROM s1) AS TIMESTAMP)
+UNION ALL SELECT 2, 'eventos', CAST(greatest((SELECT m FROM m1), (SELECT m FROM c2)) AS TIMESTAMP)
+UNION ALL SELECT 2, 'pedidos_operacao', CAST(greatest((SELECT m FROM m1), (SELECT m FROM c2)) AS TIMESTAMP)
+UNION ALL SELECT 2, 'sintomas_eventos_pai', CAST(greatest((SELECT m FROM s1), (SELECT m FROM s2)) AS TIMESTAMP)
+"""
+
+TABLE_PREVIEW_SQL = f"SELECT Id AS asset_id, Name FROM crm_asset WHERE {IN_SCOPE_PREDICATE} AND Id IS NOT NULL ORDER BY Id LIMIT 25"
+
+SILVER_REFINE_SQL = f"""
+SELECT Id AS asset_id, {parsed_instant_sql('InstallDate')} AS InstallDate,
+       {parsed_instant_sql('LastModifiedDate')} AS LastModifiedDate, TRY_CAST(Price AS DOUBLE) AS Price, Quantity,
+       Contract_Serv_Value__c
+FROM crm_asset WHERE {IN_SCOPE_PREDICATE} AND Id IS NOT NULL
+"""
+
+SCAN_LAYER_TABLE_SQL = f"SELECT asset_id, Lote FROM ({STATION_ASSETS_SQL})"
+
+GOLD_PUBLISH_SQL = f"""
+SELECT case_id, Status, Task_Owner AS owner
+FROM ({ownership_sql(incidents_sql('crm_case'), work_orders_sql('crm_case'))})
+"""
+
+WRITE_SNAPSHOT_SQL = "SELECT Id, Name, Stage__c FROM crm_construction"
+

@@ -99,6 +99,21 @@ EXPORT_SCHEMAS: dict[str, str] = {
 }
 
 
+def export_fields(name: str) -> list[tuple[str, str]]:
+    """(column, type) pairs of an export's declared schema, in order."""
+    fields, depth, start, ddl = [], 0, 0, EXPORT_SCHEMAS[name]
+    for i, ch in enumerate(ddl + ","):
+        if ch == "<":
+            depth += 1
+        elif ch == ">":
+            depth -= 1
+        elif ch == "," and depth == 0:
+            column, kind = ddl[start:i].strip().split(" ", 1)
+            fields.append((column, kind))
+            start = i + 1
+    return fields
+
+
 def export_path(export_dir: str, name: str) -> str:
     return f"{export_dir.rstrip('/')}/{name}.parquet"
 
