@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+from concurrent.futures import ThreadPoolExecutor, wait
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -28,6 +29,9 @@ from assetlake.sources.tables import LAYERS, Lake
 
 log = logging.getLogger(__name__)
 
+#: Upper bound of table jobs submitted at the same time by one run.
+MAX_CONCURRENT_JOBS = 4
+
 #: Tables in the order the full run writes them.
 TABLE_ORDER = (
     "ativos",
@@ -67,10 +71,28 @@ def merged_cases(cases: DataFrame, changes: DataFrame) -> DataFrame:
     return replace_groups(cases, "Id", changes)
 
 
+def concurrently(*tasks) -> list:
+    """Run independent table jobs at the same time and wait for all of them.
+
+    Spark schedules jobs from several driver threads side by side, so small
+    tables do not leave executors idle while one of them finishes.  The first
+    failure is raised after every task has ended.
+    """
+    if len(tasks) == 1:
+        return [tasks[0]()]
+    with ThreadPoolExecutor(max_workers=min(len(tasks), MAX_CONCURRENT_JOBS)) as pool:
+        futures = [pool.submit(t) for t in tasks]
+        wait(futures)
+    return [f.result() for f in futures]
+
+
 def refine_and_publish(lake: Lake, names) -> None:
-    for name in names:
-        silver(lake, name, rules.TABLE_KEYS[name])
-        gold(lake, name)
+    """Silver then gold for each table; tables proceed concurrently."""
+
+    def one(name: str):
+        return lambda: (silver(lake, name, rules.TABLE_KEYS[name]), gold(lake, name))
+
+    concurrently(*[one(n) for n in names])
 
 
 def full_refresh(
@@ -94,20 +116,33 @@ def full_refresh(
     previous = marks.current_marks(lake)
     report = RunReport(run)
 
-    def land(name: str, df: DataFrame) -> None:
-        result = bronze(lake, name, df, source_system, ingested_at)
-        (report.skipped if result.skipped else report.tables).append(name)
-
-    land("ativos", T.assets(ex.asset, ex.lookup, ex.account))
-    land("empresa", T.companies(ex.asset, ex.account, ex.lookup))
-    land("obra", T.constructions(ex.asset_line, scope, ex.construction, ex.operational_control, ex.lookup))
-    land("ct_me", T.technical_controls(ex.tech_control, scope))
-    land("equipamentos_me", T.equipment(ex.equipment, lake.read("bronze", "ct_me"), ex.asset))
-    land("tomadas_me", T.plugs(ex.plug, lake.read("bronze", "equipamentos_me")))
-    land("pedidos_operacao", T.work_orders(ex.case, scope, ex.lookup, ex.account, ex.contact))
+    for layer in LAYERS:
+        lake.ensure_database(layer)
+
+    def land(name: str, build):
+        def task():
+            result = bronze(lake, name, build(), source_system, ingested_at)
+            (report.skipped if result.skipped else report.tables).append(name)
+
+        return task
+
+    # Three waves: each table is written after the tables it reads back.
+    concurrently(
+        land("ativos", lambda: T.assets(ex.asset, ex.lookup, ex.account)),
+        land("empresa", lambda: T.companies(ex.asset, ex.account, ex.lookup)),
+        land("obra", lambda: T.constructions(ex.asset_line, scope, ex.construction, ex.operational_control, ex.lookup)),
+        land("ct_me", lambda: T.technical_controls(ex.tech_control, scope)),
+        land("pedidos_operacao", lambda: T.work_orders(ex.case, scope, ex.lookup, ex.account, ex.contact)),
+    )
     incidents = T.incidents(ex.case, scope, ex.lookup, ex.account, as_of)
-    land("eventos", T.ownership(incidents, lake.read("bronze", "pedidos_operacao"), as_of))
-    land("sintomas_eventos_pai", T.parent_symptoms(lake.read("bronze", "eventos"), ex.case, ex.lookup))
+    concurrently(
+        land("equipamentos_me", lambda: T.equipment(ex.equipment, lake.read("bronze", "ct_me"), ex.asset)),
+        land("eventos", lambda: T.ownership(incidents, lake.read("bronze", "pedidos_operacao"), as_of)),
+    )
+    concurrently(
+        land("tomadas_me", lambda: T.plugs(ex.plug, lake.read("bronze", "equipamentos_me"))),
+        land("sintomas_eventos_pai", lambda: T.parent_symptoms(lake.read("bronze", "eventos"), ex.case, ex.lookup)),
+    )
 
     refine_and_publish(lake, TABLE_ORDER)
     # Incidents and work orders take in the whole case export; parent symptoms

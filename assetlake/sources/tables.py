@@ -54,6 +54,8 @@ class Lake:
         #: step ('written', 'staged', 'merged'); operators use it for progress
         #: reporting and to rehearse stops between steps.
         self.on_event = None
+        self._journal_checked: set[tuple[str, str]] = set()
+        self._databases: set[str] = set()
 
     def _event(self, event: str, layer: str, name: str) -> None:
         if self.on_event is not None:
@@ -77,9 +79,12 @@ class Lake:
 
     def ensure_database(self, layer: str) -> None:
         """Create the layer database when absent."""
+        if layer in self._databases:
+            return
         self.spark.sql(
             f"CREATE DATABASE IF NOT EXISTS {q(self.database(layer))} LOCATION '{self.root}/{layer}'"
         )
+        self._databases.add(layer)
 
     # -- reading ------------------------------------------------------------
     def exists(self, layer: str, name: str) -> bool:
@@ -119,12 +124,14 @@ class Lake:
     def write_snapshot(self, df: DataFrame, layer: str, name: str, allow_empty: bool = False) -> WriteResult:
         """Replace the table's rows and schema.
 
-        An empty input leaves the old table in place and reports the skip,
-        unless ``allow_empty``.  The input is persisted while it is checked so
-        the emptiness probe and the write share one computation (shuffle
-        outputs and computed partitions are reused, not recomputed).
+        An empty input leaves an existing table in place and reports the
+        skip, unless ``allow_empty``.  Only then is the input probed: it is
+        persisted while it is checked so the probe and the write share one
+        computation (shuffle outputs and computed partitions are reused, not
+        recomputed).  A table that does not exist yet has no rows to protect
+        and is written directly, empty or not.
         """
-        if allow_empty:
+        if allow_empty or not self.exists(layer, name):
             self._save(df, layer, name)
             self._event("written", layer, name)
             return WriteResult(layer, name, "written")
@@ -189,7 +196,14 @@ class Lake:
         self._journal(layer, name, staging, "applied")
 
     def _recover(self, layer: str, name: str) -> None:
-        """Finish a merge whose staged copy was written but not applied."""
+        """Finish a merge whose staged copy was written but not applied.
+
+        The journal is consulted once per table and lake object: afterwards
+        every merge through this object keeps it current.
+        """
+        if (layer, name) in self._journal_checked:
+            return
+        self._journal_checked.add((layer, name))
         try:
             journal = self.spark.read.schema(_JOURNAL_SCHEMA).parquet(self.control_location("write_journal"))
             last = (
