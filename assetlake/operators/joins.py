@@ -9,6 +9,9 @@ unique by key, and ``unique_dimension`` makes them so when they are not.
 
 from __future__ import annotations
 
+import threading
+import time
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,11 +19,57 @@ from assetlake.operators.dedupe import first_per_key
 from assetlake.operators.schema import q
 
 
-def restrict_to_keys(df: DataFrame, column: str, keys: DataFrame, key_column: str | None = None) -> DataFrame:
+#: Largest side, in rows, that a join broadcasts after counting it.  Beyond it
+#: the join stays a shuffle join and adaptive execution splits skewed partitions.
+BROADCAST_MAX_ROWS = 2_000_000
+
+
+#: How long a size check of one plan is reused, in seconds.
+SIZE_CHECK_SECONDS = 300.0
+
+_size_checks: dict[tuple[int, int], tuple[float, bool]] = {}
+_size_lock = threading.Lock()
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """``df`` marked for broadcast when it has at most ``max_rows`` rows.
+
+    The count stops early (``limit(max_rows + 1)``), so checking a large side
+    costs little.  Used for sides whose size grows with the data but is
+    usually small, such as the in-scope station set.  The outcome for a plan
+    is reused for a few minutes, so one run counts a shared side once.
+    """
+    key = (df.semanticHash(), max_rows)
+    now = time.monotonic()
+    with _size_lock:
+        hit = _size_checks.get(key)
+    if hit is not None and now - hit[0] < SIZE_CHECK_SECONDS:
+        small = hit[1]
+    else:
+        small = df.limit(max_rows + 1).count() <= max_rows
+        with _size_lock:
+            _size_checks[key] = (now, small)
+    return F.broadcast(df) if small else df
+
+
+def referenced_dimension(df: DataFrame, fk: str, dim: DataFrame, dim_key: str) -> DataFrame:
+    """The dimension rows whose key ``df`` references: a few hot keys (shared
+    service providers) of a large dimension shrink to a broadcastable side."""
+    used = df.select(F.col(q(fk)).alias("__used")).where(F.col("__used").isNotNull()).distinct()
+    return dim.join(used, F.col(q(dim_key)) == F.col("__used"), "left_semi")
+
+
+def restrict_to_keys(
+    df: DataFrame, column: str, keys: DataFrame, key_column: str | None = None, bounded: bool = True
+) -> DataFrame:
     """Rows of ``df`` whose ``column`` is in the key set (a left semi join, so a
-    key set never multiplies rows; NULL never matches)."""
+    key set never multiplies rows; NULL never matches).  With ``bounded`` the
+    key set is broadcast when its counted size allows, so a hot key of ``df``
+    is never shuffled into one task."""
     key_column = key_column or keys.columns[0]
     k = keys.select(F.col(q(key_column)).alias("__key"))
+    if bounded:
+        k = bounded_broadcast(k)
     return df.join(k, F.col(q(column)) == F.col("__key"), "left_semi")
 
 
@@ -41,13 +90,19 @@ def lookup_name(
     default: object = None,
     dim_key: str = "Id",
     label: str = "Name",
+    referenced: bool = False,
 ) -> DataFrame:
     """Resolve foreign key ``fk`` to the dimension's label as ``out``.
 
     A NULL key, a key without a dimension row or a NULL label gives ``default``.
-    The dimension must be unique by ``dim_key``.
+    The dimension must be unique by ``dim_key``.  With ``referenced`` the
+    dimension is first cut to the keys ``df`` uses and broadcast when that cut
+    is small (counted): for a large dimension whose few referenced keys are
+    hot, this avoids shuffling ``df`` by a skewed key.
     """
     d = dim.select(F.col(q(dim_key)).alias("__lk"), F.col(q(label)).alias("__lv"))
+    if referenced:
+        d = bounded_broadcast(referenced_dimension(df, fk, d, "__lk"))
     joined = df.join(d, F.col(q(fk)) == F.col("__lk"), "left")
     value = F.col("__lv") if default is None else F.coalesce(F.col("__lv"), F.lit(default))
     return joined.withColumn(out, value).drop("__lk", "__lv")
@@ -60,11 +115,12 @@ def lookup_roles(
     default: object = None,
     dim_key: str = "Id",
     label: str = "Name",
+    referenced: bool = False,
 ) -> DataFrame:
     """Resolve several foreign keys against one dimension, one output per role."""
     d = dim.select(F.col(q(dim_key)), F.col(q(label)))
     for fk, out in roles.items():
-        df = lookup_name(df, fk, d, out, default, dim_key, label)
+        df = lookup_name(df, fk, d, out, default, dim_key, label, referenced)
     return df
 
 

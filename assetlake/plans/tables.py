@@ -91,6 +91,7 @@ def assets(assets_df: DataFrame, lookup: DataFrame, accounts: DataFrame) -> Data
         accounts,
         {"Installator_PSE__c": "Installator_PSE_Name", "OM_PSE__c": "OM_PSE_Name"},
         rules.MISSING_LABEL,
+        referenced=True,
     )
     return lookup_name(a, "Asset_Manager__c", dimension(lookup, "User"), "Asset_Manager_Name", rules.MISSING_LABEL)
 
@@ -117,7 +118,7 @@ def incidents(
     c = filter_by_label(c, "RecordTypeId", dimension(lookup, "RecordType"), "tipo_solicitacao", rules.INCIDENT_RECORD_TYPE)
     c = dedupe_by_key(c, ["Id"])
     c = copy_columns(c, {"Id": "case_id", "AssetId": "asset_id"})
-    c = lookup_name(c, "External_Service_Provider__c", accounts, "pse", rules.MISSING_LABEL)
+    c = lookup_name(c, "External_Service_Provider__c", accounts, "pse", rules.MISSING_LABEL, referenced=True)
     c = lookup_name(c, "Symptom__c", dimension(lookup, "Symptom_Catalog__c"), "sintoma", "")
     return owner_name(c, lookup, "Case_Owner")
 
@@ -144,7 +145,7 @@ def work_orders(
     w = dedupe_by_key(w, ["Id"])
     w = copy_columns(w, {"Id": "case_id", "AssetId": "asset_id"})
     w = w.withColumn("WO_CreatedDate", parse_utc(F.col("CreatedDate"))).drop("CreatedDate")
-    w = lookup_name(w, "External_Service_Provider__c", accounts, "pse", rules.MISSING_LABEL)
+    w = lookup_name(w, "External_Service_Provider__c", accounts, "pse", rules.MISSING_LABEL, referenced=True)
     w = owner_name(w, lookup, "PO_Owner")
     w = lookup_name(
         w,
