@@ -9,13 +9,16 @@ from pyspark.sql import functions as F
 from assetlake.jobs.common import exports, full_lake
 from assetlake.jobs.operators import IN_SCOPE_PREDICATE
 from assetlake.jobs.station_tables import (
+    CHARGING_EQUIPMENT_SQL,
+    EQUIPMENT_PLUGS_SQL,
     INCIDENT_OWNERSHIP_SQL,
+    TECHNICAL_CONTROLS_SQL,
     STATION_ASSETS_SQL,
     STATION_COMPANIES_SQL,
     STATION_INCIDENTS_SQL,
     WORK_ORDERS_SQL,
 )
-from assetlake.plans import quality
+from assetlake.plans import quality, rules
 from assetlake.plans import tables as T
 
 
@@ -75,6 +78,22 @@ def bad_company_phones(spark: SparkSession, export_dir: str) -> DataFrame:
     return quality.format_violations(_gold(spark, export_dir, "empresa"), "Phone", quality.PLAIN_PHONE, ["asset_id", "Phone"])
 
 
+
+def open_incidents_by_holder(spark: SparkSession, export_dir: str) -> DataFrame:
+    """Open gold incidents per current holder with median and maximum days held."""
+    return quality.open_by_holder(_gold(spark, export_dir, "eventos"), rules.CLOSED_STATUSES)
+
+
+def station_equipment_coverage(spark: SparkSession, export_dir: str) -> DataFrame:
+    """Per gold station: surviving control, charging posts and plugs."""
+    return quality.equipment_coverage(
+        _gold(spark, export_dir, "ativos"),
+        _gold(spark, export_dir, "ct_me"),
+        _gold(spark, export_dir, "equipamentos_me"),
+        _gold(spark, export_dir, "tomadas_me"),
+    )
+
+
 # ---------------------------------------------------------------------------
 # DuckDB SQL stating what the reports return, over the exports registered as
 # views under their names.  Used by the test-suite as independent checks.
@@ -118,3 +137,11 @@ BAD_COMPANY_PHONES_SQL = f"""
 SELECT asset_id, Phone FROM ({STATION_COMPANIES_SQL})
 WHERE Phone IS NOT NULL AND NOT regexp_matches(Phone, '^\\+?[0-9]+$')
 """
+
+STATION_EQUIPMENT_COVERAGE_SQL = f"""
+SELECT s.asset_id,
+       s.asset_id IN (SELECT asset_id FROM ({TECHNICAL_CONTROLS_SQL})) AS has_control,
+       (SELECT count(*) FROM ({CHARGING_EQUIPMENT_SQL}) e WHERE e.asset_id = s.asset_id) AS n_charging_posts,
+       (SELECT count(*) FROM ({EQUIPMENT_PLUGS_SQL}) p WHERE p.asset_id = s.asset_id) AS n_plugs
+FROM ({STATION_ASSETS_SQL}) s
+"""

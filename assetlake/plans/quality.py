@@ -57,3 +57,40 @@ def describe_table(spark: SparkSession, qualified_name: str) -> DataFrame:
 
 #: A phone that is a plain international number: optional '+', ASCII digits.
 PLAIN_PHONE = r"^\+?[0-9]+$"
+
+
+def open_by_holder(incidents: DataFrame, closed: tuple[str, ...], accuracy: int = 10000) -> DataFrame:
+    """Open incidents (status not closed; NULL counts as open) per current
+    holder, with the approximate median and the maximum days held.
+
+    The median is a bounded-memory sketch (``percentile_approx``), so a holder
+    with a very large share of incidents never gathers its values in one task.
+    """
+    is_closed = F.coalesce(F.col("Status").isin(*closed), F.lit(False))
+    return (
+        incidents.where(~is_closed)
+        .groupBy("Task_Owner")
+        .agg(
+            F.count(F.lit(1)).alias("n_incidents"),
+            F.percentile_approx("Days_Task_Owner", 0.5, accuracy).alias("median_days"),
+            F.max("Days_Task_Owner").alias("max_days"),
+        )
+    )
+
+
+def equipment_coverage(stations: DataFrame, controls: DataFrame, posts: DataFrame, plugs: DataFrame) -> DataFrame:
+    """Per station: whether a technical control survived, and how many charging
+    posts and plugs it has.  Posts and plugs are counted per station before the
+    join (partial aggregation), so the join sees one row per station."""
+    has_control = controls.select("asset_id").distinct().withColumn("has_control", F.lit(True))
+    n_posts = posts.groupBy("asset_id").agg(F.count(F.lit(1)).alias("n_charging_posts"))
+    n_plugs = plugs.groupBy("asset_id").agg(F.count(F.lit(1)).alias("n_plugs"))
+    out = stations.select("asset_id")
+    for part in (has_control, n_posts, n_plugs):
+        out = out.join(part, "asset_id", "left")
+    return out.select(
+        "asset_id",
+        F.coalesce(F.col("has_control"), F.lit(False)).alias("has_control"),
+        F.coalesce(F.col("n_charging_posts"), F.lit(0)).cast("bigint").alias("n_charging_posts"),
+        F.coalesce(F.col("n_plugs"), F.lit(0)).cast("bigint").alias("n_plugs"),
+    )

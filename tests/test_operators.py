@@ -161,3 +161,14 @@ def test_results_do_not_depend_on_partitioning(spark, data_dir):
     base = sorted(T.technical_controls(ex.tech_control, scope).select("ct_id").collect())
     shuffled = sorted(T.technical_controls(ex.tech_control.repartition(7), scope).select("ct_id").collect())
     assert base == shuffled
+
+
+def test_open_by_holder_against_brute_force(spark):
+    from assetlake.plans import quality
+
+    # Made-up incidents for the test: holders, statuses and days held.
+    rows = [("ann", "EM_ANALISE", 3.0), ("ann", None, 5.0), ("ann", "FECHADO", 99.0), ("bob", "AGUARDA_PECA", -2.0),
+            (None, "EM_RESOLUCAO", 0.0), ("ann", "EM_RESOLUCAO", 4.0)]
+    df = spark.createDataFrame(rows, "Task_Owner string, Status string, Days_Task_Owner double")
+    got = {r.Task_Owner: (r.n_incidents, r.median_days, r.max_days) for r in quality.open_by_holder(df, rules.CLOSED_STATUSES).collect()}
+    assert got == {"ann": (3, 4.0, 5.0), "bob": (1, -2.0, -2.0), None: (1, 0.0, 0.0)}
