@@ -91,6 +91,7 @@ def lookup_name(
     dim_key: str = "Id",
     label: str = "Name",
     referenced: bool = False,
+    keys_from: DataFrame | None = None,
 ) -> DataFrame:
     """Resolve foreign key ``fk`` to the dimension's label as ``out``.
 
@@ -98,11 +99,14 @@ def lookup_name(
     The dimension must be unique by ``dim_key``.  With ``referenced`` the
     dimension is first cut to the keys ``df`` uses and broadcast when that cut
     is small (counted): for a large dimension whose few referenced keys are
-    hot, this avoids shuffling ``df`` by a skewed key.
+    hot, this avoids shuffling ``df`` by a skewed key.  ``keys_from`` names a
+    cheaper frame holding the same ``fk`` values (for example ``df`` before a
+    deduplication), so collecting the used keys does not repeat that work.
     """
     d = dim.select(F.col(q(dim_key)).alias("__lk"), F.col(q(label)).alias("__lv"))
     if referenced:
-        d = bounded_broadcast(referenced_dimension(df, fk, d, "__lk"))
+        source = keys_from if keys_from is not None else df
+        d = bounded_broadcast(referenced_dimension(source, fk, d, "__lk"))
     joined = df.join(d, F.col(q(fk)) == F.col("__lk"), "left")
     value = F.col("__lv") if default is None else F.coalesce(F.col("__lv"), F.lit(default))
     return joined.withColumn(out, value).drop("__lk", "__lv")
@@ -152,6 +156,21 @@ def filter_by_label(df: DataFrame, fk: str, dim: DataFrame, out: str, value: str
     return restrict_to_keys(df, fk, keys, "__fk").withColumn(out, F.lit(value))
 
 
+def join_skipping_null_keys(left: DataFrame, right: DataFrame, left_key: str, right_key: str, how: str = "left") -> DataFrame:
+    """A left outer or left anti join in which rows with a NULL ``left_key`` do not
+    take part in the join.
+
+    Such rows can never match, but in a shuffle join they would all hash to one
+    partition; here they bypass the join (with NULL right-side columns for an
+    outer join) and are appended to its result.
+    """
+    if how not in ("left", "left_outer", "left_anti"):
+        raise ValueError(f"unsupported join type {how}")
+    key = F.col(q(left_key))
+    matched = left.where(key.isNotNull()).join(right, key == F.col(q(right_key)), how)
+    return matched.unionByName(left.where(key.isNull()), allowMissingColumns=True)
+
+
 def join_parent(
     children: DataFrame,
     parents: DataFrame,
@@ -165,7 +184,7 @@ def join_parent(
     p = parents.select(
         F.col(q(parent_key)).alias("__pk"), *[F.col(q(c)).alias(prefix + c) for c in columns]
     )
-    return children.join(p, F.col(q(parent_ref)) == F.col("__pk"), "left").drop("__pk")
+    return join_skipping_null_keys(children, p, parent_ref, "__pk").drop("__pk")
 
 
 def join_suffixed(

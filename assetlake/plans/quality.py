@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from assetlake.operators.joins import join_skipping_null_keys
 from assetlake.operators.schema import q
 
 
@@ -35,10 +36,14 @@ def range_violations(df: DataFrame, predicate, columns: list[str]) -> DataFrame:
 
 
 def orphans(child: DataFrame, fk: str, parent: DataFrame, pk: str, out: str = "n") -> DataFrame:
-    """One row: child rows whose reference is NULL or names no parent row (an
-    anti join, which keeps NULL references)."""
+    """One row: child rows whose reference is NULL or names no parent row.
+
+    NULL references are counted apart from the anti join, so they never pile
+    up in the one shuffle partition that NULL keys hash to.
+    """
     keys = parent.select(F.col(q(pk)).alias("__pk"))
-    return child.join(keys, F.col(q(fk)) == F.col("__pk"), "left_anti").agg(F.count(F.lit(1)).alias(out))
+    dangling = join_skipping_null_keys(child.select(fk), keys, fk, "__pk", "left_anti")
+    return dangling.agg(F.count(F.lit(1)).alias(out))
 
 
 def format_violations(df: DataFrame, column: str, pattern: str, columns: list[str]) -> DataFrame:

@@ -22,6 +22,7 @@ from assetlake.operators.joins import (
     filter_by_label,
     join_bridge,
     join_latest_child,
+    join_skipping_null_keys,
     join_suffixed,
     lookup_first_of,
     lookup_name,
@@ -115,10 +116,13 @@ def incidents(
     c = cases if scope is None else restrict_to_keys(cases, "AssetId", scope)
     if as_of is not None:
         c = filter_period(c, "Create_Date__c", *rules.incident_period(as_of))
-    c = filter_by_label(c, "RecordTypeId", dimension(lookup, "RecordType"), "tipo_solicitacao", rules.INCIDENT_RECORD_TYPE)
-    c = dedupe_by_key(c, ["Id"])
-    c = copy_columns(c, {"Id": "case_id", "AssetId": "asset_id"})
-    c = lookup_name(c, "External_Service_Provider__c", accounts, "pse", rules.MISSING_LABEL, referenced=True)
+    selected = filter_by_label(
+        c, "RecordTypeId", dimension(lookup, "RecordType"), "tipo_solicitacao", rules.INCIDENT_RECORD_TYPE
+    )
+    c = copy_columns(dedupe_by_key(selected, ["Id"]), {"Id": "case_id", "AssetId": "asset_id"})
+    c = lookup_name(
+        c, "External_Service_Provider__c", accounts, "pse", rules.MISSING_LABEL, referenced=True, keys_from=selected
+    )
     c = lookup_name(c, "Symptom__c", dimension(lookup, "Symptom_Catalog__c"), "sintoma", "")
     return owner_name(c, lookup, "Case_Owner")
 
@@ -142,10 +146,12 @@ def work_orders(
     w = cases.where(F.col("Type") == rules.WORK_ORDER_TYPE)
     if scope is not None:
         w = restrict_to_keys(w, "AssetId", scope)
-    w = dedupe_by_key(w, ["Id"])
-    w = copy_columns(w, {"Id": "case_id", "AssetId": "asset_id"})
+    selected = w
+    w = copy_columns(dedupe_by_key(selected, ["Id"]), {"Id": "case_id", "AssetId": "asset_id"})
     w = w.withColumn("WO_CreatedDate", parse_utc(F.col("CreatedDate"))).drop("CreatedDate")
-    w = lookup_name(w, "External_Service_Provider__c", accounts, "pse", rules.MISSING_LABEL, referenced=True)
+    w = lookup_name(
+        w, "External_Service_Provider__c", accounts, "pse", rules.MISSING_LABEL, referenced=True, keys_from=selected
+    )
     w = owner_name(w, lookup, "PO_Owner")
     w = lookup_name(
         w,
@@ -198,9 +204,9 @@ def parent_symptoms(incident_rows: DataFrame, cases: DataFrame, lookup: DataFram
     parent in scope or not) and the macro class of the parent's symptom."""
     parents = dedupe_by_key(cases.select("Id", "Symptom__c", "Incident_Reason__c"), ["Id"])
     p = incident_rows.select("case_id", F.col("ParentId").alias("parent_case_id"))
-    p = p.join(
-        parents.withColumnRenamed("Id", "__parent"), F.col("parent_case_id") == F.col("__parent"), "left"
-    ).drop("__parent")
+    p = join_skipping_null_keys(p, parents.withColumnRenamed("Id", "__parent"), "parent_case_id", "__parent").drop(
+        "__parent"
+    )
     p = lookup_name(p, "Symptom__c", dimension(lookup, "Symptom_Catalog__c"), "symptom_name", "")
     p = lookup_name(p, "Incident_Reason__c", dimension(lookup, "Incident_Catalog__c"), "incident_reason_name")
     return p.withColumn(
