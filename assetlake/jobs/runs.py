@@ -62,14 +62,14 @@ class _RehearsedStop(RuntimeError):
 
 def restart_after_stop(spark: SparkSession, export_dir: str) -> DataFrame:
     """Gold incidents after an incremental run that stopped once (after the
-    work-order merge and the staging of the incident merge, before that merge
-    was applied) and was then started again from the beginning."""
+    work-order merge was published and the incident merge was written but not
+    yet published) and was then started again from the beginning."""
     lake = scenario_lake(spark, export_dir, "restart", fresh=True)
     refresh.full_refresh(spark, export_dir, lake, AS_OF)
 
     def stop(event, layer, name):
-        if (event, layer, name) == ("staged", "bronze", "eventos"):
-            raise _RehearsedStop("stopped before the incident merge was applied")
+        if (event, layer, name) == ("written", "bronze", "eventos") and lake.exists("bronze", "eventos"):
+            raise _RehearsedStop("stopped before the incident merge was published")
 
     lake.on_event = stop
     try:

@@ -2,20 +2,28 @@
 
 A lake is a root folder on shared storage plus three catalog databases
 (``bronze``, ``silver``, ``gold``, optionally prefixed).  Every table is an
-external Parquet table at ``<root>/<layer>/<name>``, so it can be re-attached
-to a new session's catalog from its folder.
-
-Upserts cannot overwrite a table they read, so a merge is written in full to a
-staging folder first, recorded in a write journal, and only then copied over
-the target.  A run that stops between those steps is repaired by the next call
-(the journal names a staged copy that was never applied), so a restarted run
-neither loses nor duplicates rows.
+external Parquet table with two storage slots, ``<root>/<layer>/<name>/a``
+and ``.../b``.  Writes follow write-audit-publish:
+
+1. the new version is written in full to the slot that is not published, so
+   readers of the published version are never disturbed (this is also what
+   lets a merge read the table it replaces);
+2. it is audited there (an empty result can be refused) with a cheap scan of
+   the written files, not a second computation;
+3. it is published by appending one row to the lake's publication log and
+   pointing the catalog table at that slot.
+
+A run that stops before step 3 leaves the published version untouched and is
+simply run again; one that stops after the log row is re-pointed on the next
+use.  Storage is bounded by two versions per table, and every version is
+written once.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import logging
+import threading
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -29,7 +37,8 @@ from assetlake.session import warehouse_dir
 log = logging.getLogger(__name__)
 
 LAYERS = ("bronze", "silver", "gold")
-_JOURNAL_SCHEMA = "layer STRING, table_name STRING, staging STRING, state STRING, at TIMESTAMP"
+SLOTS = ("a", "b")
+_PUBLICATIONS_SCHEMA = "layer STRING, table_name STRING, slot STRING, version BIGINT, published_at TIMESTAMP"
 
 
 @dataclass
@@ -44,18 +53,20 @@ class WriteResult:
 
 
 class Lake:
-    """Names and locations of the layer tables under one root."""
+    """Names, locations and publication state of the layer tables under one root."""
 
     def __init__(self, spark: SparkSession, root: str | None = None, prefix: str = ""):
         self.spark = spark
         self.root = (root or f"{warehouse_dir(spark)}/assetlake").rstrip("/")
         self.prefix = prefix
         #: Optional callable(event, layer, name) told about each completed write
-        #: step ('written', 'staged', 'merged'); operators use it for progress
-        #: reporting and to rehearse stops between steps.
+        #: step ('written': new version stored, not yet visible; 'published';
+        #: 'merged'); used for progress reporting and to rehearse stops.
         self.on_event = None
-        self._journal_checked: set[tuple[str, str]] = set()
+        self._published: dict[tuple[str, str], tuple[str, int]] | None = None
+        self._attached: set[tuple[str, str]] = set()
         self._databases: set[str] = set()
+        self._lock = threading.RLock()
 
     def _event(self, event: str, layer: str, name: str) -> None:
         if self.on_event is not None:
@@ -68,83 +79,101 @@ class Lake:
     def qualified(self, layer: str, name: str) -> str:
         return f"{q(self.database(layer))}.{q(name)}"
 
-    def location(self, layer: str, name: str) -> str:
-        return f"{self.root}/{layer}/{name}"
-
-    def staging_location(self, layer: str, name: str) -> str:
-        return f"{self.root}/_staging/{layer}/{name}"
+    def location(self, layer: str, name: str, slot: str) -> str:
+        return f"{self.root}/{layer}/{name}/{slot}"
 
     def control_location(self, name: str) -> str:
         return f"{self.root}/_control/{name}"
 
     def ensure_database(self, layer: str) -> None:
         """Create the layer database when absent."""
-        if layer in self._databases:
-            return
-        self.spark.sql(
-            f"CREATE DATABASE IF NOT EXISTS {q(self.database(layer))} LOCATION '{self.root}/{layer}'"
-        )
-        self._databases.add(layer)
+        with self._lock:
+            if layer in self._databases:
+                return
+            self.spark.sql(
+                f"CREATE DATABASE IF NOT EXISTS {q(self.database(layer))} LOCATION '{self.root}/{layer}'"
+            )
+            self._databases.add(layer)
+
+    # -- publication state --------------------------------------------------
+    def _publications(self) -> dict[tuple[str, str], tuple[str, int]]:
+        """Published (slot, version) per table, read from the log once per lake object."""
+        with self._lock:
+            if self._published is None:
+                try:
+                    log_df = self.spark.read.schema(_PUBLICATIONS_SCHEMA).parquet(
+                        self.control_location("publications")
+                    )
+                    latest = (
+                        log_df.groupBy("layer", "table_name")
+                        .agg(F.max_by(F.struct("slot", "version"), "version").alias("v"))
+                        .collect()
+                    )
+                    self._published = {(r["layer"], r["table_name"]): (r["v"]["slot"], r["v"]["version"]) for r in latest}
+                except AnalysisException:
+                    self._published = {}
+            return self._published
+
+    def _attach(self, layer: str, name: str, slot: str) -> None:
+        """Point the catalog table at a slot (its schema is read from the files)."""
+        self.ensure_database(layer)
+        table = f"{self.database(layer)}.{name}"
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(layer, name)}")
+        self.spark.catalog.createTable(table, path=self.location(layer, name, slot), source="parquet")
+        self._attached.add((layer, name))
 
     # -- reading ------------------------------------------------------------
     def exists(self, layer: str, name: str) -> bool:
-        """Whether the table exists, re-attaching it from its folder if the
-        session's catalog does not know it yet."""
-        if self.spark.catalog.tableExists(f"{self.database(layer)}.{name}"):
+        """Whether the table has a published version; the catalog entry is
+        (re)attached to it on first use in this lake object."""
+        with self._lock:
+            published = self._publications().get((layer, name))
+            if published is None:
+                return False
+            if (layer, name) not in self._attached:
+                self._attach(layer, name, published[0])
             return True
-        try:
-            self.spark.read.parquet(self.location(layer, name)).schema
-        except AnalysisException:
-            return False
-        self.ensure_database(layer)
-        self.spark.catalog.createTable(
-            f"{self.database(layer)}.{name}", path=self.location(layer, name), source="parquet"
-        )
-        return True
 
     def read(self, layer: str, name: str) -> DataFrame | None:
-        """The table, or None (logged as a skipped step) when it does not exist."""
-        self._recover(layer, name)
+        """The published table, or None (logged as a skipped step) when it does not exist."""
         if not self.exists(layer, name):
             log.warning("skipping %s.%s: table does not exist", self.database(layer), name)
             return None
         return self.spark.table(self.qualified(layer, name))
 
     # -- writing ------------------------------------------------------------
-    def _save(self, df: DataFrame, layer: str, name: str) -> None:
-        self.ensure_database(layer)
-        (
-            df.write.mode("overwrite")
-            .format("parquet")
-            .option("path", self.location(layer, name))
-            .saveAsTable(f"{self.database(layer)}.{name}")
-        )
-        self.spark.catalog.refreshTable(f"{self.database(layer)}.{name}")
+    def _publish(self, df: DataFrame, layer: str, name: str, allow_empty: bool) -> WriteResult:
+        with self._lock:
+            current = self._publications().get((layer, name))
+        slot = SLOTS[1] if current is not None and current[0] == SLOTS[0] else SLOTS[0]
+        path = self.location(layer, name, slot)
+        df.write.mode("overwrite").parquet(path)
+        self._event("written", layer, name)
+        if current is not None and not allow_empty and self.spark.read.parquet(path).isEmpty():
+            log.warning("skipping write of %s.%s: input is empty", self.database(layer), name)
+            return WriteResult(layer, name, "skipped_empty")
+        version = 1 if current is None else current[1] + 1
+        row = [(layer, name, slot, version, dt.datetime.now(dt.timezone.utc))]
+        # One appender at a time: concurrent appends to one folder would share
+        # its temporary commit directory.
+        with self._lock:
+            self.spark.createDataFrame(row, _PUBLICATIONS_SCHEMA).coalesce(1).write.mode("append").parquet(
+                self.control_location("publications")
+            )
+            self._publications()[(layer, name)] = (slot, version)
+            self._attached.discard((layer, name))
+            self._event("published", layer, name)
+            self._attach(layer, name, slot)
+        return WriteResult(layer, name, "written")
 
     def write_snapshot(self, df: DataFrame, layer: str, name: str, allow_empty: bool = False) -> WriteResult:
         """Replace the table's rows and schema.
 
-        An empty input leaves an existing table in place and reports the
-        skip, unless ``allow_empty``.  Only then is the input probed: it is
-        persisted while it is checked so the probe and the write share one
-        computation (shuffle outputs and computed partitions are reused, not
-        recomputed).  A table that does not exist yet has no rows to protect
-        and is written directly, empty or not.
+        An empty input leaves an existing table as it is and reports the skip,
+        unless ``allow_empty``; a table that does not exist yet is published
+        even when empty, so its readers find it.
         """
-        if allow_empty or not self.exists(layer, name):
-            self._save(df, layer, name)
-            self._event("written", layer, name)
-            return WriteResult(layer, name, "written")
-        df = df.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            if df.isEmpty():
-                log.warning("skipping write of %s.%s: input is empty", self.database(layer), name)
-                return WriteResult(layer, name, "skipped_empty")
-            self._save(df, layer, name)
-            self._event("written", layer, name)
-            return WriteResult(layer, name, "written")
-        finally:
-            df.unpersist()
+        return self._publish(df, layer, name, allow_empty)
 
     def upsert(self, source: DataFrame, layer: str, name: str, keys: list[str], transform=None) -> WriteResult:
         """Type-1 merge by ``keys``: source rows replace target rows of the same key
@@ -155,9 +184,9 @@ class Lake:
         columns NULL, extra ones dropped, a failed cast stops the merge).  The
         caller reduces the source to one row per key.  ``transform``, when
         given, derives columns over the whole merged table (for example values
-        that depend on other rows) before it is stored.
+        that depend on other rows) before it is stored.  The merged table is
+        written once, to the unpublished slot, while the published one is read.
         """
-        self._recover(layer, name)
         if not self.exists(layer, name):
             return self.write_snapshot(transform(source) if transform else source, layer, name)
         target = self.spark.table(self.qualified(layer, name))
@@ -174,50 +203,12 @@ class Lake:
             merged = target.join(matched, cond, "left_anti").unionByName(source)
             if transform is not None:
                 merged = transform(merged).select(*[F.col(q(c)) for c in target.columns])
-            staging = self.staging_location(layer, name)
-            merged.write.mode("overwrite").parquet(staging)
+            self._publish(merged, layer, name, allow_empty=True)
         finally:
             source.unpersist()
-        self._journal(layer, name, staging, "staged")
-        self._event("staged", layer, name)
-        self._apply_staged(layer, name, staging)
         self._event("merged", layer, name)
         return WriteResult(layer, name, "merged")
 
-    # -- write journal ------------------------------------------------------
-    def _journal(self, layer: str, name: str, staging: str, state: str) -> None:
-        row = [(layer, name, staging, state, dt.datetime.now(dt.timezone.utc))]
-        self.spark.createDataFrame(row, _JOURNAL_SCHEMA).coalesce(1).write.mode("append").parquet(
-            self.control_location("write_journal")
-        )
-
-    def _apply_staged(self, layer: str, name: str, staging: str) -> None:
-        self._save(self.spark.read.parquet(staging), layer, name)
-        self._journal(layer, name, staging, "applied")
-
-    def _recover(self, layer: str, name: str) -> None:
-        """Finish a merge whose staged copy was written but not applied.
-
-        The journal is consulted once per table and lake object: afterwards
-        every merge through this object keeps it current.
-        """
-        if (layer, name) in self._journal_checked:
-            return
-        self._journal_checked.add((layer, name))
-        try:
-            journal = self.spark.read.schema(_JOURNAL_SCHEMA).parquet(self.control_location("write_journal"))
-            last = (
-                journal.where((F.col("layer") == layer) & (F.col("table_name") == name))
-                .orderBy(F.col("at").desc(), F.col("state").asc())
-                .limit(1)
-                .collect()
-            )
-        except AnalysisException:
-            return
-        if last and last[0]["state"] == "staged":
-            log.warning("re-applying staged merge of %s.%s", self.database(layer), name)
-            self._apply_staged(layer, name, last[0]["staging"])
-
     # -- counts -------------------------------------------------------------
     def row_count(self, layer: str, name: str) -> int | None:
         df = self.read(layer, name)

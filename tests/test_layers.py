@@ -57,21 +57,37 @@ def test_upsert_creates_absent_table_and_skips_empty_source(spark, lake):
     assert result.skipped
 
 
-def test_stopped_merge_is_applied_on_next_use(spark, lake):
+def test_stop_before_publication_keeps_old_version(spark, lake):
     lake.write_snapshot(spark.createDataFrame([("1", "a")], "k string, v string"), "bronze", "r")
+    change = spark.createDataFrame([("1", "b"), ("2", "c")], "k string, v string")
 
     def stop(event, layer, name):
-        if event == "staged":
+        if event == "written":
             raise RuntimeError("stop")
 
     lake.on_event = stop
     with pytest.raises(RuntimeError):
-        lake.upsert(spark.createDataFrame([("1", "b"), ("2", "c")], "k string, v string"), "bronze", "r", ["k"])
-    assert rows(lake.read("bronze", "r"), "k", "v") == [("1", "a")]
+        lake.upsert(change, "bronze", "r", ["k"])
     restarted = Lake(spark, root=lake.root, prefix=lake.prefix)
+    assert rows(restarted.read("bronze", "r"), "k", "v") == [("1", "a")]
+    restarted.upsert(change, "bronze", "r", ["k"])
     assert rows(restarted.read("bronze", "r"), "k", "v") == [("1", "b"), ("2", "c")]
 
 
+def test_stop_after_publication_is_seen_by_the_next_session(spark, lake):
+    lake.write_snapshot(spark.createDataFrame([("1", "a")], "k string, v string"), "bronze", "p")
+
+    def stop(event, layer, name):
+        if event == "published":
+            raise RuntimeError("stop")
+
+    lake.on_event = stop
+    with pytest.raises(RuntimeError):
+        lake.upsert(spark.createDataFrame([("2", "c")], "k string, v string"), "bronze", "p", ["k"])
+    restarted = Lake(spark, root=lake.root, prefix=lake.prefix)
+    assert rows(restarted.read("bronze", "p"), "k", "v") == [("1", "a"), ("2", "c")]
+
+
 def test_layers_round_trip(spark, lake):
     ts = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
     # Made-up station rows for the test.
