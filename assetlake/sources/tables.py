@@ -30,6 +30,7 @@ from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, MapType, StructField, StructType
 
 from assetlake.operators.schema import conform_to_schema, q
 from assetlake.session import warehouse_dir
@@ -41,6 +42,17 @@ SLOTS = ("a", "b")
 _PUBLICATIONS_SCHEMA = "layer STRING, table_name STRING, slot STRING, version BIGINT, published_at TIMESTAMP"
 
 
+def _all_nullable(t: DataType) -> DataType:
+    """The same type with every field nullable, as Parquet files declare them."""
+    if isinstance(t, StructType):
+        return StructType([StructField(f.name, _all_nullable(f.dataType), True) for f in t.fields])
+    if isinstance(t, ArrayType):
+        return ArrayType(_all_nullable(t.elementType), True)
+    if isinstance(t, MapType):
+        return MapType(_all_nullable(t.keyType), _all_nullable(t.valueType), True)
+    return t
+
+
 @dataclass
 class WriteResult:
     layer: str
@@ -102,7 +114,7 @@ class Lake:
             if self._published is None:
                 try:
                     log_df = self.spark.read.schema(_PUBLICATIONS_SCHEMA).parquet(
-                        self.control_location("publications")
+                        f"{self.control_location('publications')}/*/*"
                     )
                     latest = (
                         log_df.groupBy("layer", "table_name")
@@ -114,13 +126,16 @@ class Lake:
                     self._published = {}
             return self._published
 
-    def _attach(self, layer: str, name: str, slot: str) -> None:
-        """Point the catalog table at a slot (its schema is read from the files)."""
+    def _attach(self, layer: str, name: str, slot: str, schema=None) -> None:
+        """Point the catalog table at a slot; the schema is read from the files
+        unless the caller knows it."""
         self.ensure_database(layer)
         table = f"{self.database(layer)}.{name}"
         self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(layer, name)}")
-        self.spark.catalog.createTable(table, path=self.location(layer, name, slot), source="parquet")
-        self._attached.add((layer, name))
+        options = {"schema": schema} if schema is not None else {}
+        self.spark.catalog.createTable(table, path=self.location(layer, name, slot), source="parquet", **options)
+        with self._lock:
+            self._attached.add((layer, name))
 
     # -- reading ------------------------------------------------------------
     def exists(self, layer: str, name: str) -> bool:
@@ -153,17 +168,21 @@ class Lake:
             log.warning("skipping write of %s.%s: input is empty", self.database(layer), name)
             return WriteResult(layer, name, "skipped_empty")
         version = 1 if current is None else current[1] + 1
-        row = [(layer, name, slot, version, dt.datetime.now(dt.timezone.utc))]
-        # One appender at a time: concurrent appends to one folder would share
-        # its temporary commit directory.
+        # Each table has its own log folder, so concurrent publications of
+        # different tables never share a commit directory.
+        entry = self.spark.range(1).select(
+            F.lit(layer).alias("layer"),
+            F.lit(name).alias("table_name"),
+            F.lit(slot).alias("slot"),
+            F.lit(version).cast("bigint").alias("version"),
+            F.current_timestamp().alias("published_at"),
+        )
+        entry.write.mode("append").parquet(f"{self.control_location('publications')}/{layer}/{name}")
         with self._lock:
-            self.spark.createDataFrame(row, _PUBLICATIONS_SCHEMA).coalesce(1).write.mode("append").parquet(
-                self.control_location("publications")
-            )
             self._publications()[(layer, name)] = (slot, version)
             self._attached.discard((layer, name))
-            self._event("published", layer, name)
-            self._attach(layer, name, slot)
+        self._event("published", layer, name)
+        self._attach(layer, name, slot, _all_nullable(df.schema))
         return WriteResult(layer, name, "written")
 
     def write_snapshot(self, df: DataFrame, layer: str, name: str, allow_empty: bool = False) -> WriteResult:
