@@ -184,7 +184,12 @@ def incremental_refresh(
     delta = ex.table(changes_export)
 
     def changes_for(table: str) -> DataFrame:
+        """Case rows the table takes in: changes at or after its mark, or, with
+        no mark or no table yet, the newest version of every case across the
+        snapshot and the changes."""
         mark = previous.get(table) if lake.exists("bronze", table) else None
+        if mark is None:
+            return latest_versions(ex.case.unionByName(delta))
         return latest_versions(changed_since(delta, "LastModifiedDate", mark))
 
     wo_read = changes_for("pedidos_operacao")

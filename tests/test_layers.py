@@ -123,3 +123,26 @@ def test_prepare_bronze_lineage_is_constant(spark):
     assert {tuple(r) for r in out.select("_ingestion_timestamp", "_source_system").collect()} == {
         (dt.datetime(2026, 5, 1, 12), "crm")
     }
+
+
+def test_incremental_run_without_a_full_run_loads_everything(spark, data_dir, lake):
+    import datetime as dt
+
+    from assetlake.jobs.operators import parsed_instant_sql
+    from assetlake.jobs.station_tables import incidents_sql
+    from assetlake.plans import refresh
+    from tests.compare import assert_same, duck
+
+    export_dir = f"{data_dir}/sf0.001"
+    refresh.incremental_refresh(spark, export_dir, lake, dt.date(2027, 1, 5))
+    newest = """
+      SELECT * EXCLUDE (rn) FROM (
+        SELECT *, row_number() OVER (PARTITION BY Id ORDER BY TRY_CAST(LastModifiedDate AS TIMESTAMPTZ) DESC) AS rn
+        FROM (SELECT * FROM crm_case UNION ALL BY NAME SELECT * FROM crm_case_delta)
+      ) WHERE rn = 1
+    """
+    expected = f"SELECT case_id, {parsed_instant_sql('LastModifiedDate')} AS m, Status FROM ({incidents_sql(f'({newest})')})"
+    got = lake.read("bronze", "eventos").select(
+        "case_id", F.try_to_timestamp(F.col("LastModifiedDate")).alias("m"), "Status"
+    )
+    assert_same(got, duck(export_dir), expected)
