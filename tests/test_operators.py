@@ -172,3 +172,24 @@ def test_open_by_holder_against_brute_force(spark):
     df = spark.createDataFrame(rows, "Task_Owner string, Status string, Days_Task_Owner double")
     got = {r.Task_Owner: (r.n_incidents, r.median_days, r.max_days) for r in quality.open_by_holder(df, rules.CLOSED_STATUSES).collect()}
     assert got == {"ann": (3, 4.0, 5.0), "bob": (1, -2.0, -2.0), None: (1, 0.0, 0.0)}
+
+
+def test_bounded_broadcast_falls_back_beyond_the_bound(spark):
+    keys = spark.range(10).select(F.col("id").cast("string").alias("k"))
+    df = spark.range(30).select((F.col("id") % 12).cast("string").alias("k"))
+    small = joins.bounded_broadcast(keys, max_rows=100)
+    large = joins.bounded_broadcast(keys, max_rows=5)
+    assert "ResolvedHint" in small._jdf.queryExecution().analyzed().toString()
+    assert "ResolvedHint" not in large._jdf.queryExecution().analyzed().toString()
+    a = df.join(small, "k", "left_semi").count()
+    b = df.join(large, "k", "left_semi").count()
+    assert a == b == 26
+
+
+def test_join_skipping_null_keys(spark):
+    left = spark.createDataFrame([("a",), (None,), ("z",), (None,)], "k string")
+    right = spark.createDataFrame([("a", 1)], "rk string, v int")
+    outer = joins.join_skipping_null_keys(left, right, "k", "rk", "left")
+    assert sorted(outer.select("k", "v").collect(), key=str) == sorted([("a", 1), ("z", None), (None, None), (None, None)], key=str)
+    anti = joins.join_skipping_null_keys(left, right, "k", "rk", "left_anti")
+    assert sorted((r.k for r in anti.collect()), key=str) == sorted(["z", None, None], key=str)
