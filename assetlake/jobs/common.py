@@ -34,7 +34,7 @@ def scenario_lake(spark: SparkSession, export_dir: str, scenario: str, fresh: bo
     ``fresh`` gives a new, empty lake on every call.
     """
     configure_session(spark)
-    app = spark.sparkContext.applicationId
+    app = spark.conf.get("spark.app.id", None) or spark.conf.get("spark.app.name", "app")
     suffix = ""
     if fresh:
         with _lock:

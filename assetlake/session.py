@@ -36,9 +36,11 @@ def checkpoint_dir(spark: SparkSession, fallback: str) -> str:
     the lake's own shared root, never from a machine-local temporary folder.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        configured = spark.sparkContext.getCheckpointDir()
+    context = getattr(spark, "sparkContext", None) if not configured else None
+    if not configured and context is not None:
+        configured = context.getCheckpointDir()
     if not configured:
         configured = fallback
-        spark.sparkContext.setCheckpointDir(configured)
+        if context is not None:
+            context.setCheckpointDir(configured)
     return configured.rstrip("/")
