@@ -73,22 +73,22 @@ def reconcile_by_code(df: DataFrame, key: str, code: str, expected_code: Column,
     Per ``key``: a single row is kept whatever its code; several rows with exactly
     one distinct non-NULL code keep only the row with the smallest ``row_id``;
     otherwise every row whose code equals ``expected_code`` is kept, none when no
-    row does.  Per-key counts come from window aggregates (``count_distinct`` is
-    not a window function; "exactly one distinct" is ``min = max``).
+    row does.  The per-key figures come from a partially aggregated group-by
+    ("exactly one distinct" is ``min = max``) joined back on the key, so a key
+    holding a large share of the rows is reduced map-side and its join can be
+    split, instead of sitting whole in one window partition.
     """
-    w = Window.partitionBy(F.col(q(key)))
-    ranked = df.withColumns(
-        {
-            "__n": F.count(F.lit(1)).over(w),
-            "__lo": F.min(F.col(q(code))).over(w),
-            "__hi": F.max(F.col(q(code))).over(w),
-            "__rn": F.row_number().over(w.orderBy(F.col(q(row_id)).asc())),
-        }
+    stats = df.groupBy(F.col(q(key)).alias("__sk")).agg(
+        F.count(F.lit(1)).alias("__n"),
+        F.min(F.col(q(code))).alias("__lo"),
+        F.max(F.col(q(code))).alias("__hi"),
+        F.min(F.col(q(row_id))).alias("__first"),
     )
+    joined = df.join(stats, F.col(q(key)).eqNullSafe(F.col("__sk")), "inner")
     one_code = F.col("__lo").isNotNull() & (F.col("__lo") == F.col("__hi"))
     keep = (
         (F.col("__n") == 1)
-        | (one_code & (F.col("__rn") == 1))
+        | (one_code & (F.col(q(row_id)) == F.col("__first")))
         | (~one_code & (F.col(q(code)) == expected_code))
     )
-    return ranked.where(F.coalesce(keep, F.lit(False))).drop("__n", "__lo", "__hi", "__rn")
+    return joined.where(F.coalesce(keep, F.lit(False))).drop("__sk", "__n", "__lo", "__hi", "__first")
