@@ -76,18 +76,22 @@ def apply_case_changes(
     mark: str | None,
     checkpoint_name: str,
     file_pattern: str | None = None,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
 ) -> None:
     """Run the change stream over every change file available now, then stop.
 
     ``changes_dir`` is the landing folder of change files (``file_pattern``
     selects them by name when the folder holds other files too).  The
     checkpoint lives under the cluster's checkpoint folder; running again with
-    the same name applies only files not yet committed.
+    the same name applies only files not yet committed.  Each micro-batch
+    rewrites the incident table once, so by default everything available is
+    one batch; ``files_per_batch`` bounds a batch when landings are large.
     """
     configure_session(spark)
     checkpoint = f"{checkpoint_dir(spark, lake.root + '/_checkpoints')}/streams/{checkpoint_name}"
-    reader = spark.readStream.schema(EXPORT_SCHEMAS["crm_case_delta"]).option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(EXPORT_SCHEMAS["crm_case_delta"])
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if file_pattern:
         reader = reader.option("pathGlobFilter", file_pattern)
     stream = reader.parquet(changes_dir)

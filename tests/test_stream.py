@@ -41,7 +41,7 @@ def test_stream_equals_batch_merge_in_any_batch_order(spark, data_dir):
         os.utime(path, (1_700_000_000 + i * 60, 1_700_000_000 + i * 60))
 
     for _ in range(2):
-        apply_case_changes(spark, export_dir, landing, lake, AS_OF, mark, f"test_stream_{report.run}")
+        apply_case_changes(spark, export_dir, landing, lake, AS_OF, mark, f"test_stream_{report.run}", files_per_batch=1)
 
     def result(lk):
         b = lk.read("bronze", "eventos")
