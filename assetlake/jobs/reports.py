@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assetlake.jobs.common import exports, full_lake
-from assetlake.jobs.operators import IN_SCOPE_PREDICATE
+from assetlake.jobs.operators import IN_SCOPE_PREDICATE, parsed_instant_sql
 from assetlake.jobs.station_tables import (
     CHARGING_EQUIPMENT_SQL,
     EQUIPMENT_PLUGS_SQL,
@@ -17,6 +17,7 @@ from assetlake.jobs.station_tables import (
     STATION_COMPANIES_SQL,
     STATION_INCIDENTS_SQL,
     WORK_ORDERS_SQL,
+    incidents_sql,
 )
 from assetlake.plans import quality, rules
 from assetlake.plans import tables as T
@@ -94,6 +95,14 @@ def station_equipment_coverage(spark: SparkSession, export_dir: str) -> DataFram
     )
 
 
+
+def incidents_per_region_month(spark: SparkSession, export_dir: str) -> DataFrame:
+    """Gold incidents per service region and creation month, open and closed."""
+    return quality.incidents_per_region_month(
+        _gold(spark, export_dir, "eventos"), _gold(spark, export_dir, "ativos"), rules.CLOSED_STATUSES
+    )
+
+
 # ---------------------------------------------------------------------------
 # DuckDB SQL stating what the reports return, over the exports registered as
 # views under their names.  Used by the test-suite as independent checks.
@@ -145,3 +154,12 @@ SELECT s.asset_id,
        (SELECT count(*) FROM ({EQUIPMENT_PLUGS_SQL}) p WHERE p.asset_id = s.asset_id) AS n_plugs
 FROM ({STATION_ASSETS_SQL}) s
 """
+
+INCIDENTS_PER_REGION_MONTH_SQL = f"""
+SELECT s.Lote, date_trunc('month', {parsed_instant_sql('i.CreatedDate')}) AS month, count(*) AS n_incidents,
+       count(*) FILTER (WHERE NOT coalesce(i.Status IN ('FECHADO', 'RESOLVIDO', 'CANCELADO'), false)) AS n_open,
+       count(*) FILTER (WHERE coalesce(i.Status IN ('FECHADO', 'RESOLVIDO', 'CANCELADO'), false)) AS n_closed
+FROM ({incidents_sql('crm_case')}) i
+LEFT JOIN ({STATION_ASSETS_SQL}) s ON s.asset_id = i.asset_id
+GROUP BY 1, 2
+"""

@@ -99,3 +99,26 @@ def equipment_coverage(stations: DataFrame, controls: DataFrame, posts: DataFram
         F.coalesce(F.col("n_charging_posts"), F.lit(0)).cast("bigint").alias("n_charging_posts"),
         F.coalesce(F.col("n_plugs"), F.lit(0)).cast("bigint").alias("n_plugs"),
     )
+
+
+def incidents_per_region_month(incidents: DataFrame, stations: DataFrame, closed: tuple[str, ...]) -> DataFrame:
+    """Incidents per service region (Lote, NULL a group) and creation month,
+    split into open and closed.
+
+    Incidents are first counted per station and month (partial aggregation,
+    so a station holding many incidents is reduced map-side); only those
+    counts meet the station table, which is then rolled up to regions.
+    """
+    is_closed = F.coalesce(F.col("Status").isin(*closed), F.lit(False))
+    per_station = incidents.groupBy(
+        "asset_id", F.date_trunc("month", F.col("CreatedDate")).alias("month")
+    ).agg(
+        F.count(F.lit(1)).alias("n_incidents"),
+        F.count_if(~is_closed).alias("n_open"),
+    )
+    regions = stations.select(F.col("asset_id").alias("__station"), "Lote")
+    joined = join_skipping_null_keys(per_station, regions, "asset_id", "__station")
+    return joined.groupBy("Lote", "month").agg(
+        F.sum("n_incidents").alias("n_incidents"),
+        F.sum("n_open").alias("n_open"),
+    ).select("Lote", "month", "n_incidents", "n_open", (F.col("n_incidents") - F.col("n_open")).alias("n_closed"))
