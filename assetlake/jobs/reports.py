@@ -103,6 +103,14 @@ def incidents_per_region_month(spark: SparkSession, export_dir: str) -> DataFram
     )
 
 
+
+def plugs_per_station(spark: SparkSession, export_dir: str) -> DataFrame:
+    """Gold plugs per station and connector type (NULL a group).  The plug table
+    already carries its station key, so this is one partially aggregated group-by."""
+    plugs = _gold(spark, export_dir, "tomadas_me")
+    return plugs.groupBy("asset_id", "Connector_Type__c").agg(F.count(F.lit(1)).alias("n_plugs"))
+
+
 # ---------------------------------------------------------------------------
 # DuckDB SQL stating what the reports return, over the exports registered as
 # views under their names.  Used by the test-suite as independent checks.
@@ -163,3 +171,9 @@ FROM ({incidents_sql('crm_case')}) i
 LEFT JOIN ({STATION_ASSETS_SQL}) s ON s.asset_id = i.asset_id
 GROUP BY 1, 2
 """
+
+PLUGS_PER_STATION_SQL = f"""
+SELECT e.asset_id, p.Connector_Type__c, count(*) AS n_plugs
+FROM ({EQUIPMENT_PLUGS_SQL}) e JOIN crm_plug p ON p.Id = e.componente_eq_id
+GROUP BY 1, 2
+"""

@@ -68,6 +68,7 @@ CASES = [
     ("bad_company_phones", reports.bad_company_phones, reports.BAD_COMPANY_PHONES_SQL),
     ("station_equipment_coverage", reports.station_equipment_coverage, reports.STATION_EQUIPMENT_COVERAGE_SQL),
     ("incidents_per_region_month", reports.incidents_per_region_month, reports.INCIDENTS_PER_REGION_MONTH_SQL),
+    ("plugs_per_station", reports.plugs_per_station, reports.PLUGS_PER_STATION_SQL),
     ("changed_since_mark", runs.changed_since_mark, runs.CHANGED_SINCE_MARK_SQL),
     ("case_upsert", runs.case_upsert, runs.CASE_UPSERT_SQL),
     ("incident_upsert", runs.incident_upsert, runs.INCIDENT_UPSERT_SQL),
