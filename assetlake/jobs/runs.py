@@ -28,8 +28,7 @@ from assetlake.jobs.station_tables import (
 )
 from assetlake.operators.filters import changed_since
 from assetlake.plans import marks, quality, refresh, rules
-from assetlake.plans import tables as T
-from assetlake.plans.layers import bronze, prepare_bronze, publish
+from assetlake.plans.layers import bronze, publish
 from assetlake.streaming.cases import apply_case_changes
 
 

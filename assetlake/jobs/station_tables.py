@@ -7,7 +7,6 @@ bronze, silver and gold of all nine tables, then reads its table from gold.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from assetlake.jobs.common import full_lake
 from assetlake.jobs.operators import (
