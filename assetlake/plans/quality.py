@@ -60,6 +60,23 @@ def describe_table(spark: SparkSession, qualified_name: str) -> DataFrame:
     )
 
 
+def describe_layer(lake, layer: str, names) -> DataFrame:
+    """Column names and types of every existing table of a layer, one row per
+    table and column; tables that do not exist are left out (and logged)."""
+    parts = []
+    for name in names:
+        if lake.read(layer, name) is None:
+            continue
+        d = describe_table(lake.spark, lake.qualified(layer, name))
+        parts.append(d.select(F.lit(name).alias("table_name"), "column_name", "data_type"))
+    if not parts:
+        return lake.spark.createDataFrame([], "table_name STRING, column_name STRING, data_type STRING")
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
 #: A phone that is a plain international number: optional '+', ASCII digits.
 PLAIN_PHONE = r"^\+?[0-9]+$"
 

@@ -146,3 +146,12 @@ def test_incremental_run_without_a_full_run_loads_everything(spark, data_dir, la
         "case_id", F.try_to_timestamp(F.col("LastModifiedDate")).alias("m"), "Status"
     )
     assert_same(got, duck(export_dir), expected)
+
+
+def test_describe_layer(spark, lake):
+    from assetlake.plans.quality import describe_layer
+
+    lake.write_snapshot(spark.createDataFrame([("1", 2.0)], "Id string, n double"), "bronze", "one")
+    lake.write_snapshot(spark.createDataFrame([(True,)], "flag boolean"), "bronze", "two")
+    got = sorted(tuple(r) for r in describe_layer(lake, "bronze", ["one", "two", "missing"]).collect())
+    assert got == [("one", "Id", "string"), ("one", "n", "double"), ("two", "flag", "boolean")]
