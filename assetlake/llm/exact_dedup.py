@@ -22,8 +22,12 @@ from pyspark.sql import functions as F
 
 from assetlake.llm.working import WorkingTables
 
-STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+#: State on disk, each store closed once its part of a batch is committed: a
+#: run takes in what there is and ends, so open stores would only hold space.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.unloadOnCommit": "true",
+}
 
 
 def normalised(text: Column) -> Column:
@@ -45,8 +49,9 @@ class TextRegistry:
     def absorb(self, digests: DataFrame) -> None:
         """Take in rows of ``(id, digest, file)``; those of earlier calls stay."""
         digests.write.mode("append").parquet(self.feed)
-        before = self.spark.conf.get(STATE_PROVIDER)
-        self.spark.conf.set(STATE_PROVIDER, ROCKSDB)
+        before = {name: self.spark.conf.get(name) for name in STATE_SETTINGS}
+        for name, value in STATE_SETTINGS.items():
+            self.spark.conf.set(name, value)
         try:
             arriving = self.spark.readStream.schema(digests.schema).parquet(self.feed)
             seen = arriving.groupBy("digest").agg(F.min(F.struct("id", "file")).alias("first"), F.count("*").alias("seen"))
@@ -56,7 +61,8 @@ class TextRegistry:
             )
             query.awaitTermination()
         finally:
-            self.spark.conf.set(STATE_PROVIDER, before)
+            for name, value in before.items():
+                self.spark.conf.set(name, value)
 
     def digests(self) -> DataFrame:
         """``(id, digest, file)`` of everything taken in."""

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from assetlake.llm import exact_dedup, simhash, toxicity
+from assetlake.llm import exact_dedup, packing, repeated_text, simhash, toxicity, word_tokens
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -19,6 +19,37 @@ def is_held_out(doc_id: Column) -> Column:
     return F.crc32(doc_id.cast("string")) % 5 == 0
 
 
+def _vocabulary(name: str) -> str:
+    """A vocabulary file of the folder named by ``TOKENIZER_DIR``."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], name), encoding="utf-8") as file:
+        return file.read()
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each piece of every document goes in sequences of 2048 tokens."""
+    return packing.pack_documents(_documents(spark, folder), _vocabulary("byte_bpe_50k.json"), capacity=2048)
+
+
+def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of every document's tokens and of the text they decode to."""
+    docs = _documents(spark, folder).select("doc_id", "text")
+    return word_tokens.encode_and_decode(docs, _vocabulary("word_bpe_49k.json"), with_ids=False).select("doc_id", "encoded.*")
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What removing repeated 400-byte strings takes from every document."""
+    docs = _documents(spark, folder).select("doc_id", "text")
+    cut = repeated_text.remove_repeats(docs, length=400)
+    removed = F.aggregate("unrepeated.spans", F.lit(0).cast("long"), lambda total, s: total + s["end"] - s["start"])
+    return cut.select(
+        "doc_id",
+        F.col("unrepeated.n_bytes").alias("n_bytes"),
+        removed.alias("n_removed"),
+        F.size("unrepeated.spans").cast("long").alias("n_spans"),
+        F.col("unrepeated.sha256").alias("kept_sha256"),
+    )
+
+
 def exact_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with the equal text that stays, the size of its group
     and the SHA-256 of its text."""
