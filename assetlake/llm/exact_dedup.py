@@ -20,7 +20,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from assetlake.llm.working import WorkingTables
+from assetlake.llm.working import WorkingTables, keep_documents, text_key
 
 #: State on disk, each store closed once its part of a batch is committed: a
 #: run takes in what there is and ends, so open stores would only hold space.
@@ -47,14 +47,14 @@ class TextRegistry:
         self.state = f"{folder}/state"
 
     def absorb(self, digests: DataFrame) -> None:
-        """Take in rows of ``(id, digest, file)``; those of earlier calls stay."""
+        """Take in rows of ``(id, key, digest, file)``; those of earlier calls stay."""
         digests.write.mode("append").parquet(self.feed)
         before = {name: self.spark.conf.get(name) for name in STATE_SETTINGS}
         for name, value in STATE_SETTINGS.items():
             self.spark.conf.set(name, value)
         try:
             arriving = self.spark.readStream.schema(digests.schema).parquet(self.feed)
-            seen = arriving.groupBy("digest").agg(F.min(F.struct("id", "file")).alias("first"), F.count("*").alias("seen"))
+            seen = arriving.groupBy("digest").agg(F.min(F.struct("id", "key", "file")).alias("first"), F.count("*").alias("seen"))
             query = (
                 seen.writeStream.outputMode("update").format("noop").option("checkpointLocation", self.state)
                 .trigger(availableNow=True).start()
@@ -65,17 +65,14 @@ class TextRegistry:
                 self.spark.conf.set(name, value)
 
     def digests(self) -> DataFrame:
-        """``(id, digest, file)`` of everything taken in."""
+        """``(id, key, digest, file)`` of everything taken in."""
         return self.spark.read.parquet(self.feed)
 
     def seen(self) -> DataFrame:
-        """``(digest, keep_id, keep_file, group_size)`` per digest, from the
-        stream's state."""
+        """``(digest, first, group_size)`` per digest, from the stream's state."""
         state = self.spark.read.format("statestore").load(self.state)
         first, count = (F.col(f"value.`{name}`") for name in state.schema["value"].dataType.names)
-        return state.select(
-            F.col("key.digest").alias("digest"), first["id"].alias("keep_id"), first["file"].alias("keep_file"), count.alias("group_size")
-        )
+        return state.select(F.col("key.digest").alias("digest"), first.alias("first"), count.alias("group_size"))
 
 
 def ambiguous_digests(texts: DataFrame) -> DataFrame:
@@ -88,20 +85,35 @@ def ambiguous_digests(texts: DataFrame) -> DataFrame:
 def exact_duplicates(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", digest: Callable[[Column], Column] = sha256
 ) -> DataFrame:
-    """``(id_col, digest, keep_id, group_size, keep_file)`` per document."""
+    """``(id_col, key, digest, keep_id, group_size, kept, keep_file)`` per
+    document, ``key`` telling apart documents that share an id."""
     spark = docs.sparkSession
     tables = WorkingTables(spark, "exact-dedup")
-    texts = docs.select(F.col(id_col).alias("id"), normalised(F.col(text_col)).alias("text"), F.input_file_name().alias("file"))
+    texts = docs.select(
+        F.col(id_col).alias("id"), text_key(F.col(text_col)).alias("key"), normalised(F.col(text_col)).alias("text"), F.input_file_name().alias("file")
+    )
     texts = texts.withColumn("digest", digest(F.col("text")))
     registry = TextRegistry(spark, tables.path("registry"))
-    registry.absorb(texts.select("id", "digest", "file"))
-    found = registry.digests().select("id", "digest").join(registry.seen(), "digest")
+    registry.absorb(texts.select("id", "key", "digest", "file"))
+    found = registry.digests().select("id", "key", "digest").join(registry.seen(), "digest")
     ambiguous = tables.save("ambiguous", ambiguous_digests(texts))
     if not ambiguous.isEmpty():
         apart = texts.join(ambiguous, "digest", "left_semi")
-        classes = apart.groupBy("digest", "text").agg(F.min(F.struct("id", "file")).alias("first"), F.count("*").alias("group_size"))
-        told = apart.select("id", "digest", "text").join(classes, ["digest", "text"])
-        found = found.join(ambiguous, "digest", "left_anti").unionByName(
-            told.select("digest", "id", F.col("first.id").alias("keep_id"), F.col("first.file").alias("keep_file"), "group_size")
-        )
-    return found.distinct().withColumnRenamed("id", id_col)
+        classes = apart.groupBy("digest", "text").agg(F.min(F.struct("id", "key", "file")).alias("first"), F.count("*").alias("group_size"))
+        told = apart.join(classes, ["digest", "text"])
+        found = found.join(ambiguous, "digest", "left_anti").unionByName(told.select(*found.columns))
+    return found.distinct().select(
+        F.col("id").alias(id_col),
+        "key",
+        "digest",
+        F.col("first.id").alias("keep_id"),
+        "group_size",
+        (F.col("id").eqNullSafe(F.col("first.id")) & (F.col("key") == F.col("first.key"))).alias("kept"),
+        F.col("first.file").alias("keep_file"),
+    )
+
+
+def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """One document of each group of equal texts, with all columns."""
+    kept = exact_duplicates(docs, id_col, text_col).where("kept").select(F.col(id_col).alias("id"), "key")
+    return keep_documents(docs, kept, id_col, text_col)

@@ -19,21 +19,25 @@ def is_held_out(doc_id: Column) -> Column:
     return F.crc32(doc_id.cast("string")) % 5 == 0
 
 
-def _vocabulary(name: str) -> str:
+def vocabulary(name: str) -> str:
     """A vocabulary file of the folder named by ``TOKENIZER_DIR``."""
     with open(os.path.join(os.environ["TOKENIZER_DIR"], name), encoding="utf-8") as file:
         return file.read()
 
 
+def training_labels(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.parquet(f"{folder}/labels.parquet").where(~is_held_out(F.col("doc_id")))
+
+
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of every document goes in sequences of 2048 tokens."""
-    return packing.pack_documents(_documents(spark, folder), _vocabulary("byte_bpe_50k.json"), capacity=2048)
+    return packing.pack_documents(_documents(spark, folder), vocabulary("byte_bpe_50k.json"), capacity=2048)
 
 
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of every document's tokens and of the text they decode to."""
     docs = _documents(spark, folder).select("doc_id", "text")
-    return word_tokens.encode_and_decode(docs, _vocabulary("word_bpe_49k.json"), with_ids=False).select("doc_id", "encoded.*")
+    return word_tokens.encode_and_decode(docs, vocabulary("word_bpe_49k.json"), with_ids=False).select("doc_id", "encoded.*")
 
 
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
@@ -55,7 +59,7 @@ def exact_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     and the SHA-256 of its text."""
     found = exact_dedup.exact_duplicates(_documents(spark, folder))
     return found.select(
-        "doc_id", "keep_id", "group_size", (F.col("doc_id") == F.col("keep_id")).alias("kept"), F.lower(F.hex("digest")).alias("text_sha256")
+        "doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256")
     )
 
 
@@ -67,8 +71,7 @@ def simhash_components(spark: SparkSession, folder: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's toxicity, with its offending sentences."""
     docs = _documents(spark, folder)
-    labels = spark.read.parquet(f"{folder}/labels.parquet").where(~is_held_out(F.col("doc_id")))
-    scored = toxicity.score_documents(docs.select("doc_id", "text"), toxicity.train(docs, labels))
+    scored = toxicity.score_documents(docs.select("doc_id", "text"), toxicity.train(docs, training_labels(spark, folder)))
     score = F.col("toxicity.score")
     return scored.select(
         "doc_id",

@@ -30,7 +30,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from assetlake.llm.components import connected_components
-from assetlake.llm.working import WorkingTables
+from assetlake.llm.working import WorkingTables, keep_documents, text_key
 
 #: Seed of the shingles' XXH64.
 SEED = 42
@@ -162,18 +162,30 @@ def link_fingerprints(points: DataFrame, bits: int, tables: WorkingTables) -> Da
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 3, bits: int = 3) -> DataFrame:
-    """``(id_col, fingerprint, component_id)`` per row of ``docs``.
+    """``(id_col, fingerprint, component_id, kept, key)`` per row of ``docs``.
 
     Rows are linked if their fingerprints differ in at most ``bits`` bits;
-    ``component_id`` is the smallest id that links lead to.
+    ``component_id`` is the smallest id that links lead to, and that document
+    is ``kept``.  ``key`` tells apart documents that share an id.
     """
     tables = WorkingTables(docs.sparkSession, "simhash")
-    prints = tables.save("prints", docs.select(F.col(id_col).alias("id"), fingerprint(F.col(text_col), width).alias("point")))
-    points = tables.save("points", prints.groupBy("point").agg(F.min("id").alias("least")))
+    text = F.col(text_col)
+    prints = tables.save("prints", docs.select(F.col(id_col).alias("id"), text_key(text).alias("key"), fingerprint(text, width).alias("point")))
+    points = tables.save("points", prints.groupBy("point").agg(F.min(F.struct("id", "key")).alias("least")))
     roots = connected_components(link_fingerprints(points, bits, tables), tables)
     classes = points.join(roots.withColumnRenamed("node", "point"), "point", "left").withColumn("root", F.coalesce("root", "point"))
-    least = tables.save("least", classes.groupBy("root").agg(F.min("least").alias("component_id")))
-    component_of = tables.save("components", classes.join(least, "root").select("point", "component_id"))
-    return prints.join(component_of, "point").select(
-        F.col("id").alias(id_col), F.lower(F.lpad(F.hex("point"), 16, "0")).alias("fingerprint"), "component_id"
+    least = classes.groupBy("root").agg(F.min("least").alias("first"))
+    first_of = tables.save("first", classes.join(tables.save("least", least), "root").select("point", "first"))
+    return prints.join(first_of, "point").select(
+        F.col("id").alias(id_col),
+        F.lower(F.lpad(F.hex("point"), 16, "0")).alias("fingerprint"),
+        F.col("first.id").alias("component_id"),
+        (F.col("id").eqNullSafe(F.col("first.id")) & (F.col("key") == F.col("first.key"))).alias("kept"),
+        "key",
     )
+
+
+def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 3, bits: int = 3) -> DataFrame:
+    """One document of each group of near-duplicates, with all columns."""
+    kept = near_duplicates(docs, id_col, text_col, width, bits).where("kept").select(F.col(id_col).alias("id"), "key")
+    return keep_documents(docs, kept, id_col, text_col)

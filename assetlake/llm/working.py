@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from assetlake.session import checkpoint_dir, warehouse_dir
 
@@ -37,3 +38,17 @@ class WorkingTables:
                 path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path(name))
                 path.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf()).delete(path, True)
                 self._written.discard(name)
+
+
+def text_key(text: Column) -> Column:
+    """Tells rows apart that share an id."""
+    return F.xxhash64(text)
+
+
+def keep_documents(docs: DataFrame, kept: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """The documents listed in ``kept``, columns ``id`` and ``key`` (of the
+    text), one row for each, with the columns of ``docs``."""
+    named = F.concat_ws("", F.col("id").cast("string"))
+    listed = kept.select(named.alias("__id"), F.col("key").alias("__key"))
+    told = docs.withColumns({"__id": F.concat_ws("", F.col(id_col).cast("string")), "__key": text_key(F.col(text_col))})
+    return told.join(listed, ["__id", "__key"], "left_semi").dropDuplicates(["__id", "__key"]).drop("__id", "__key")
