@@ -33,8 +33,8 @@ RESULT = "score double, offending array<struct<start:int,length:int,score:double
 class TrainingLimits:
     """Bounds of the fitted sample; scoring always covers every row."""
 
-    positives: int = 3_000
-    negatives: int = 5_000
+    positives: int = 2_000
+    negatives: int = 3_000
     features: int = 4_000
     steps: int = 300
 
