@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from assetlake.llm import exact_dedup, packing, repeated_text, simhash, toxicity, word_tokens
+from assetlake.llm import exact_dedup, packing, repeated_text, sharding, simhash, toxicity, web_archive, word_tokens
+from assetlake.llm.working import WorkingTables
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -25,6 +26,27 @@ def vocabulary(name: str) -> str:
         return file.read()
 
 
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page as it is found again in a web archive written from the table."""
+    archive = WorkingTables(spark, "pages").path("archive")
+    web_archive.write_archive(spark.read.parquet(f"{folder}/pages.parquet"), archive)
+    captures = web_archive.assemble_captures(web_archive.read_archive(spark, archive))
+    noted = F.col("metadata.fields")
+    return captures.select(
+        F.nullif(F.regexp_extract(noted, r"(?m)^page-id: (-?\d+)", 1), F.lit("")).cast("long").alias("page_id"),
+        F.col("response.payload_bytes").alias("payload_bytes"),
+        F.col("response.payload_digest").alias("payload_digest"),
+        F.col("response.record_type").alias("record_type"),
+        F.nullif(F.regexp_extract(noted, r"(?m)^refers-to-page-id: (-?\d+)", 1), F.lit("")).cast("long").alias("refers_to"),
+    )
+
+
+def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's place in forty shards of equal row counts."""
+    placed = sharding.shard_documents(_documents(spark, folder), shards=40)
+    return placed.withColumns({"law": F.lit("rows"), "grown_shard": F.lit(None).cast("int")})
+
+
 def training_labels(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/labels.parquet").where(~is_held_out(F.col("doc_id")))
 
