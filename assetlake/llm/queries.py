@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from assetlake.llm import exact_dedup, packing, repeated_text, sharding, simhash, toxicity, web_archive, word_tokens
+from assetlake.llm import exact_dedup, packing, repeated_text, search, sharding, simhash, toxicity, web_archive, word_tokens
 from assetlake.llm.working import WorkingTables
 
 
@@ -47,6 +47,13 @@ def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
     return placed.withColumns({"law": F.lit("rows"), "grown_shard": F.lit(None).cast("int")})
 
 
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten best matches in all documents for each fiftieth one's most
+    telling words."""
+    docs = _documents(spark, folder)
+    return search.search(docs, docs.where(F.col("doc_id") % 50 == 0), most=10)
+
+
 def training_labels(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/labels.parquet").where(~is_held_out(F.col("doc_id")))
 
