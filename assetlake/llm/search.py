@@ -146,8 +146,8 @@ def telling_words(queries: DataFrame, frequencies: DataFrame, corpus: Corpus, mo
     def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for query, text in zip(batch["query"], batch["text"]):
-                found = Counter(WORD.findall((text or "").lower()))
-                yield pd.DataFrame({"query": query, "word": list(found), "count": list(found.values())})
+                if found := Counter(WORD.findall((text or "").lower())):
+                    yield pd.DataFrame({"query": query, "word": list(found), "count": list(found.values())})
 
     terms = queries.mapInPandas(counted, "query long, word string, count long")
     weight = F.log(1 + (corpus.documents - F.col("files") + 0.5) / (F.col("files") + 0.5))
