@@ -26,7 +26,7 @@ def _folded(text: str) -> str:
 
 
 def _ranges_class(code_points: list[int]) -> str:
-    """A Java regex character class covering the given BMP code points."""
+    """A Java regex character class covering the given code points."""
     parts, start, prev = [], None, None
     for cp in code_points:
         if start is None:
@@ -49,12 +49,12 @@ def _fold_tables() -> tuple[str, str, str]:
     """Derive the folding tables from the Unicode database of this Python.
 
     Returns (matching, replacement, multi_class): ``translate(matching,
-    replacement)`` maps every BMP character whose folded form is one character
+    replacement)`` maps every character whose folded form is one character
     and deletes those whose folded form is empty (combining marks);
     ``multi_class`` matches characters that fold to several characters.
     """
     match, repl, deleted, multi = [], [], [], []
-    for cp in range(0x80, 0x10000):
+    for cp in range(0x80, sys.maxunicode + 1):
         if 0xD800 <= cp <= 0xDFFF:
             continue
         ch = chr(cp)

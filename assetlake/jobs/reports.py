@@ -31,7 +31,7 @@ def stations_per_service_region(spark: SparkSession, export_dir: str) -> DataFra
     """In-scope stations per service region (Lote), NULL first.  Runs straight
     from the exports: district lookup, place normalisation, region map, count."""
     ex = exports(spark, export_dir)
-    stations = T.assets(ex.asset, ex.lookup, ex.account)
+    stations = T.with_districts(T.in_scope(ex.asset), ex.lookup)
     return quality.count_by(stations, "Lote", "n_stations")
 
 

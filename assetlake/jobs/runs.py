@@ -29,6 +29,7 @@ from assetlake.jobs.station_tables import (
 from assetlake.operators.filters import changed_since
 from assetlake.plans import marks, quality, refresh, rules
 from assetlake.plans.layers import bronze, publish
+from assetlake.sources.exports import export_path
 from assetlake.streaming.cases import apply_case_changes
 
 
@@ -74,12 +75,64 @@ def restart_after_stop(spark: SparkSession, export_dir: str) -> DataFrame:
     try:
         refresh.incremental_refresh(spark, export_dir, lake, AS_OF)
     except _RehearsedStop:
-        pass
-    lake.on_event = None
+        lake.on_event = None
+    else:
+        raise RuntimeError("the rehearsed stop did not happen")
     refresh.incremental_refresh(spark, export_dir, lake, AS_OF)
     return _incidents_after_increment(lake)
 
 
+def consecutive_refresh_runs(spark: SparkSession, export_dir: str) -> DataFrame:
+    """Gold incidents, with their station and parent symptom, after a full run
+    and five weekly landings of changes with a later station export."""
+    lake = scenario_lake(spark, export_dir, "weekly", fresh=True)
+    ex = exports(spark, export_dir)
+    refresh.full_refresh(spark, export_dir, lake, AS_OF)
+    later = ex.replacing(asset=ex.asset_later)
+    for landing in range(1, 6):
+        changes = ex.case_landing.where(F.col("landing_no") == landing).select(*ex.case.columns)
+        refresh.incremental_refresh(spark, export_dir, lake, AS_OF, exports=later, changes=changes)
+    stations = lake.read("gold", "ativos").select("asset_id", F.col("Name").alias("station_name"))
+    symptoms = lake.read("gold", "sintomas_eventos_pai").select("case_id", "symptom_name", "macro_symptom")
+    incidents = lake.read("gold", "eventos").join(stations, "asset_id", "left").join(symptoms, "case_id", "left")
+    return incidents.select(
+        "case_id", "station_name", "Status", "LastModifiedDate", "Task_Owner", "Days_Task_Owner", "symptom_name", "macro_symptom"
+    )
+
+
+#: As-of date of the load that follows the loss of the marks.
+RELOAD_AS_OF = dt.date(2027, 7, 5)
+
+
+def full_reload_after_lost_mark(spark: SparkSession, export_dir: str) -> DataFrame:
+    """Gold incidents after the marks were lost and everything was loaded again,
+    half a year later, into the tables of the first run."""
+    lake = scenario_lake(spark, export_dir, "reload", fresh=True)
+    ex = exports(spark, export_dir)
+    refresh.full_refresh(spark, export_dir, lake, AS_OF)
+    marks.forget_marks(lake, rules.INCREMENTAL_TABLES)
+    cases = refresh.merged_cases(ex.case.dropDuplicates(["Id"]), refresh.latest_versions(ex.case_delta))
+    refresh.full_refresh(spark, export_dir, lake, RELOAD_AS_OF, exports=ex.replacing(asset=ex.asset_later, case=cases))
+    return _incidents_after_increment(lake)
+
+
+def live_incident_ownership(spark: SparkSession, export_dir: str) -> DataFrame:
+    """Who holds each incident after streaming every landed case change over the
+    full load, run twice from one checkpoint (the second run applies nothing)."""
+    lake = scenario_lake(spark, export_dir, "live", fresh=True)
+    report = refresh.full_refresh(spark, export_dir, lake, AS_OF)
+    mark = marks.current_marks(lake).get("eventos")
+    changes = export_path(export_dir, "crm_case_landing")
+    for _ in range(2):
+        apply_case_changes(
+            spark, export_dir, changes, lake, AS_OF, mark, f"{lake.prefix}landings_run_{report.run}", changes_export="crm_case_landing"
+        )
+    return lake.read("bronze", "eventos").select(
+        "case_id", "Status", parse_utc(F.col("LastModifiedDate")).alias("LastModifiedDate"),
+        "Task_Owner", "Task_Owner_Attribution_Date", "Days_Task_Owner",
+    )
+
+
 def sync_mark(spark: SparkSession, export_dir: str) -> DataFrame:
     """Stored marks per run (1: full run, 2: incremental run) and table."""
     return marks.mark_history(incremental_lake(spark, export_dir)).select(
@@ -113,9 +166,7 @@ def case_change_stream(spark: SparkSession, export_dir: str) -> DataFrame:
     mark = marks.current_marks(lake).get("eventos")
     checkpoint = f"{lake.prefix}case_changes_run_{report.run}"
     for _ in range(2):
-        apply_case_changes(
-            spark, export_dir, export_dir, lake, AS_OF, mark, checkpoint, file_pattern="crm_case_delta.parquet"
-        )
+        apply_case_changes(spark, export_dir, export_path(export_dir, "crm_case_delta"), lake, AS_OF, mark, checkpoint)
     b = lake.read("bronze", "eventos")
     return b.select("case_id", parse_utc(F.col("LastModifiedDate")).alias("LastModifiedDate"), "Status")
 
@@ -303,17 +354,11 @@ FROM (VALUES ('bronze'), ('silver'), ('gold')) AS l(layer), ({_TABLE_COUNTS_SQL}
 FULL_REFRESH_RUN_SQL = f"SELECT layer, table_name, row_count FROM ({LAYER_ROW_COUNTS_SQL})"
 
 SYNC_MARK_SQL = f"""
-WITH m1 AS (SELECT max(TRY_CAST(LastModifiedDate AS TIMESTAMPTZ)) AS m FROM crm_case),
-s1 AS (SELECT max(TRY_CAST(LastModifiedDate AS TIMESTAMPTZ)) AS m FROM ({incidents_sql('crm_case')})),
-c2 AS (SELECT max(TRY_CAST(LastModifiedDate AS TIMESTAMPTZ)) AS m FROM crm_case_delta
-       WHERE TRY_CAST(LastModifiedDate AS TIMESTAMPTZ) >= (SELECT m FROM m1)),
-s2 AS (SELECT max(TRY_CAST(LastModifiedDate AS TIMESTAMPTZ)) AS m FROM ({MERGED_INCIDENTS_SQL}))
-SELECT 1 AS run, 'eventos' AS table_name, CAST((SELECT m FROM m1) AS TIMESTAMP) AS last_sync
-UNION ALL SELECT 1, 'pedidos_operacao', CAST((SELECT m FROM m1) AS TIMESTAMP)
-UNION ALL SELECT 1, 'sintomas_eventos_pai', CAST((SELECT m FROM s1) AS TIMESTAMP)
-UNION ALL SELECT 2, 'eventos', CAST(greatest((SELECT m FROM m1), (SELECT m FROM c2)) AS TIMESTAMP)
-UNION ALL SELECT 2, 'pedidos_operacao', CAST(greatest((SELECT m FROM m1), (SELECT m FROM c2)) AS TIMESTAMP)
-UNION ALL SELECT 2, 'sintomas_eventos_pai', CAST(greatest((SELECT m FROM s1), (SELECT m FROM s2)) AS TIMESTAMP)
+WITH first AS (SELECT max(TRY_CAST(LastModifiedDate AS TIMESTAMPTZ)) AS m FROM crm_case),
+second AS (SELECT max(TRY_CAST(LastModifiedDate AS TIMESTAMPTZ)) AS m FROM crm_case_delta)
+SELECT run, table_name, CAST(CASE run WHEN 1 THEN (SELECT m FROM first)
+  ELSE greatest((SELECT m FROM first), (SELECT m FROM second)) END AS TIMESTAMP) AS last_sync
+FROM (VALUES (1), (2)) AS r(run), (VALUES ('eventos'), ('pedidos_operacao'), ('sintomas_eventos_pai')) AS t(table_name)
 """
 
 TABLE_PREVIEW_SQL = f"SELECT Id AS asset_id, Name FROM crm_asset WHERE {IN_SCOPE_PREDICATE} AND Id IS NOT NULL ORDER BY Id LIMIT 25"

@@ -9,9 +9,6 @@ unique by key, and ``unique_dimension`` makes them so when they are not.
 
 from __future__ import annotations
 
-import threading
-import time
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,58 +16,23 @@ from assetlake.operators.dedupe import first_per_key
 from assetlake.operators.schema import q
 
 
-#: Largest side, in rows, that a join broadcasts after counting it.  Beyond it
-#: the join stays a shuffle join and adaptive execution splits skewed partitions.
-BROADCAST_MAX_ROWS = 2_000_000
-
+#: NULL join keys are spread over so many values, none of which can match.
+NULL_KEY_SPREAD = 1_024
 
-#: How long a size check of one plan is reused, in seconds.
-SIZE_CHECK_SECONDS = 300.0
 
-_size_checks: dict[tuple[int, int], tuple[float, bool]] = {}
-_size_lock = threading.Lock()
+def spread_null_keys(df: DataFrame, key: str) -> Column:
+    """The text column ``key`` for an outer join: NULLs, which never match but
+    would all hash to one partition, become one of many values that never
+    match either.  The value follows from the row, so a repeated task repeats it."""
+    spread = F.pmod(F.xxhash64(F.col(q(df.columns[0]))), F.lit(NULL_KEY_SPREAD)).cast("string")
+    return F.coalesce(F.col(q(key)), F.concat(F.lit("\x00"), spread))
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``df`` marked for broadcast when it has at most ``max_rows`` rows.
-
-    The count stops early (``limit(max_rows + 1)``), so checking a large side
-    costs little.  Used for sides whose size grows with the data but is
-    usually small, such as the in-scope station set.  The outcome for a plan
-    is reused for a few minutes, so one run counts a shared side once.
-    """
-    key = (df.semanticHash(), max_rows)
-    now = time.monotonic()
-    with _size_lock:
-        hit = _size_checks.get(key)
-    if hit is not None and now - hit[0] < SIZE_CHECK_SECONDS:
-        small = hit[1]
-    else:
-        small = df.limit(max_rows + 1).count() <= max_rows
-        with _size_lock:
-            _size_checks[key] = (now, small)
-    return F.broadcast(df) if small else df
-
-
-def referenced_dimension(df: DataFrame, fk: str, dim: DataFrame, dim_key: str) -> DataFrame:
-    """The dimension rows whose key ``df`` references: a few hot keys (shared
-    service providers) of a large dimension shrink to a broadcastable side."""
-    used = df.select(F.col(q(fk)).alias("__used")).where(F.col("__used").isNotNull()).distinct()
-    return dim.join(used, F.col(q(dim_key)) == F.col("__used"), "left_semi")
-
-
-def restrict_to_keys(
-    df: DataFrame, column: str, keys: DataFrame, key_column: str | None = None, bounded: bool = True
-) -> DataFrame:
+def restrict_to_keys(df: DataFrame, column: str, keys: DataFrame, key_column: str | None = None) -> DataFrame:
     """Rows of ``df`` whose ``column`` is in the key set (a left semi join, so a
-    key set never multiplies rows; NULL never matches).  With ``bounded`` the
-    key set is broadcast when its counted size allows, so a hot key of ``df``
-    is never shuffled into one task."""
-    key_column = key_column or keys.columns[0]
-    k = keys.select(F.col(q(key_column)).alias("__key"))
-    if bounded:
-        k = bounded_broadcast(k)
-    return df.join(k, F.col(q(column)) == F.col("__key"), "left_semi")
+    key set never multiplies rows; NULL never matches)."""
+    k = keys.select(F.col(q(key_column or keys.columns[0])).alias("__key"))
+    return df.where(F.col(q(column)).isNotNull()).join(k, F.col(q(column)) == F.col("__key"), "left_semi")
 
 
 def unique_dimension(dim: DataFrame, key: str, label: str, order: str | None = None) -> DataFrame:
@@ -90,26 +52,16 @@ def lookup_name(
     default: object = None,
     dim_key: str = "Id",
     label: str = "Name",
-    referenced: bool = False,
-    keys_from: DataFrame | None = None,
 ) -> DataFrame:
     """Resolve foreign key ``fk`` to the dimension's label as ``out``.
 
     A NULL key, a key without a dimension row or a NULL label gives ``default``.
-    The dimension must be unique by ``dim_key``.  With ``referenced`` the
-    dimension is first cut to the keys ``df`` uses and broadcast when that cut
-    is small (counted): for a large dimension whose few referenced keys are
-    hot, this avoids shuffling ``df`` by a skewed key.  ``keys_from`` names a
-    cheaper frame holding the same ``fk`` values (for example ``df`` before a
-    deduplication), so collecting the used keys does not repeat that work.
+    The dimension must be unique by ``dim_key``.
     """
     d = dim.select(F.col(q(dim_key)).alias("__lk"), F.col(q(label)).alias("__lv"))
-    if referenced:
-        source = keys_from if keys_from is not None else df
-        d = bounded_broadcast(referenced_dimension(source, fk, d, "__lk"))
-    joined = df.join(d, F.col(q(fk)) == F.col("__lk"), "left")
+    joined = df.withColumn("__fk", spread_null_keys(df, fk)).join(d, F.col("__fk") == F.col("__lk"), "left")
     value = F.col("__lv") if default is None else F.coalesce(F.col("__lv"), F.lit(default))
-    return joined.withColumn(out, value).drop("__lk", "__lv")
+    return joined.withColumn(out, value).drop("__fk", "__lk", "__lv")
 
 
 def lookup_roles(
@@ -119,12 +71,11 @@ def lookup_roles(
     default: object = None,
     dim_key: str = "Id",
     label: str = "Name",
-    referenced: bool = False,
 ) -> DataFrame:
     """Resolve several foreign keys against one dimension, one output per role."""
     d = dim.select(F.col(q(dim_key)), F.col(q(label)))
     for fk, out in roles.items():
-        df = lookup_name(df, fk, d, out, default, dim_key, label, referenced)
+        df = lookup_name(df, fk, d, out, default, dim_key, label)
     return df
 
 
@@ -157,18 +108,12 @@ def filter_by_label(df: DataFrame, fk: str, dim: DataFrame, out: str, value: str
 
 
 def join_skipping_null_keys(left: DataFrame, right: DataFrame, left_key: str, right_key: str, how: str = "left") -> DataFrame:
-    """A left outer or left anti join in which rows with a NULL ``left_key`` do not
-    take part in the join.
-
-    Such rows can never match, but in a shuffle join they would all hash to one
-    partition; here they bypass the join (with NULL right-side columns for an
-    outer join) and are appended to its result.
-    """
+    """A left outer or left anti join on text keys in which rows with a NULL
+    ``left_key``, which can never match, are spread over all partitions."""
     if how not in ("left", "left_outer", "left_anti"):
         raise ValueError(f"unsupported join type {how}")
-    key = F.col(q(left_key))
-    matched = left.where(key.isNotNull()).join(right, key == F.col(q(right_key)), how)
-    return matched.unionByName(left.where(key.isNull()), allowMissingColumns=True)
+    spread = left.withColumn("__spread", spread_null_keys(left, left_key))
+    return spread.join(right, F.col("__spread") == F.col(q(right_key)), how).drop("__spread")
 
 
 def join_parent(

@@ -6,7 +6,7 @@ import datetime as dt
 import logging
 import re
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
@@ -229,6 +229,12 @@ def cast_dates_by_name(df: DataFrame, overrides: dict[str, bool] | None = None)
     return df.withColumns(cols) if cols else df
 
 
+def parse_decimal(text: Column) -> Column:
+    """A plain decimal (sign, ASCII digits, at most one point) as a double; NULL
+    for anything else, also where a cast would accept it ('7.4d', 'NaN', '1e3')."""
+    return F.when(text.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"), text.try_cast("double"))
+
+
 def cast_numbers_by_name(df: DataFrame, overrides: dict[str, bool] | None = None) -> DataFrame:
     """Text and numeric columns with measure-like names become doubles, unless the
     name also looks like an identifier.  Text that is not a plain number gives
@@ -240,7 +246,7 @@ def cast_numbers_by_name(df: DataFrame, overrides: dict[str, bool] | None = None
         if not wanted or isinstance(f.dataType, BooleanType):
             continue
         if isinstance(f.dataType, StringType):
-            cols[f.name] = F.col(q(f.name)).try_cast("double")
+            cols[f.name] = parse_decimal(F.col(q(f.name)))
         elif isinstance(f.dataType, NumericType) and f.dataType.typeName() != "double":
             cols[f.name] = F.col(q(f.name)).cast("double")
     return df.withColumns(cols) if cols else df

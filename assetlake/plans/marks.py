@@ -9,12 +9,11 @@ marks as they were.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from assetlake.functions.time import parse_utc
-from assetlake.sources.tables import Lake
+from assetlake.sources.tables import Lake, read_if_written
 
 MARKS_SCHEMA = "run INT, table_name STRING, last_sync TIMESTAMP"
 MARKS_TABLE = "sync_marks"
@@ -22,10 +21,8 @@ MARKS_TABLE = "sync_marks"
 
 def mark_history(lake: Lake) -> DataFrame:
     """Every stored mark, one row per run and table."""
-    try:
-        return lake.spark.read.schema(MARKS_SCHEMA).parquet(lake.control_location(MARKS_TABLE))
-    except AnalysisException:
-        return lake.spark.createDataFrame([], MARKS_SCHEMA)
+    stored = read_if_written(lake.spark, MARKS_SCHEMA, lake.control_location(MARKS_TABLE))
+    return lake.spark.createDataFrame([], MARKS_SCHEMA) if stored is None else stored
 
 
 def current_marks(lake: Lake) -> dict[str, str]:
@@ -52,6 +49,12 @@ def greatest_modification(rows: DataFrame, column: str = "LastModifiedDate") ->
     return rows.agg(F.max(value).alias("last_sync"))
 
 
+def forget_marks(lake: Lake, tables) -> None:
+    """Leave the tables without a mark, so that the next run loads everything."""
+    rows = [(next_run(lake), table, None) for table in tables]
+    lake.spark.createDataFrame(rows, MARKS_SCHEMA).coalesce(1).write.mode("append").parquet(lake.control_location(MARKS_TABLE))
+
+
 def store_marks(lake: Lake, run: int, taken_in: dict[str, DataFrame], previous: dict[str, str]) -> None:
     """Append each table's new mark: the greatest modification time among the
     rows it took in, or its previous mark if that is greater or nothing came in."""

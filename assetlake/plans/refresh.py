@@ -1,5 +1,5 @@
-"""The refresh runs: a full load of the nine station tables through bronze,
-silver and gold, and an incremental run that merges the case change extract.
+"""The refresh runs: full and incremental loads of the nine station tables
+through bronze, silver and gold.
 
 Tables that feed other tables are written first and read back from bronze by
 their consumers (work orders before incidents' ownership, incidents before
@@ -46,6 +46,11 @@ TABLE_ORDER = (
 )
 
 
+#: Bronze table of every case in its newest version, with what parents are asked for.
+STORED_CASES = "casos"
+STORED_CASE_COLUMNS = ("Id", "LastModifiedDate", "Symptom__c", "Incident_Reason__c")
+
+
 @dataclass
 class RunReport:
     run: int | None
@@ -102,29 +107,76 @@ def full_refresh(
     as_of: dt.date,
     source_system: str = rules.SOURCE_SYSTEM,
     ingested_at: dt.datetime | None = None,
+    exports: Exports | None = None,
 ) -> RunReport:
-    """Build all nine tables from the landed exports, write bronze, silver and
-    gold, and store the sync marks.  Writes nothing when no station is in scope."""
+    """Load all nine tables from the landed exports.
+
+    Incidents, work orders and parent symptoms are merged into tables that
+    already exist, so a repeated full load loses no older incident.  Writes
+    nothing when no station is in scope.  ``exports`` may replace the exports
+    read from ``export_dir``.
+    """
+    ex = exports or Exports(spark, export_dir)
+    return _refresh(spark, ex, ex.case, lake, as_of, source_system, ingested_at)
+
+
+def incremental_refresh(
+    spark: SparkSession,
+    export_dir: str,
+    lake: Lake,
+    as_of: dt.date,
+    changes_export: str = "crm_case_delta",
+    source_system: str = rules.SOURCE_SYSTEM,
+    ingested_at: dt.datetime | None = None,
+    exports: Exports | None = None,
+    changes: DataFrame | None = None,
+) -> RunReport:
+    """Bring all nine tables up to date with the case changes since the last run.
+
+    Only changes at or after the stored mark are read; without a mark, the
+    newest version of every case across the snapshot and the changes.
+    ``changes`` may replace the rows of ``changes_export``.
+    """
+    ex = exports or Exports(spark, export_dir)
+    delta = ex.table(changes_export) if changes is None else changes
+    stored = marks.current_marks(lake)
+    mark = min(stored.values()) if set(stored) == set(rules.INCREMENTAL_TABLES) else None
+    read = ex.case.unionByName(delta) if mark is None else changed_since(delta, "LastModifiedDate", mark)
+    return _refresh(spark, ex, latest_versions(read), lake, as_of, source_system, ingested_at)
+
+
+def _refresh(
+    spark: SparkSession, ex: Exports, cases: DataFrame, lake: Lake, as_of: dt.date, source_system: str, ingested_at: dt.datetime | None
+) -> RunReport:
+    """One run over the case rows it takes in.
+
+    Snapshot tables are replaced; incidents and work orders selected from
+    ``cases`` replace stored rows of the same case_id or are added.  What later
+    runs need of every case is kept in a bronze table of its own, so parents
+    are always looked up in their newest version.  Ownership and parent
+    symptoms are recomputed for every merged incident, changed or not.  Silver
+    and gold are rebuilt and the marks advance last; a run that stops before
+    can be started again.
+    """
     configure_session(spark)
-    ex = Exports(spark, export_dir)
     scope = T.scope_keys(ex.asset)
     if scope.isEmpty():
         log.warning("no station in scope: nothing written")
         return RunReport(None)
     ingested_at = ingested_at or dt.datetime.now(dt.timezone.utc)
-    run = marks.next_run(lake)
     previous = marks.current_marks(lake)
-    report = RunReport(run)
-
+    report = RunReport(marks.next_run(lake))
     for layer in LAYERS:
         lake.ensure_database(layer)
 
+    def note(name: str, result) -> None:
+        (report.skipped if result.skipped else report.tables).append(name)
+
     def land(name: str, build):
-        def task():
-            result = bronze(lake, name, build(), source_system, ingested_at)
-            (report.skipped if result.skipped else report.tables).append(name)
+        return lambda: note(name, bronze(lake, name, build(), source_system, ingested_at))
 
-        return task
+    def merge(name: str, build, key: str = "case_id", transform=None):
+        return lambda: note(name, bronze_upsert(lake, name, build(), [key], source_system, ingested_at, transform))
 
     # Three waves: each table is written after the tables it reads back.
     concurrently(
@@ -132,126 +184,46 @@ def full_refresh(
         land("empresa", lambda: T.companies(ex.asset, ex.account, ex.lookup)),
         land("obra", lambda: T.constructions(ex.asset_line, scope, ex.construction, ex.operational_control, ex.lookup)),
         land("ct_me", lambda: T.technical_controls(ex.tech_control, scope)),
-        land("pedidos_operacao", lambda: T.work_orders(ex.case, scope, ex.lookup, ex.account, ex.contact)),
+        merge("pedidos_operacao", lambda: T.work_orders(cases, scope, ex.lookup, ex.account, ex.contact)),
+        merge(STORED_CASES, lambda: latest_versions(cases.select(*STORED_CASE_COLUMNS)), "Id"),
     )
-    incidents = T.incidents(ex.case, scope, ex.lookup, ex.account, as_of)
     concurrently(
         land("equipamentos_me", lambda: T.equipment(ex.equipment, lake.read("bronze", "ct_me"), ex.asset)),
-        land("eventos", lambda: T.ownership(incidents, lake.read("bronze", "pedidos_operacao"), as_of)),
+        merge(
+            "eventos",
+            lambda: T.incidents(cases, scope, ex.lookup, ex.account, as_of),
+            transform=lambda merged: T.ownership(merged, lake.read("bronze", "pedidos_operacao"), as_of),
+        ),
     )
     concurrently(
         land("tomadas_me", lambda: T.plugs(ex.plug, lake.read("bronze", "equipamentos_me"))),
-        land("sintomas_eventos_pai", lambda: T.parent_symptoms(lake.read("bronze", "eventos"), ex.case, ex.lookup)),
+        merge(
+            "sintomas_eventos_pai",
+            lambda: T.parent_symptoms(lake.read("bronze", "eventos"), lake.read("bronze", STORED_CASES), ex.lookup),
+        ),
     )
-
     refine_and_publish(lake, TABLE_ORDER)
-    # Incidents and work orders take in the whole case export; parent symptoms
-    # take in the incidents they were derived for.
-    taken_in = {
-        "eventos": ex.case,
-        "pedidos_operacao": ex.case,
-        "sintomas_eventos_pai": lake.read("bronze", "eventos"),
-    }
-    marks.store_marks(lake, run, taken_in, previous)
-    return report
-
-
-def incremental_refresh(
-    spark: SparkSession,
-    export_dir: str,
-    lake: Lake,
-    as_of: dt.date,
-    changes_export: str = "crm_case_delta",
-    source_system: str = rules.SOURCE_SYSTEM,
-    ingested_at: dt.datetime | None = None,
-) -> RunReport:
-    """Merge the case change extract into the incremental tables.
-
-    Per table, only changes at or after its stored mark are read (all rows when
-    it has no mark or no table yet).  Incidents and work orders selected from
-    the changes replace stored rows of the same case_id or are added; ownership
-    is then recomputed over the merged incidents and work orders, and parent
-    symptoms of every merged incident over the merged case snapshot.  Silver
-    and gold of the three tables are rebuilt, and the marks advance last.
-    """
-    configure_session(spark)
-    ex = Exports(spark, export_dir)
-    ingested_at = ingested_at or dt.datetime.now(dt.timezone.utc)
-    previous = marks.current_marks(lake)
-    run = marks.next_run(lake)
-    report = RunReport(run)
-    scope = T.scope_keys(ex.asset)
-    delta = ex.table(changes_export)
-
-    def changes_for(table: str) -> DataFrame:
-        """Case rows the table takes in: changes at or after its mark, or, with
-        no mark or no table yet, the newest version of every case across the
-        snapshot and the changes."""
-        mark = previous.get(table) if lake.exists("bronze", table) else None
-        if mark is None:
-            return latest_versions(ex.case.unionByName(delta))
-        return latest_versions(changed_since(delta, "LastModifiedDate", mark))
-
-    wo_read = changes_for("pedidos_operacao")
-    wo_changes = T.work_orders(wo_read, scope, ex.lookup, ex.account, ex.contact)
-    result = bronze_upsert(lake, "pedidos_operacao", wo_changes, ["case_id"], source_system, ingested_at)
-    (report.skipped if result.skipped else report.tables).append("pedidos_operacao")
-
-    incident_changes = changes_for("eventos")
-    new_incidents = T.incidents(incident_changes, scope, ex.lookup, ex.account, as_of)
-    work_orders_now = lake.read("bronze", "pedidos_operacao")
-    result = bronze_upsert(
-        lake,
-        "eventos",
-        new_incidents,
-        ["case_id"],
-        source_system,
-        ingested_at,
-        transform=lambda merged: T.ownership(merged, work_orders_now, as_of),
-    )
-    (report.skipped if result.skipped else report.tables).append("eventos")
-
-    eventos = lake.read("bronze", "eventos")
-    snapshot = merged_cases(ex.case, incident_changes)
-    symptoms = T.parent_symptoms(eventos, snapshot, ex.lookup)
-    result = bronze_upsert(lake, "sintomas_eventos_pai", symptoms, ["case_id"], source_system, ingested_at)
-    (report.skipped if result.skipped else report.tables).append("sintomas_eventos_pai")
-
-    refine_and_publish(lake, rules.INCREMENTAL_TABLES)
-    taken_in = {
-        "eventos": incident_changes.select("LastModifiedDate"),
-        "pedidos_operacao": wo_read.select("LastModifiedDate"),
-        "sintomas_eventos_pai": eventos.select("LastModifiedDate"),
-    }
-    marks.store_marks(lake, run, taken_in, previous)
+    marks.store_marks(lake, report.run, dict.fromkeys(rules.INCREMENTAL_TABLES, cases), previous)
     return report
 
 
 def layer_counts(lake: Lake, names=TABLE_ORDER, layers=LAYERS) -> DataFrame:
-    """Row count of every table in every layer, as one lazy frame.
+    """Row count of every table in every layer.
 
     A missing or unreadable table is reported with a NULL count and status
     'unreadable' instead of failing the report.
     """
-    spark = lake.spark
-    parts = []
-    for layer in layers:
-        for name in names:
+
+    def count(layer: str, name: str):
+        def counted() -> tuple:
             try:
-                df = lake.read(layer, name)
-            except Exception as exc:  # an unreadable table is reported, not fatal
+                rows = lake.row_count(layer, name)
+            except Exception as exc:
                 log.warning("cannot read %s.%s: %s", lake.database(layer), name, exc)
-                df = None
-            if df is None:
-                part = spark.createDataFrame(
-                    [(layer, name, None, "unreadable")], "layer STRING, table_name STRING, row_count BIGINT, status STRING"
-                )
-            else:
-                part = df.agg(F.count(F.lit(1)).alias("row_count")).select(
-                    F.lit(layer).alias("layer"), F.lit(name).alias("table_name"), "row_count", F.lit("ok").alias("status")
-                )
-            parts.append(part)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+                rows = None
+            return layer, name, rows, "unreadable" if rows is None else "ok"
+
+        return counted
+
+    rows = concurrently(*[count(layer, name) for layer in layers for name in names])
+    return lake.spark.createDataFrame(rows, "layer STRING, table_name STRING, row_count BIGINT, status STRING")

@@ -73,13 +73,11 @@ def districts(lookup: DataFrame) -> DataFrame:
     return map_values(d, "District_Normalizado", rules.region_map(), "Lote", "bigint")
 
 
-def assets(assets_df: DataFrame, lookup: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Stations in scope with district, region, installer, maintenance provider
-    and manager names; every asset column is kept."""
-    a = copy_columns(in_scope(assets_df), {"Id": "asset_id"})
+def with_districts(a: DataFrame, lookup: DataFrame) -> DataFrame:
+    """Add district name, normalised name and service region to assets."""
     d = districts(lookup).withColumnRenamed("Id", "__district")
     a = a.join(d, F.col("District__c") == F.col("__district"), "left").drop("__district")
-    a = a.withColumns(
+    return a.withColumns(
         {
             "District_Name": F.coalesce(F.col("District_Name"), F.lit(rules.MISSING_LABEL)),
             "District_Normalizado": F.coalesce(
@@ -87,12 +85,17 @@ def assets(assets_df: DataFrame, lookup: DataFrame, accounts: DataFrame) -> Data
             ),
         }
     )
+
+
+def assets(assets_df: DataFrame, lookup: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Stations in scope with district, region, installer, maintenance provider
+    and manager names; every asset column is kept."""
+    a = with_districts(copy_columns(in_scope(assets_df), {"Id": "asset_id"}), lookup)
     a = lookup_roles(
         a,
         accounts,
         {"Installator_PSE__c": "Installator_PSE_Name", "OM_PSE__c": "OM_PSE_Name"},
         rules.MISSING_LABEL,
-        referenced=True,
     )
     return lookup_name(a, "Asset_Manager__c", dimension(lookup, "User"), "Asset_Manager_Name", rules.MISSING_LABEL)
 
@@ -116,13 +119,11 @@ def incidents(
     c = cases if scope is None else restrict_to_keys(cases, "AssetId", scope)
     if as_of is not None:
         c = filter_period(c, "Create_Date__c", *rules.incident_period(as_of))
-    selected = filter_by_label(
+    c = filter_by_label(
         c, "RecordTypeId", dimension(lookup, "RecordType"), "tipo_solicitacao", rules.INCIDENT_RECORD_TYPE
     )
-    c = copy_columns(dedupe_by_key(selected, ["Id"]), {"Id": "case_id", "AssetId": "asset_id"})
-    c = lookup_name(
-        c, "External_Service_Provider__c", accounts, "pse", rules.MISSING_LABEL, referenced=True, keys_from=selected
-    )
+    c = copy_columns(dedupe_by_key(c, ["Id"]), {"Id": "case_id", "AssetId": "asset_id"})
+    c = lookup_name(c, "External_Service_Provider__c", accounts, "pse", rules.MISSING_LABEL)
     c = lookup_name(c, "Symptom__c", dimension(lookup, "Symptom_Catalog__c"), "sintoma", "")
     return owner_name(c, lookup, "Case_Owner")
 
@@ -146,12 +147,9 @@ def work_orders(
     w = cases.where(F.col("Type") == rules.WORK_ORDER_TYPE)
     if scope is not None:
         w = restrict_to_keys(w, "AssetId", scope)
-    selected = w
-    w = copy_columns(dedupe_by_key(selected, ["Id"]), {"Id": "case_id", "AssetId": "asset_id"})
+    w = copy_columns(dedupe_by_key(w, ["Id"]), {"Id": "case_id", "AssetId": "asset_id"})
     w = w.withColumn("WO_CreatedDate", parse_utc(F.col("CreatedDate"))).drop("CreatedDate")
-    w = lookup_name(
-        w, "External_Service_Provider__c", accounts, "pse", rules.MISSING_LABEL, referenced=True, keys_from=selected
-    )
+    w = lookup_name(w, "External_Service_Provider__c", accounts, "pse", rules.MISSING_LABEL)
     w = owner_name(w, lookup, "PO_Owner")
     w = lookup_name(
         w,

@@ -17,6 +17,8 @@ def configure_session(spark: SparkSession) -> SparkSession:
     skewed join partitions are split.
     """
     spark.conf.set("spark.sql.session.timeZone", SESSION_TIME_ZONE)
+    # A value that does not fit its target column stops a merge instead of becoming NULL.
+    spark.conf.set("spark.sql.ansi.enabled", "true")
     spark.conf.set("spark.sql.adaptive.enabled", "true")
     spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")

@@ -99,6 +99,11 @@ EXPORT_SCHEMAS: dict[str, str] = {
 }
 
 
+#: The station export as extracted again later, and case changes as they landed.
+EXPORT_SCHEMAS["crm_asset_later"] = EXPORT_SCHEMAS["crm_asset"]
+EXPORT_SCHEMAS["crm_case_landing"] = f"{_CASE_COLUMNS}, landing_no BIGINT, landed_at STRING"
+
+
 def export_fields(name: str) -> list[tuple[str, str]]:
     """(column, type) pairs of an export's declared schema, in order."""
     fields, depth, start, ddl = [], 0, 0, EXPORT_SCHEMAS[name]
@@ -149,5 +154,12 @@ class Exports:
             self._frames[name] = read_export(self.spark, self.export_dir, name)
         return self._frames[name]
 
+    def replacing(self, **frames: DataFrame) -> Exports:
+        """The same exports with some objects read from elsewhere, for example
+        ``replacing(asset=newer_assets)``."""
+        other = Exports(self.spark, self.export_dir)
+        other._frames = self._frames | {f"crm_{name}": frame for name, frame in frames.items()}
+        return other
+
     def table(self, name: str) -> DataFrame:
         return getattr(self, name.removeprefix("crm_"))

@@ -6,8 +6,8 @@ external Parquet table with two storage slots, ``<root>/<layer>/<name>/a``
 and ``.../b``.  Writes follow write-audit-publish:
 
 1. the new version is written in full to the slot that is not published, so
-   readers of the published version are never disturbed (this is also what
-   lets a merge read the table it replaces);
+   readers of the published version go on reading it (this is also what lets a
+   merge read the table it replaces);
 2. it is audited there (an empty result can be refused) with a cheap scan of
    the written files, not a second computation;
 3. it is published by appending one row to the lake's publication log and
@@ -52,6 +52,17 @@ def _all_nullable(t: DataType) -> DataType:
     return t
 
 
+def read_if_written(spark: SparkSession, schema: str, path: str) -> DataFrame | None:
+    """A control table, or None if nothing was ever written there; any other
+    read error is raised, for it says nothing about what is stored."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 @dataclass
 class WriteResult:
     layer: str
@@ -111,28 +122,28 @@ class Lake:
         """Published (slot, version) per table, read from the log once per lake object."""
         with self._lock:
             if self._published is None:
-                try:
-                    log_df = self.spark.read.schema(_PUBLICATIONS_SCHEMA).parquet(
-                        f"{self.control_location('publications')}/*/*"
-                    )
-                    latest = (
-                        log_df.groupBy("layer", "table_name")
-                        .agg(F.max_by(F.struct("slot", "version"), "version").alias("v"))
-                        .collect()
-                    )
-                    self._published = {(r["layer"], r["table_name"]): (r["v"]["slot"], r["v"]["version"]) for r in latest}
-                except AnalysisException:
-                    self._published = {}
+                log_df = read_if_written(self.spark, _PUBLICATIONS_SCHEMA, f"{self.control_location('publications')}/*/*")
+                latest = [] if log_df is None else (
+                    log_df.groupBy("layer", "table_name")
+                    .agg(F.max_by(F.struct("slot", "version"), "version").alias("v"))
+                    .collect()
+                )
+                self._published = {(r["layer"], r["table_name"]): (r["v"]["slot"], r["v"]["version"]) for r in latest}
             return self._published
 
     def _attach(self, layer: str, name: str, slot: str, schema=None) -> None:
         """Point the catalog table at a slot; the schema is read from the files
-        unless the caller knows it."""
+        unless the caller knows it.  A table whose columns stay the same only
+        moves, so readers find it at any time."""
         self.ensure_database(layer)
-        table = f"{self.database(layer)}.{name}"
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(layer, name)}")
-        options = {"schema": schema} if schema is not None else {}
-        self.spark.catalog.createTable(table, path=self.location(layer, name, slot), source="parquet", **options)
+        table, path = f"{self.database(layer)}.{name}", self.location(layer, name, slot)
+        schema = schema or self.spark.read.parquet(path).schema
+        exists = self.spark.catalog.tableExists(table)
+        if exists and self.spark.table(self.qualified(layer, name)).schema == schema:
+            self.spark.sql(f"ALTER TABLE {self.qualified(layer, name)} SET LOCATION '{path}'")
+        else:
+            self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(layer, name)}")
+            self.spark.catalog.createTable(table, path=path, source="parquet", schema=schema)
         with self._lock:
             self._attached.add((layer, name))
 
@@ -198,7 +209,7 @@ class Lake:
         whole, new keys are inserted, nothing is deleted.  NULL keys never match.
 
         The table is created from the source when absent; an empty source is
-        skipped.  The source is aligned to the target schema first (missing
+        skipped unless there is a ``transform``.  The source is aligned to the target schema first (missing
         columns NULL, extra ones dropped, a failed cast stops the merge).  The
         caller reduces the source to one row per key.  ``transform``, when
         given, derives columns over the whole merged table (for example values
@@ -210,7 +221,7 @@ class Lake:
         target = self.spark.table(self.qualified(layer, name))
         source = conform_to_schema(source, target.schema).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            if source.isEmpty():
+            if transform is None and source.isEmpty():
                 log.warning("skipping merge into %s.%s: no source rows", self.database(layer), name)
                 return WriteResult(layer, name, "skipped_empty")
             matched = source.select(*[F.col(q(k)).alias(f"__{k}") for k in keys])

@@ -1,7 +1,8 @@
-"""The case change feed applied to bronze incidents as a stream.
+"""The case change feed applied to bronze incidents and work orders as a stream.
 
-Each micro-batch is reduced to the newest version per case, passed through
-the incident rules, and merged into bronze ``eventos`` by case_id.  A version
+Each micro-batch is reduced to the newest version per case, passed through the
+incident and work-order rules, and merged by case_id; then the holder of every
+incident is worked out anew.  A version
 replaces the stored row only when it is newer than the stored one, so batches
 may arrive in any order, an older version arriving late never wins, identical
 repeats change nothing, and replaying a batch after a restart is harmless.
@@ -46,23 +47,17 @@ def incident_batch_writer(
     ex = Exports(spark, export_dir)
     scope = T.scope_keys(ex.asset)
 
+    def merge(name: str, rows: DataFrame, transform=None) -> None:
+        target = lake.read("bronze", name)
+        rows = rows if target is None else newer_than_stored(rows, target)
+        bronze_upsert(lake, name, rows, ["case_id"], source_system, dt.datetime.now(dt.timezone.utc), transform=transform)
+
     def apply(batch: DataFrame, epoch_id: int) -> None:
-        changes = latest_versions(changed_since(batch, "LastModifiedDate", mark))
-        incidents = T.incidents(changes, scope, ex.lookup, ex.account, as_of)
-        target = lake.read("bronze", "eventos")
-        if target is not None:
-            incidents = newer_than_stored(incidents, target)
+        changes = latest_versions(changed_since(batch.select(*ex.case.columns), "LastModifiedDate", mark))
+        merge("pedidos_operacao", T.work_orders(changes, scope, ex.lookup, ex.account, ex.contact))
         work_orders = lake.read("bronze", "pedidos_operacao")
-        transform = None if work_orders is None else (lambda merged: T.ownership(merged, work_orders, as_of))
-        bronze_upsert(
-            lake,
-            "eventos",
-            incidents,
-            ["case_id"],
-            source_system,
-            dt.datetime.now(dt.timezone.utc),
-            transform=transform,
-        )
+        incidents = T.incidents(changes, scope, ex.lookup, ex.account, as_of)
+        merge("eventos", incidents, lambda merged: T.ownership(merged, work_orders, as_of))
 
     return apply
 
@@ -75,13 +70,13 @@ def apply_case_changes(
     as_of: dt.date,
     mark: str | None,
     checkpoint_name: str,
-    file_pattern: str | None = None,
+    changes_export: str = "crm_case_delta",
     files_per_batch: int | None = None,
 ) -> None:
     """Run the change stream over every change file available now, then stop.
 
-    ``changes_dir`` is the landing folder of change files (``file_pattern``
-    selects them by name when the folder holds other files too).  The
+    ``changes_dir`` is a change file or a folder of them, with the columns of
+    ``changes_export``.  The
     checkpoint lives under the cluster's checkpoint folder; running again with
     the same name applies only files not yet committed.  Each micro-batch
     rewrites the incident table once, so by default everything available is
@@ -89,12 +84,12 @@ def apply_case_changes(
     """
     configure_session(spark)
     checkpoint = f"{checkpoint_dir(spark, lake.root + '/_checkpoints')}/streams/{checkpoint_name}"
-    reader = spark.readStream.schema(EXPORT_SCHEMAS["crm_case_delta"])
+    reader = spark.readStream.schema(EXPORT_SCHEMAS[changes_export])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    if file_pattern:
-        reader = reader.option("pathGlobFilter", file_pattern)
-    stream = reader.parquet(changes_dir)
+    spark.read.schema(EXPORT_SCHEMAS[changes_export]).parquet(changes_dir)  # an absent path fails here
+    # As a pattern that only the path itself matches, a single file can be streamed like a folder.
+    stream = reader.parquet(f"{changes_dir[:-1]}[{changes_dir[-1]}]")
     query = (
         stream.writeStream.foreachBatch(incident_batch_writer(spark, export_dir, lake, as_of, mark))
         .option("checkpointLocation", checkpoint)

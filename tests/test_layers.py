@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from assetlake.plans import marks
 from assetlake.plans.layers import bronze, gold, prepare_bronze, silver
-from assetlake.sources.tables import Lake
+from assetlake.sources.tables import Lake, read_if_written
 
 
 @pytest.fixture
@@ -155,3 +155,24 @@ def test_describe_layer(spark, lake):
     lake.write_snapshot(spark.createDataFrame([(True,)], "flag boolean"), "bronze", "two")
     got = sorted(tuple(r) for r in describe_layer(lake, "bronze", ["one", "two", "missing"]).collect())
     assert got == [("one", "Id", "string"), ("one", "n", "double"), ("two", "flag", "boolean")]
+
+
+def test_a_read_error_is_not_taken_for_an_empty_lake(spark, lake):
+    lake.write_snapshot(spark.createDataFrame([("1",)], "Id string"), "bronze", "t")
+    with pytest.raises(Exception, match="UNABLE|DATATYPE|CANNOT|FAILED|Parquet"):
+        read_if_written(spark, "slot INT", f"{lake.control_location('publications')}/*/*").collect()
+    assert read_if_written(spark, "slot STRING", f"{lake.root}/nothing") is None
+
+
+def test_unreadable_tables_are_reported(spark, lake):
+    from pathlib import Path
+
+    from assetlake.plans.refresh import layer_counts
+
+    for name in ("whole", "damaged"):
+        lake.write_snapshot(spark.createDataFrame([("1",), ("2",)], "Id string"), "gold", name)
+    # damage every file of the second table on purpose
+    for file in Path(lake.location("gold", "damaged", "a").removeprefix("file:")).glob("*.parquet"):
+        file.write_bytes(b"no table")
+    got = {tuple(r) for r in layer_counts(lake, ["whole", "damaged", "missing"], ["gold"]).collect()}
+    assert got == {("gold", "whole", 2, "ok"), ("gold", "damaged", None, "unreadable"), ("gold", "missing", None, "unreadable")}

@@ -174,16 +174,20 @@ def test_open_by_holder_against_brute_force(spark):
     assert got == {"ann": (3, 4.0, 5.0), "bob": (1, -2.0, -2.0), None: (1, 0.0, 0.0)}
 
 
-def test_bounded_broadcast_falls_back_beyond_the_bound(spark):
-    keys = spark.range(10).select(F.col("id").cast("string").alias("k"))
-    df = spark.range(30).select((F.col("id") % 12).cast("string").alias("k"))
-    small = joins.bounded_broadcast(keys, max_rows=100)
-    large = joins.bounded_broadcast(keys, max_rows=5)
-    assert "ResolvedHint" in small._jdf.queryExecution().analyzed().toString()
-    assert "ResolvedHint" not in large._jdf.queryExecution().analyzed().toString()
-    a = df.join(small, "k", "left_semi").count()
-    b = df.join(large, "k", "left_semi").count()
-    assert a == b == 26
+def test_null_keys_are_spread_over_partitions(spark):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    rows = spark.range(4_000).select(F.col("id"), F.when(F.col("id") < 40, F.col("id").cast("string")).alias("fk"))
+    names = spark.range(40).select(F.col("id").cast("string").alias("Id"), F.concat(F.lit("n"), "id").alias("Name"))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        found = joins.lookup_name(rows, "fk", names, "name", "NA").withColumn("part", F.spark_partition_id())
+        sizes = [r["count"] for r in found.groupBy("part").count().collect()]
+        assert found.where("name <> 'NA'").count() == 40 and found.count() == 4_000
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert len(sizes) > 4 and max(sizes) < 1_000
 
 
 def test_join_skipping_null_keys(spark):
