@@ -95,14 +95,14 @@ def exact_duplicates(
     texts = texts.withColumn("digest", digest(F.col("text")))
     registry = TextRegistry(spark, tables.path("registry"))
     registry.absorb(texts.select("id", "key", "digest", "file"))
-    found = registry.digests().select("id", "key", "digest").join(registry.seen(), "digest")
+    found = registry.digests().select("id", "key", "digest").distinct().join(registry.seen(), "digest")
     ambiguous = tables.save("ambiguous", ambiguous_digests(texts))
     if not ambiguous.isEmpty():
         apart = texts.join(ambiguous, "digest", "left_semi")
         classes = apart.groupBy("digest", "text").agg(F.min(F.struct("id", "key", "file")).alias("first"), F.count("*").alias("group_size"))
-        told = apart.join(classes, ["digest", "text"])
+        told = apart.dropDuplicates(["id", "key", "digest"]).join(classes, ["digest", "text"])
         found = found.join(ambiguous, "digest", "left_anti").unionByName(told.select(*found.columns))
-    return found.distinct().select(
+    return found.select(
         F.col("id").alias(id_col),
         "key",
         "digest",
