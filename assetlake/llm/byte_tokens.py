@@ -4,13 +4,12 @@ from __future__ import annotations
 
 import functools
 import json
-import re
+
+import numpy as np
 
 #: How such vocabularies split text before merging.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-_SPACE_AFTER_SPACE = re.compile(r"\s ")
-
 
 def byte_alphabet() -> dict[str, int]:
     """Byte of each character that vocabularies write for bytes: printable
@@ -21,50 +20,23 @@ def byte_alphabet() -> dict[str, int]:
 
 
 class ByteTokenizer:
-    """Encodes texts piece by piece and remembers the pieces it has seen.
-
-    ``vocabulary`` is the text of a ``tokenizers`` JSON file.  Ids are
-    returned as bytes, each id a little-endian unsigned 32-bit number.
-    """
-
-    #: Remembered pieces; beyond it they are forgotten and learned anew.
-    MOST = 600_000
+    """Encodes whole texts.  ``vocabulary`` is the text of a ``tokenizers``
+    JSON file; its special tokens are recognised in the text."""
 
     def __init__(self, vocabulary: str):
         import tiktoken
 
         described = json.loads(vocabulary)
         alphabet = byte_alphabet()
-        self.special = {t["content"]: t["id"] for t in described["added_tokens"]}
-        ranks = {bytes(alphabet[c] for c in token): number for token, number in described["model"]["vocab"].items() if token not in self.special}
-        self.encoding = tiktoken.Encoding("vocabulary", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=self.special)
-        self.seen: dict[str, bytes] = {}
-
-    def encode(self, text: str) -> bytes:
-        """Ids of a text.
-
-        A space after anything but white space always starts a new piece, so
-        such texts are looked up word by word; others are encoded whole.
-        """
-        if _SPACE_AFTER_SPACE.search(text) or any(s in text for s in self.special):
-            return self._ids(text)
-        first, *rest = text.split(" ")
-        seen, found = self.seen, []
-        for piece in (first, *map(" ".__add__, rest)):
-            ids = seen.get(piece)
-            if ids is None:
-                if len(seen) >= self.MOST:
-                    seen.clear()
-                ids = seen[piece] = self._ids(piece)
-            found.append(ids)
-        return b"".join(found)
+        special = {t["content"]: t["id"] for t in described["added_tokens"]}
+        ranks = {bytes(alphabet[c] for c in token): number for token, number in described["model"]["vocab"].items() if token not in special}
+        self.encoding = tiktoken.Encoding("vocabulary", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=special)
 
-    def _ids(self, text: str) -> bytes:
-        ids = self.encoding.encode(text, allowed_special="all")
-        return b"".join([i.to_bytes(4, "little") for i in ids])
+    def encode(self, text: str) -> np.ndarray:
+        return self.encoding.encode_to_numpy(text, allowed_special="all")
 
 
 @functools.lru_cache(maxsize=1)
 def tokenizer_of(vocabulary: str) -> ByteTokenizer:
-    """One tokenizer per worker process, so that tasks share what it remembers."""
+    """One tokenizer per worker process, shared by its tasks."""
     return ByteTokenizer(vocabulary)

@@ -55,7 +55,6 @@ def token_pieces(docs: DataFrame, vocabulary: str, id_col: str, text_col: str, c
     """Tokens of each document, with ``end_id`` after the last, cut into pieces
     of at most ``capacity``; ``ids`` are little-endian 32-bit numbers."""
     columns = PIECE + ",ids:binary" * with_ids
-    end = end_id.to_bytes(4, "little")
 
     @F.pandas_udf(f"array<struct<{columns}>>")
     def pieces(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
@@ -63,9 +62,9 @@ def token_pieces(docs: DataFrame, vocabulary: str, id_col: str, text_col: str, c
         for texts in batches:
             found = []
             for text in texts:
-                ids, start, rows = tokenizer.encode(text or "") + end, 0, []
-                for number, length in enumerate(cut_lengths(len(ids) // 4, capacity)):
-                    part = ids[4 * start : 4 * (start + length)]
+                ids, start, rows = np.append(tokenizer.encode(text or ""), end_id).astype("<u4"), 0, []
+                for number, length in enumerate(cut_lengths(len(ids), capacity)):
+                    part = ids[start : start + length].tobytes()
                     row = {"piece": number, "start": start, "length": length, "ids_crc32": zlib.crc32(part)}
                     rows.append(row | {"ids": part} if with_ids else row)
                     start += length
