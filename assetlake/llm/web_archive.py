@@ -3,8 +3,8 @@ capture from its request, response and metadata records.
 
 Archives are gzipped text files whose records end with two line breaks, so
 Spark's text writer and reader handle them as a stream of any length.  Reading
-splits at the start of a record and trusts only ``Content-Length``: where a
-payload itself holds such a start, its parts are put together again.
+splits at each ``WARC/1.`` and trusts only ``Content-Length``: where a head or
+payload itself holds that mark, its parts are put together again.
 
 Defined results: a NULL payload is empty and a NULL address is written as
 ``urn:unlocated``; rows repeated whole are one capture; a record cut off by
@@ -121,27 +121,39 @@ def parse_record(head: bytes, block: bytes) -> tuple:
     return (kind, *(fields.get(f"warc-{f}") for f in ("record-id", "concurrent-to", "target-uri", "refers-to")), digest, size, text, payload)
 
 
+def _opened(record: bytes) -> tuple[bytes, bytes, int | None]:
+    """Head, block and stated length; no length while the head is incomplete."""
+    head, ended, block = record.partition(RECORD_END.encode())
+    stated = [line for line in head.lower().split(BREAK.encode()) if line.startswith(b"content-length:")]
+    length = int(stated[0].partition(b":")[2]) if stated else 0
+    return head, block, length if ended else None
+
+
 def whole_records(parts: Iterator[tuple[str, bytes]]) -> Iterator[tuple[bytes, bytes]]:
-    """Head and block of each record, from (file, text between record starts)."""
-    joint = (RECORD_END + RECORD_START).encode()
-    file, head, block, length = None, b"", b"", None
+    """Head and block of each record, from (file, text between ``RECORD_START``
+    marks).  What comes before a file's first mark is no record."""
+    file, record = None, None
     for name, part in parts:
-        if name == file and length is not None and len(block) < length:
-            block += joint + part
+        if name != file:
+            if record is not None:
+                yield record[0], record[1][: record[2]]
+            file, record = name, None
+        elif record is None:
+            record = _opened(part)
+        elif record[2] is None:
+            record = _opened(record[0] + RECORD_START.encode() + part)
+        elif len(record[1]) < record[2]:
+            record = record[0], record[1] + RECORD_START.encode() + part, record[2]
         else:
-            if length is not None:
-                yield head, block[:length]
-            head, _, block = part.partition(RECORD_END.encode())
-            stated = [line for line in head.lower().split(BREAK.encode()) if line.startswith(b"content-length:")]
-            length = int(stated[0].partition(b":")[2]) if stated else None
-        file = name
-    if length is not None:
-        yield head, block[:length]
+            yield record[0], record[1][: record[2]]
+            record = _opened(part)
+    if record is not None:
+        yield record[0], record[1][: record[2]]
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
     """The records of gzipped archives, one row each (columns of ``RECORD``)."""
-    parts = spark.read.text(path, lineSep=RECORD_END + RECORD_START)
+    parts = spark.read.text(path, lineSep=RECORD_START)
     parts = parts.select(F.input_file_name().alias("file"), F.col("value").cast("binary").alias("value"))
     names = [field.split(" ")[0] for field in RECORD.split(", ")]
 

@@ -235,6 +235,14 @@ def test_web_archive_round_trip(spark):
     assert found[8]["response"]["refers_to"] == found[7]["response"]["record_id"]
 
 
+def test_no_record_is_lost_where_the_reader_refills_its_buffer(spark):
+    path = WorkingTables(spark, "archive-test").path("long")
+    pages = spark.range(4_000).select(F.col("id").alias("page_id"), F.lit("http://a.example/").alias("url"), F.repeat(F.lit("é"), (F.col("id") % 97).cast("int")).alias("html"))
+    web_archive.write_archive(pages.coalesce(1), path)
+    records = web_archive.read_archive(spark, path)
+    assert {r["record_type"]: r["count"] for r in records.groupBy("record_type").count().collect() if r["record_type"] in ("request", "metadata")} == {"request": 4_000, "metadata": 4_000}
+
+
 def test_search_equals_scoring_everything(spark, docs, texts, monkeypatch):
     monkeypatch.setattr(search, "BLOCK", 2)
     monkeypatch.setattr(search, "QUERY_BLOCK", 4)
