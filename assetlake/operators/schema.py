@@ -130,18 +130,20 @@ def nested_to_json(df: DataFrame, columns: list[str] | None = None) -> DataFrame
 
 
 #: Text that stands for a missing value once a mixed column is turned into text.
-MIXED_MISSING_MARKERS = ("None", "nan", "NaN")
+MIXED_MISSING_MARKERS = ("None", "nan")
 
 
 def stringify_mixed(df: DataFrame, columns: list[str]) -> DataFrame:
-    """Turn columns whose values have several runtime types into text.
+    """Turn columns of different types into text.
 
-    Every value is cast to its text form; textual missing markers become NULL.
+    Text stays as it is, except that textual missing markers become NULL, and
+    so does a number that is NaN.
     """
-    cols = {}
+    kinds, cols = dict(df.dtypes), {}
     for c in columns:
         text = F.col(q(c)).cast("string")
-        cols[c] = F.when(~text.isin(*MIXED_MISSING_MARKERS), text)
+        missing = F.isnan(F.col(q(c))) if kinds[c] in ("double", "float") else text.isin(*MIXED_MISSING_MARKERS)
+        cols[c] = F.when(~missing, text)
     return df.withColumns(cols)
 
 

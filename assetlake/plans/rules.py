@@ -53,7 +53,6 @@ SYMPTOM_RULES = (
 SYMPTOM_DEFAULT = "outro"
 
 #: Service region (Lote) of each normalised district name, Portugal then Spain.
-#: 'castello' is listed twice with the same region.
 DISTRICT_REGIONS = (
     ("viana do castelo", 1), ("braga", 1), ("vila real", 2), ("braganca", 2), ("porto", 2),
     ("aveiro", 3), ("viseu", 3), ("guarda", 3), ("coimbra", 4), ("castelo branco", 4),
@@ -75,7 +74,7 @@ DISTRICT_REGIONS = (
     ("castello de la plana", 115), ("valencia", 115), ("alicante", 116), ("murcia", 116),
     ("santa cruz de tenerife", 117), ("tenerife", 117), ("palmas, las", 118), ("las palmas", 118),
     ("las palmas de gran canaria", 118), ("illes balears", 119), ("baleares", 119),
-    ("gipuzkoa", 105), ("bizkaia", 105), ("alacant", 116), ("castello", 115), ("coruna, a", 101),
+    ("gipuzkoa", 105), ("bizkaia", 105), ("alacant", 116), ("coruna, a", 101),
     ("rioja, la", 105), ("pais basco", 105),
 )
 

@@ -197,3 +197,30 @@ def test_join_skipping_null_keys(spark):
     assert sorted(outer.select("k", "v").collect(), key=str) == sorted([("a", 1), ("z", None), (None, None), (None, None)], key=str)
     anti = joins.join_skipping_null_keys(left, right, "k", "rk", "left_anti")
     assert sorted((r.k for r in anti.collect()), key=str) == sorted(["z", None, None], key=str)
+
+
+def test_stringify_mixed(spark):
+    rows = [(1.5, "None", True), (float("nan"), " nan", False), (None, "NaN", None), (2.0, "", True), (0.0, "nan", True)]
+    text = schema.stringify_mixed(spark.createDataFrame(rows, "n double, t string, b boolean"), ["n", "t", "b"])
+    assert [tuple(r) for r in text.collect()] == [
+        ("1.5", None, "true"), (None, " nan", "false"), (None, "NaN", None), ("2.0", "", "true"), ("0.0", None, "true")
+    ]
+
+
+def test_nested_values_as_json(spark):
+    rows = [((1.5, None), ["a", None], "x"), (None, None, None)]
+    found = schema.nested_to_json(spark.createDataFrame(rows, "loc struct<lat:double,lon:double>, tags array<string>, t string"))
+    assert [tuple(r) for r in found.collect()] == [('{"lat":1.5,"lon":null}', '["a",null]', "x"), (None, None, None)]
+
+
+def test_key_multiplicity(spark):
+    rows = [("s1", "A"), ("s1", "B"), ("s1", "B"), ("s2", None), ("s3", "C"), ("s3", None)]
+    found = dedupe.key_multiplicity(spark.createDataFrame(rows, "station string, code string"), "station", "code")
+    assert sorted(tuple(r) for r in found.collect()) == [("s1", 3, 2, True), ("s2", 1, 0, False), ("s3", 2, 1, True)]
+
+
+def test_lineage_columns_come_and_go(spark):
+    lined = schema.add_lineage(spark.createDataFrame([("1",)], "Id string"), "crm", dt.datetime(2026, 5, 1, tzinfo=dt.timezone.utc))
+    assert lined.columns == ["Id", "_ingestion_timestamp", "_source_system"]
+    assert schema.drop_lineage(lined).columns == ["Id"]
+    assert schema.drop_lineage(lined, keep_ingestion_timestamp=True).columns == ["Id", "_ingestion_timestamp"]
