@@ -3,8 +3,7 @@
 The index has a row per shard and word with the documents that hold it.  A
 query runs in every shard: for each block of neighbouring documents, the
 largest share that each of its words can add there bounds the score of the
-whole block, and blocks are scored from the highest bound down until no other
-can reach the best ``k``.  Scores use the word counts of the whole corpus, so
+whole block, and only blocks that can reach the best ``k`` are scored.  Scores use the word counts of the whole corpus, so
 the shards' best documents merge into exactly those of an unpruned search.
 
 Defined results: NULL and empty texts match nothing and ask nothing; documents
@@ -93,28 +92,49 @@ def build_index(docs: DataFrame, tables: WorkingTables, id_col: str = "doc_id",
     return tables.save("index", told.mapInPandas(indexed, "shard long, files long, times long, word string, ids binary, counts binary, lengths binary"))
 
 
-def _best(postings: list[tuple[np.ndarray, np.ndarray]], most: int) -> list[tuple[float, int]]:
-    """The best documents for (ids, scores) of each of a query's words."""
-    every = np.unique(np.concatenate([ids for ids, _ in postings]))
-    blocks = -(-len(every) // BLOCK)
-    places = [np.searchsorted(every, ids) for ids, _ in postings]
-    bounds = np.zeros(blocks)
-    if blocks > 1:
-        for at, (_, scores) in zip(places, postings):
-            highest = np.zeros(blocks)
-            np.maximum.at(highest, at // BLOCK, scores)
-            bounds += highest
-    best: list[tuple[float, int]] = []
-    for block in np.argsort(-bounds, kind="stable"):
-        if len(best) == most and bounds[block] < -best[-1][0] * (1 - 1e-12):
-            break
-        totals = np.zeros(BLOCK)
-        for at, (_, scores) in zip(places, postings):
-            low, high = np.searchsorted(at, (block * BLOCK, (block + 1) * BLOCK))
-            totals[at[low:high] - block * BLOCK] += scores[low:high]
-        ids = every[block * BLOCK : (block + 1) * BLOCK]
-        best = sorted([*best, *zip((-totals[: len(ids)]).tolist(), ids.tolist())])[:most]
-    return best
+class Shard:
+    """A shard's postings of some words, ready for scoring."""
+
+    def __init__(self, postings: dict[str, tuple[np.ndarray, np.ndarray]]):
+        """``postings`` has ids in order and their unweighted scores, by word."""
+        self.ids = np.unique(np.concatenate([ids for ids, _ in postings.values()]))
+        self.blocks = -(-len(self.ids) // BLOCK)
+        self.words = {}
+        for word, (ids, scores) in postings.items():
+            places = np.searchsorted(self.ids, ids)
+            block = places // BLOCK
+            first = np.flatnonzero(np.append(True, block[1:] != block[:-1]))
+            self.words[word] = places, scores, block, block[first], np.maximum.reduceat(scores, first)
+
+    def _totals(self, terms: list[tuple[str, float]], wanted: np.ndarray) -> np.ndarray:
+        totals = np.zeros(len(self.ids))
+        for word, weight in terms:
+            places, scores, block, _, _ = self.words[word]
+            there = wanted[block]
+            totals[places[there]] += weight * scores[there]
+        return totals
+
+    def best(self, terms: list[tuple[str, float]], most: int) -> list[tuple[int, float]]:
+        """The ``most`` best documents for weighted words.
+
+        The blocks with the highest bounds give a score to beat; of the others,
+        only blocks that could reach it are scored.
+        """
+        bounds = np.zeros(self.blocks)
+        for word, weight in terms:
+            _, _, _, blocks, highest = self.words[word]
+            bounds[blocks] += weight * highest
+        wanted = np.zeros(self.blocks, dtype=bool)
+        wanted[np.argsort(-bounds, kind="stable")[:most]] = True
+        totals = self._totals(terms, wanted)
+        to_beat = np.partition(totals, -most)[-most] if len(totals) > most else 0.0
+        reach = (bounds >= to_beat * (1 - 1e-9)) & (bounds > 0)
+        if (reach & ~wanted).any():
+            totals = self._totals(terms, reach | wanted)
+            to_beat = np.partition(totals, -most)[-most] if len(totals) > most else 0.0
+        found = np.flatnonzero((totals >= to_beat) & (totals > 0))
+        order = found[np.lexsort((self.ids[found], -totals[found]))][:most]
+        return list(zip(self.ids[order].tolist(), totals[order].tolist()))
 
 
 def ask(index: DataFrame, corpus: Corpus, queries: pd.DataFrame, most: int) -> DataFrame:
@@ -125,19 +145,20 @@ def ask(index: DataFrame, corpus: Corpus, queries: pd.DataFrame, most: int) -> D
     asked = spark.sparkContext.broadcast([(int(q), list(zip(g["word"], g["weight"]))) for q, g in queries.groupby("query", sort=True)])
 
     def answered(shard: pd.DataFrame) -> pd.DataFrame:
-        saturated = {}
+        postings = {}
         for word, ids, counts, lengths in zip(shard["word"], shard["ids"], shard["counts"], shard["lengths"]):
             times = np.frombuffer(counts, np.int32).astype(float)
             norm = K1 * (1 - B + B * np.frombuffer(lengths, np.int32) / corpus.mean_length)
-            saturated[word] = np.frombuffer(ids, np.int64), times * (K1 + 1) / (times + norm)
-        rows = []
+            postings[word] = np.frombuffer(ids, np.int64), times * (K1 + 1) / (times + norm)
+        held, rows = Shard(postings), []
         for query, terms in asked.value:
-            postings = [(saturated[w][0], saturated[w][1] * weight) for w, weight in terms if w in saturated]
-            if postings:
-                rows.extend((query, doc_id, -score) for score, doc_id in _best(postings, most))
+            if known := [term for term in terms if term[0] in postings]:
+                rows.extend((query, doc_id, score) for doc_id, score in held.best(known, most))
         return pd.DataFrame(rows, columns=["query", "id", "score"])
 
-    return index.join(words, "word", "left_semi").groupBy("shard").applyInPandas(answered, "query long, id long, score double")
+    # Shards are large work but small data, which adaptive execution would put into few tasks.
+    shards = index.select("shard").distinct().count()
+    return index.join(words, "word", "left_semi").repartition(max(shards, 1), "shard").groupBy("shard").applyInPandas(answered, "query long, id long, score double")
 
 
 def telling_words(queries: DataFrame, frequencies: DataFrame, corpus: Corpus, most: int) -> DataFrame:
