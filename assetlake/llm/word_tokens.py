@@ -35,8 +35,11 @@ class WordBpe:
     ALONE = 0xFFFFFFFF
 
     def __init__(self, vocabulary: str):
-        described = json.loads(vocabulary)
-        model = described["model"]
+        from tokenizers import Tokenizer
+
+        #: Merges a whole word, written without its end mark.
+        self.merge_word = Tokenizer.from_str(vocabulary).model.tokenize
+        model = json.loads(vocabulary)["model"]
         self.end = model["end_of_word_suffix"]
         self.ids: dict[str, int] = model["vocab"]
         self.tokens = {number: token for token, number in self.ids.items()}
@@ -103,7 +106,7 @@ class WordBpe:
         codes, word_of = (flat << 32 | following)[asked], word_of[asked]
         self._judge(np.setdiff1d(codes, self.judged))
         for number in np.unique(word_of[~self.right[np.searchsorted(self.judged, codes)]]):
-            guesses[number] = [self.ids[part] for part in self.merged(self.characters(words[number]))]
+            guesses[number] = [token.id for token in self.merge_word(words[number].removesuffix(self.end))]
         return guesses
 
 
