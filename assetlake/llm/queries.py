@@ -48,8 +48,7 @@ def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """The ten best matches in all documents for each fiftieth one's most
-    telling words."""
+    """The ten best matches in all documents for each fiftieth one's text."""
     docs = _documents(spark, folder)
     return search.search(docs, docs.where(F.col("doc_id") % 50 == 0), most=10)
 

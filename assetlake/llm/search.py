@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import functools
 import re
-from collections import Counter, defaultdict
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -36,7 +36,7 @@ BLOCK = 64
 #: BM25's saturation of repeated words and its weight of document length.
 K1, B = 1.2, 0.75
 #: Queries held by every task at once; more are answered in turns.
-QUERY_BLOCK = 10_000
+QUERY_BLOCK = 5_000
 
 
 @dataclass(frozen=True)
@@ -95,35 +95,39 @@ def build_index(docs: DataFrame, tables: WorkingTables, id_col: str = "doc_id",
 class Shard:
     """A shard's postings of some words, ready for scoring."""
 
-    def __init__(self, postings: dict[str, tuple[np.ndarray, np.ndarray]]):
-        """``postings`` has ids in order and their unweighted scores, by word."""
-        self.ids = np.unique(np.concatenate([ids for ids, _ in postings.values()]))
+    def __init__(self, sizes: np.ndarray, ids: np.ndarray, scores: np.ndarray):
+        """``ids`` and their unweighted ``scores`` lie word by word, in order of
+        id; ``sizes`` says how many each word has."""
+        self.ids, places = np.unique(ids, return_inverse=True)
         self.blocks = -(-len(self.ids) // BLOCK)
-        self.words = {}
-        for word, (ids, scores) in postings.items():
-            places = np.searchsorted(self.ids, ids)
-            block = places // BLOCK
-            first = np.flatnonzero(np.append(True, block[1:] != block[:-1]))
-            self.words[word] = places, scores, block, block[first], np.maximum.reduceat(scores, first)
-
-    def _totals(self, terms: list[tuple[str, float]], wanted: np.ndarray) -> np.ndarray:
-        totals = np.zeros(len(self.ids))
+        self.places, self.scores, self.first = places.astype(np.int32), scores, np.append(0, np.cumsum(sizes))
+        block = self.places // BLOCK
+        starts = np.union1d(self.first[:-1], np.flatnonzero(block[1:] != block[:-1]) + 1)
+        self.block, self.highest = block[starts], np.maximum.reduceat(scores, starts)
+        self.first_block = np.searchsorted(starts, self.first)
+
+    def _totals(self, terms: list[tuple[int, float]], wanted: np.ndarray) -> np.ndarray:
+        totals, everything = np.zeros(len(self.ids)), wanted.mean() > 0.5
+        wanted = np.repeat(wanted, BLOCK)
         for word, weight in terms:
-            places, scores, block, _, _ = self.words[word]
-            there = wanted[block]
-            totals[places[there]] += weight * scores[there]
+            part = slice(self.first[word], self.first[word + 1])
+            places, scores = self.places[part], self.scores[part]
+            if not everything:
+                there = wanted[places]
+                places, scores = places[there], scores[there]
+            totals[places] += weight * scores
         return totals
 
-    def best(self, terms: list[tuple[str, float]], most: int) -> list[tuple[int, float]]:
-        """The ``most`` best documents for weighted words.
+    def best(self, terms: list[tuple[int, float]], most: int) -> list[tuple[int, float]]:
+        """The ``most`` best documents for weighted words, given by number.
 
         The blocks with the highest bounds give a score to beat; of the others,
-        only blocks that could reach it are scored.
+        only blocks that could reach it need scores.
         """
         bounds = np.zeros(self.blocks)
         for word, weight in terms:
-            _, _, _, blocks, highest = self.words[word]
-            bounds[blocks] += weight * highest
+            part = slice(self.first_block[word], self.first_block[word + 1])
+            bounds[self.block[part]] += weight * self.highest[part]
         wanted = np.zeros(self.blocks, dtype=bool)
         wanted[np.argsort(-bounds, kind="stable")[:most]] = True
         totals = self._totals(terms, wanted)
@@ -141,19 +145,24 @@ def ask(index: DataFrame, corpus: Corpus, queries: pd.DataFrame, most: int) -> D
     """Each shard's best documents for a bounded block of queries, given as
     rows of (query, word, weight)."""
     spark = index.sparkSession
-    words = F.broadcast(spark.createDataFrame(pd.DataFrame({"word": queries["word"].unique()}), "word string"))
-    asked = spark.sparkContext.broadcast([(int(q), list(zip(g["word"], g["weight"]))) for q, g in queries.groupby("query", sort=True)])
+    queries = queries.sort_values(["query", "word"])
+    codes, vocabulary = pd.factorize(queries["word"])
+    words = F.broadcast(spark.createDataFrame(pd.DataFrame({"word": vocabulary}), "word string"))
+    numbers, first = np.unique(queries["query"].to_numpy(np.int64), return_index=True)
+    asked = spark.sparkContext.broadcast((list(vocabulary), numbers, np.append(first, len(codes)), codes.astype(np.int32), queries["weight"].to_numpy(float)))
 
     def answered(shard: pd.DataFrame) -> pd.DataFrame:
-        postings = {}
-        for word, ids, counts, lengths in zip(shard["word"], shard["ids"], shard["counts"], shard["lengths"]):
-            times = np.frombuffer(counts, np.int32).astype(float)
-            norm = K1 * (1 - B + B * np.frombuffer(lengths, np.int32) / corpus.mean_length)
-            postings[word] = np.frombuffer(ids, np.int64), times * (K1 + 1) / (times + norm)
-        held, rows = Shard(postings), []
-        for query, terms in asked.value:
-            if known := [term for term in terms if term[0] in postings]:
-                rows.extend((query, doc_id, score) for doc_id, score in held.best(known, most))
+        vocabulary, numbers, first, codes, weights = asked.value
+        ids, times, lengths = (np.frombuffer(b"".join(shard[c]), kind) for c, kind in (("ids", np.int64), ("counts", np.int32), ("lengths", np.int32)))
+        scores = times * (K1 + 1) / (times + K1 * (1 - B + B * lengths / corpus.mean_length))
+        held, rows = Shard(shard["ids"].map(len).to_numpy() // 8, ids, scores), []
+        places = {word: place for place, word in enumerate(shard["word"])}
+        known = np.array([places.get(word, -1) for word in vocabulary])[codes]
+        for query, a, b in zip(numbers.tolist(), first, first[1:]):
+            there = known[a:b] >= 0
+            if there.any():
+                terms = list(zip(known[a:b][there].tolist(), weights[a:b][there].tolist()))
+                rows.extend((query, doc_id, score) for doc_id, score in held.best(terms, most))
         return pd.DataFrame(rows, columns=["query", "id", "score"])
 
     # Shards are large work but small data, which adaptive execution would put into few tasks.
@@ -161,32 +170,30 @@ def ask(index: DataFrame, corpus: Corpus, queries: pd.DataFrame, most: int) -> D
     return index.join(words, "word", "left_semi").repartition(max(shards, 1), "shard").groupBy("shard").applyInPandas(answered, "query long, id long, score double")
 
 
-def telling_words(queries: DataFrame, frequencies: DataFrame, corpus: Corpus, most: int) -> DataFrame:
-    """``(query, word, weight)``: the words of each text that say most about it."""
+def weighted_words(queries: DataFrame, frequencies: DataFrame, corpus: Corpus) -> DataFrame:
+    """``(query, word, weight)``: every distinct word of each text."""
 
-    def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def parted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for query, text in zip(batch["query"], batch["text"]):
-                if found := Counter(WORD.findall((text or "").lower())):
-                    yield pd.DataFrame({"query": query, "word": list(found), "count": list(found.values())})
+                if found := sorted(set(WORD.findall((text or "").lower()))):
+                    yield pd.DataFrame({"query": query, "word": found})
 
-    terms = queries.mapInPandas(counted, "query long, word string, count long")
+    terms = queries.mapInPandas(parted, "query long, word string")
     weight = F.log(1 + (corpus.documents - F.col("files") + 0.5) / (F.col("files") + 0.5))
-    rank = F.row_number().over(Window.partitionBy("query").orderBy(F.desc(F.col("count") * F.col("weight")), "word"))
-    weighed = terms.join(frequencies, "word").withColumn("weight", weight).withColumn("rank", rank)
-    return weighed.where(F.col("rank") <= most).select("query", "word", "weight")
+    return terms.join(frequencies, "word").select("query", "word", weight.alias("weight"))
 
 
-def search(docs: DataFrame, queries: DataFrame, id_col: str = "doc_id", text_col: str = "text", most: int = 10, query_words: int = 16) -> DataFrame:
+def search(docs: DataFrame, queries: DataFrame, id_col: str = "doc_id", text_col: str = "text", most: int = 10) -> DataFrame:
     """``(query_id, rank, doc_id, score)``: the ``most`` best documents for each
-    text in ``queries``, asked for by its ``query_words`` most telling words."""
+    text in ``queries``, asked for by all its distinct words."""
     tables = WorkingTables(docs.sparkSession, "search")
     index = build_index(docs, tables, id_col, text_col)
     frequencies = tables.save("frequencies", index.groupBy("word").agg(F.sum("files").alias("files"), F.sum("times").alias("times")))
     count, total = docs.count(), frequencies.agg(F.sum("times")).first()[0]
     corpus = Corpus(count, (total or 1) / max(count, 1))
     told = queries.select(F.col(id_col).cast("long").alias("query"), F.col(text_col).alias("text")).where("query is not null").dropDuplicates(["query"])
-    terms = tables.save("terms", telling_words(told, frequencies, corpus, query_words))
+    terms = tables.save("terms", weighted_words(told, frequencies, corpus))
     turns = -(-terms.select("query").distinct().count() // QUERY_BLOCK)
     found = [docs.sparkSession.createDataFrame([], "query long, id long, score double")]
     for turn in range(turns):

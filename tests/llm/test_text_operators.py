@@ -252,12 +252,11 @@ def test_search_equals_scoring_everything(spark, docs, texts, monkeypatch):
     files = Counter(w for c in held.values() for w in c)
     weight = {w: math.log(1 + (len(held) - n + 0.5) / (n + 0.5)) for w, n in files.items()}
     found = defaultdict(list)
-    for row in search.search(docs, docs, most=3, query_words=8).orderBy("query_id", "rank").collect():
+    for row in search.search(docs, docs, most=3).orderBy("query_id", "rank").collect():
         found[row["query_id"]].append((row["doc_id"], round(row["score"], 9)))
     for query, own in held.items():
-        words = sorted(own, key=lambda w: (-own[w] * weight[w], w))[:8]
         scores = {
-            i: sum(weight[w] * c[w] * 2.2 / (c[w] + 1.2 * (0.25 + 0.75 * size[i] / mean)) for w in words if c[w]) for i, c in held.items()
+            i: sum(weight[w] * c[w] * 2.2 / (c[w] + 1.2 * (0.25 + 0.75 * size[i] / mean)) for w in own if c[w]) for i, c in held.items()
         }
         assert found[query] == sorted(((i, round(s, 9)) for i, s in scores.items() if s), key=lambda x: (-x[1], x[0]))[:3]
 
