@@ -7,7 +7,8 @@ so only lines with such a word are taken apart.  Word weights come from how
 many of all files hold a word.
 
 Defined results: a NULL text holds no notice; a NULL path lies in no directory
-and inherits nothing; of equally similar notices the last by name wins; rows
+and inherits nothing; below a licence file whose text is not recognised the
+licence is NULL and ``license_file`` names that file; of equally similar notices the last by name wins; rows
 that repeat a path share what is found in any of them; an empty table gives an
 empty result.
 """
@@ -36,6 +37,8 @@ NOTICES = {
 SIMILAR = 0.8
 #: Files that license their directory.
 LICENSE_FILE = r"(?i)^(licen[cs]e|copying|notice)([._-].*)?$"
+#: Of these, files that often only name authors; they count if they hold a known notice.
+ATTRIBUTION_FILE = r"(?i)^notice([._-].*)?$"
 
 
 def words(text: Column) -> Column:
@@ -101,8 +104,10 @@ def _directory(path: Column) -> Column:
 
 def inherited_licenses(paths: DataFrame, own: DataFrame) -> DataFrame:
     """``(directory, inherited)``: for each directory of ``paths``, the licence
-    file in it or in its nearest ancestor that has one."""
-    files = own.where(F.regexp_extract("path", "[^/]*$", 0).rlike(LICENSE_FILE))
+    file in it or in its nearest ancestor that has one, known or not."""
+    name = F.regexp_extract("path", "[^/]*$", 0)
+    files = paths.where(name.rlike(LICENSE_FILE)).distinct().join(own, "path", "left")
+    files = files.where(F.col("own").isNotNull() | ~name.rlike(ATTRIBUTION_FILE))
     granted = files.groupBy(_directory(F.col("path")).alias("ancestor")).agg(F.max(F.struct("own.score", "own.license", "path")).alias("grant"))
     parts = F.split("directory", "/")
     up = F.transform(F.sequence(F.lit(0), F.size(parts)), lambda depth: F.struct(depth.alias("depth"), F.array_join(F.slice(parts, 1, depth), "/").alias("path")))

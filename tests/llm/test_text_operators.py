@@ -283,6 +283,27 @@ def test_licenses(spark):
     }
 
 
+def test_nearest_license_file_decides_even_if_unknown(spark):
+    # made-up licence files
+    rows = [
+        ("LICENSE", "Licensed under the Apache License, Version 2.0."),
+        ("a.txt", "x"),
+        ("vendor/x/LICENSE", "You may do with this what you like on Tuesdays."),
+        ("vendor/x/src/b.txt", "x"),
+        ("vendor/y/NOTICE", "Written by the people of y."),
+        ("vendor/y/c.txt", "x"),
+    ]
+    found = licenses.scan_licenses(spark.createDataFrame(rows, "path string, text string")).collect()
+    assert {r["path"]: (r["license"], r["license_file"]) for r in found} == {
+        "LICENSE": ("Apache-2.0", "LICENSE"),
+        "a.txt": ("Apache-2.0", "LICENSE"),
+        "vendor/x/LICENSE": (None, "vendor/x/LICENSE"),
+        "vendor/x/src/b.txt": (None, "vendor/x/LICENSE"),
+        "vendor/y/NOTICE": ("Apache-2.0", "LICENSE"),
+        "vendor/y/c.txt": ("Apache-2.0", "LICENSE"),
+    }
+
+
 def test_toxicity_finds_the_offending_sentence(spark):
     # made-up insults; one sentence of every third text holds one
     rows = []
