@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from assetlake.llm import exact_dedup, packing, repeated_text, search, sharding, simhash, toxicity, web_archive, word_tokens
+from assetlake.llm import exact_dedup, filter_audit, packing, repeated_text, search, sharding, simhash, toxicity, web_archive, word_tokens
 from assetlake.llm.working import WorkingTables
 
 
@@ -108,3 +108,26 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
         (score >= 0.5).cast("int").alias("predicted"),
         F.col("toxicity.offending").alias("offending"),
     )
+
+
+def quality_filters() -> dict[str, Column]:
+    """What a document fails by: fewer than 200 words, more than half of its
+    words repeated, over 2 % capital letters, or table and code characters."""
+    text = F.coalesce("text", F.lit(""))
+    held = F.col("words")
+    return {
+        "A": F.size(held) < 200,
+        "B": 100 * F.size(F.array_distinct(held)) < 50 * F.size(held),
+        "C": 100 * F.length(F.regexp_replace(text, "[^A-Z]+", "")) > 2 * F.length(text),
+        "D": text.rlike("[#$%&*|]"),
+    }
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What four quality filters and the removal of copies take from each
+    source in every order, and how many good and toxic documents go with it."""
+    docs = _documents(spark, folder).select("doc_id", "source", "text")
+    docs = docs.withColumn("words", filter_audit.words(F.coalesce("text", F.lit(""))))
+    labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", "quality", "toxic")
+    found = filter_audit.audit_filters(docs, quality_filters(), "E", F.col("source"), labels)
+    return found.withColumnsRenamed({"removed_quality": "good_lost", "removed_toxic": "toxic_lost"})
