@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from assetlake.llm import exact_dedup, filter_audit, packing, repeated_text, search, sharding, simhash, toxicity, web_archive, word_tokens
+from assetlake.llm import exact_dedup, filter_audit, packing, periodic_runs, repeated_text, search, sharding, simhash, toxicity, web_archive, word_tokens
 from assetlake.llm.working import WorkingTables
 
 
@@ -131,3 +131,24 @@ def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
     labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", "quality", "toxic")
     found = filter_audit.audit_filters(docs, quality_filters(), "E", F.col("source"), labels)
     return found.withColumnsRenamed({"removed_quality": "good_lost", "removed_toxic": "toxic_lost"})
+
+
+def periodic_run_digests(docs: DataFrame) -> DataFrame:
+    """Per document: how many periodic runs its words have, the run with the
+    most repetitions, and digests of all runs and of the text without them."""
+    found = periodic_runs.collapse_runs(docs.select("doc_id", "text"))
+    most = F.expr(
+        """aggregate(periodic.runs, cast(null as struct<start:bigint,length:bigint,period:bigint>),
+        (best, run) -> if(best is null or run.length * best.period > best.length * run.period, run, best))"""
+    )
+    lines = F.transform("periodic.runs", lambda run: F.concat(F.concat_ws(",", run["start"].cast("string"), run["length"].cast("string"), run["period"].cast("string")), F.lit("\n")))
+    return found.withColumn("most", most).select(
+        "doc_id",
+        F.size("periodic.runs").cast("long").alias("n_runs"),
+        "most.start",
+        "most.length",
+        "most.period",
+        F.expr("1000 * most.length div most.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, "").cast("binary"), 256).alias("runs_sha256"),
+        F.sha2(F.col("periodic.collapsed").cast("binary"), 256).alias("collapsed_sha256"),
+    )
