@@ -35,9 +35,9 @@ from pyspark.sql import functions as F
 #: Every remainder is a difference of two of these, modulo MODULUS.
 MODULUS, COVER = 13, (0, 1, 3, 9)
 #: Words whose suffixes are sorted together; longer texts are taken alone.
-CHUNK = 200_000
+CHUNK = 50_000
 #: Grid points looked at together.
-POINTS = 1_000_000
+POINTS = 100_000
 
 _slot = np.full(MODULUS, -1)
 _slot[list(COVER)] = range(len(COVER))
