@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from assetlake.llm import exact_dedup, filter_audit, packing, periodic_runs, repeated_text, search, sharding, simhash, toxicity, web_archive, word_tokens
+from assetlake.llm import exact_dedup, filter_audit, minhash, packing, periodic_runs, repeated_text, search, sharding, simhash, toxicity, web_archive, word_tokens
 from assetlake.llm.working import WorkingTables
 
 
@@ -152,3 +152,8 @@ def periodic_run_digests(docs: DataFrame) -> DataFrame:
         F.sha2(F.array_join(lines, "").cast("binary"), 256).alias("runs_sha256"),
         F.sha2(F.col("periodic.collapsed").cast("binary"), 256).alias("collapsed_sha256"),
     )
+
+
+def minhash_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's group of texts that share four fifths of their word pairs."""
+    return minhash.near_duplicates(_documents(spark, folder), width=2, similarity=0.8)
