@@ -12,13 +12,13 @@ minima that is close to their Jaccard similarity.
   bits, others agree by chance once in 2 ** BITS; counting bits and correcting
   for that chance estimates the similarity, and pairs whose estimate is five
   standard errors too low are put aside.
-* What is left is decided by the sets themselves.
+* What is left is decided by the sets themselves, compared in full.
 
-Large groups of near-duplicates never give all of their pairs.  First each set
-is compared with one set of each bucket.  What then belongs together counts as
-one, and only pairs that could still connect two groups are looked for, each set
-with its likeliest partner first.  Buckets are searched in tiles, so none has to
-fit into a task.
+No step lists the pairs of a group.  Within a bucket, sets are reached from one
+another, and only the link that reached each one is kept; what hangs together
+by estimates is a cluster.  Within clusters the same walk follows exact
+similarities.  Groups too large for one task are searched in tiles, every tile
+with every other, so no pair is missed.
 
 Defined results: NULL texts and texts without words have an empty set, which is
 linked with nothing; rows with equal texts share a component; an empty table
@@ -27,13 +27,13 @@ gives an empty result.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from math import sqrt
 
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from assetlake.llm.components import connected_components
@@ -42,49 +42,58 @@ from assetlake.llm.working import WorkingTables, keep_documents, text_key
 HASHES, BITS = 256, 2
 #: Minima in a band, and bands; together they use the first half of the hashes.
 ROWS, BANDS = 4, 32
-#: Sets of a bucket that are compared within one task.
-TILE = 4_000
-#: Rounds in which each set tries only its likeliest partner.
-LIKELY_ROUNDS = 2
+#: Sets of a bucket, and shingles of a cluster, that are compared in one task.
+TILE, TILE_SHINGLES = 4_000, 2_000_000
 #: Shingles hashed at once.
-BLOCK = 1 << 11
+BLOCK = 1 << 10
 
 _random = np.random.default_rng(13)
-_FACTORS = _random.integers(0, 1 << 62, HASHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-_SHIFTS = _random.integers(0, 1 << 62, HASHES, dtype=np.uint64)
+_FACTORS = _random.integers(0, 1 << 31, (HASHES, 1), dtype=np.uint32) * np.uint32(2) + np.uint32(1)
+_SHIFTS = _random.integers(0, 1 << 32, (HASHES, 1), dtype=np.uint32)
 _PLACES = (np.arange(HASHES) % (64 // BITS) * BITS).astype(np.uint64)
 #: The lowest bit of each packed minimum.
-_LOWEST = sum(1 << k for k in range(0, 64, BITS))
+_LOWEST = np.uint64(sum(1 << k for k in range(0, 64, BITS)))
 _LONGS = HASHES * BITS // 64
+_MIX = np.uint64(0x9E3779B97F4A7C15)
+
+
+def _mixed(numbers: np.ndarray) -> np.ndarray:
+    numbers = (numbers ^ numbers >> np.uint64(32)) * _MIX
+    return numbers ^ numbers >> np.uint64(29)
 
 
 def shingle_set(text: str | None, width: int) -> np.ndarray:
     """Sorted 64-bit hashes of the distinct ``width``-word shingles."""
     words = (text or "").encode().lower().split()
-    digest = xxhash.xxh3_64_intdigest
-    if len(words) < width:
-        return np.array([digest(b" ".join(words))] if words else [], np.uint64)
-    shingles = {b" ".join(s) for s in zip(*(words[k:] for k in range(width)))}
-    return np.unique(np.fromiter(map(digest, shingles), np.uint64, len(shingles)))
+    if not words:
+        return np.empty(0, np.uint64)
+    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
+    width = min(width, len(words))
+    shingles = np.full(len(words) - width + 1, width, np.uint64)
+    for k in range(width):
+        shingles = _mixed(shingles * _MIX + hashes[k : k + len(shingles)])
+    return np.unique(shingles)
 
 
 def minima(shingles: np.ndarray) -> np.ndarray:
     """The least hash of a set under each random order."""
-    least = np.full(HASHES, np.iinfo(np.uint32).max, np.uint64)
-    for at in range(0, len(shingles), BLOCK):
-        mixed = (shingles[at : at + BLOCK] * _FACTORS[:, None] + _SHIFTS[:, None]) >> np.uint64(32)
+    hashes, least = (shingles >> np.uint64(32)).astype(np.uint32), np.full(HASHES, np.iinfo(np.uint32).max, np.uint32)
+    for at in range(0, len(hashes), BLOCK):
+        mixed = hashes[at : at + BLOCK] * _FACTORS
+        mixed += _SHIFTS
         np.minimum(least, mixed.min(axis=1), out=least)
     return least
 
 
 def packed(least: np.ndarray) -> np.ndarray:
-    """``BITS`` low bits of each minimum, as signed 64-bit numbers."""
-    low = (least & np.uint64((1 << BITS) - 1)) << _PLACES
+    """``BITS`` bits of each minimum, as signed 64-bit numbers.  The lowest
+    twelve are passed over, as multiplication mixes them least."""
+    low = (least >> np.uint32(12) & np.uint32((1 << BITS) - 1)).astype(np.uint64) << _PLACES
     return np.bitwise_or.reduce(low.reshape(_LONGS, -1), axis=1).view(np.int64)
 
 
 def band_keys(least: np.ndarray) -> list[int]:
-    bands = least[: ROWS * BANDS].astype(np.uint32).reshape(BANDS, ROWS)
+    bands = least[: ROWS * BANDS].reshape(BANDS, ROWS)
     return [xxhash.xxh3_64_intdigest(row.tobytes(), k) - (1 << 63) for k, row in enumerate(bands)]
 
 
@@ -95,15 +104,12 @@ def least_agreement(similarity: float) -> int:
     return int(HASHES * equal - 5 * sqrt(HASHES * equal * (1 - equal)))
 
 
-def agreement(left: str, right: str) -> Column:
-    """How many kept minima two packed signatures share."""
-    total = F.lit(HASHES)
-    for k in range(_LONGS):
-        differing = F.col(left)[k].bitwiseXOR(F.col(right)[k])
-        for bit in range(1, BITS):
-            differing = differing.bitwiseOR(F.shiftrightunsigned(F.col(left)[k].bitwiseXOR(F.col(right)[k]), bit))
-        total = total - F.bit_count(differing.bitwiseAND(F.lit(_LOWEST - (1 << 64) if _LOWEST >> 63 else _LOWEST)))
-    return total
+def agreement(one: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """How many kept minima a packed signature shares with each of others."""
+    differing = others ^ one
+    for bit in range(1, BITS):
+        differing |= (others ^ one) >> np.uint64(bit)
+    return HASHES - np.bitwise_count(differing & _LOWEST).sum(axis=1, dtype=np.int64)
 
 
 def signatures(docs: DataFrame, width: int) -> DataFrame:
@@ -139,95 +145,95 @@ def whole_sets(docs: DataFrame, width: int) -> DataFrame:
     return docs.select("text").mapInPandas(told, "node binary, shingles array<long>")
 
 
-def confirmed(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
-    """The pairs ``(left, right)`` whose whole sets are similar enough."""
-    percent = round(100 * similarity)
-    both = pairs.join(sets.withColumnsRenamed({"node": "left", "shingles": "a"}), "left").join(sets.withColumnsRenamed({"node": "right", "shingles": "b"}), "right")
-    common = F.size(F.array_intersect("a", "b"))
-    return both.where(100 * common >= percent * (F.size("a") + F.size("b") - common)).select("left", "right")
-
-
-def _partners(members: pd.DataFrame, least: int, likeliest: bool) -> pd.DataFrame:
-    """Pairs of a tile's sets in different groups that agree well enough: all,
-    or for each set the one that agrees best."""
-    bits = np.stack(members["bits"].to_numpy()).view(np.uint64)
-    groups = pd.factorize(members["root"])[0]
-    # Pairs within the largest group need no look.
-    largest = np.bincount(groups).argmax()
-    left, right = [], []
-    for k in np.flatnonzero(groups != largest):
-        differing = bits ^ bits[k]
-        for bit in range(1, BITS):
-            differing |= (bits ^ bits[k]) >> np.uint64(bit)
-        equal = HASHES - np.bitwise_count(differing & np.uint64(_LOWEST)).sum(axis=1, dtype=np.int64)
-        equal[groups == groups[k]] = 0
-        found = np.flatnonzero(equal >= least)
-        if likeliest and len(found):
-            found = found[[equal[found].argmax()]]
-        left.extend([k] * len(found))
-        right.extend(found)
-    nodes = members["node"].to_numpy()
-    return pd.DataFrame({"left": nodes[left], "right": nodes[right]})
-
-
-def open_pairs(members: DataFrame, roots: DataFrame, least: int, likeliest: bool) -> DataFrame:
-    """Pairs ``(left, right)`` of sets that share a bucket, agree well enough and
-    could still connect two groups."""
-    told = members.join(roots, "node")
-    counts = told.groupBy("band").agg(F.count("*").alias("size"), F.min("root").alias("low"), F.max("root").alias("high"))
-    tiles = F.ceil(F.col("size") / TILE).cast("int")
+def walk(count: int, near: Callable[[int, np.ndarray], np.ndarray]) -> Iterator[tuple[int, int]]:
+    """Links that connect whatever is connected among ``count`` members.
+    ``near`` picks, of some members, those that one member is linked with."""
+    left = np.arange(count)
+    while len(left) > 1:
+        root, left, reached = left[0], left[1:], [left[0]]
+        while reached and len(left):
+            found = near(reached.pop(), left)
+            if len(found):
+                reached.extend(found)
+                yield from ((root, k) for k in found)
+                left = np.setdiff1d(left, found, assume_unique=True)
+
+
+def similar_signatures(group: pd.DataFrame, least: int) -> Iterator[tuple[int, int]]:
+    bits = np.stack(group["bits"].to_numpy()).view(np.uint64)
+    return walk(len(bits), lambda k, left: left[agreement(bits[k], bits[left]) >= least])
+
+
+def similar_sets(group: pd.DataFrame, least: int, percent: int) -> Iterator[tuple[int, int]]:
+    """Links between sets with a Jaccard similarity of ``percent`` or more."""
+    bits = np.stack(group["bits"].to_numpy()).view(np.uint64)
+    sizes = group["shingles"].map(len).to_numpy()
+    first = np.cumsum(sizes) - sizes
+    known, shingles = np.unique(np.concatenate(group["shingles"].to_numpy()), return_inverse=True)
+    held = np.zeros(len(known), np.int32)
+
+    def near(k: int, left: np.ndarray) -> np.ndarray:
+        left = left[agreement(bits[k], bits[left]) >= least]
+        own = shingles[first[k] : first[k] + sizes[k]]
+        held[own] = 1
+        if 4 * len(left) > len(sizes):
+            common = np.add.reduceat(held[shingles], first)[left]
+        else:
+            common = np.array([held[shingles[first[j] : first[j] + sizes[j]]].sum() for j in left], np.int64)
+        held[own] = 0
+        return left[100 * common >= percent * (sizes[k] + sizes[left] - common)]
+
+    return walk(len(bits), near)
+
+
+def linked_in_groups(members: DataFrame, tiles: DataFrame, links: Callable[[pd.DataFrame], Iterator[tuple[int, int]]]) -> DataFrame:
+    """Distinct ``(left, right)`` found by ``links`` among the ``members`` of each
+    ``group``.  ``tiles`` says in how many parts a group is searched, every two of
+    them together."""
     own = F.pmod(F.xxhash64("node"), F.col("tiles")).cast("int")
-    tiled = told.join(counts.where("low <> high").select("band", tiles.alias("tiles")), "band")
-    tiled = tiled.select("band", "node", "root", "bits", own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("other"))
-    keys = ["band", "low", "high"]
-    tiled = tiled.select("band", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "node", "root", "bits")
+    placed = members.join(tiles, "group").withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
+    placed = placed.withColumns({"low": F.least("own", "other"), "high": F.greatest("own", "other")}).drop("tiles", "own", "other")
+    keys = ["group", "low", "high"]
+
+    def linked(rows: pd.DataFrame) -> pd.DataFrame:
+        found, nodes = [], rows["node"].to_numpy()
+        cuts = np.flatnonzero((rows[keys] != rows[keys].shift()).any(axis=1))
+        for a, b in zip(cuts, [*cuts[1:], len(rows)]):
+            if b - a > 1:
+                found.extend((nodes[a + i], nodes[a + j]) for i, j in links(rows[a:b]))
+        return pd.DataFrame(found, columns=["left", "right"]).drop_duplicates()
 
     def searched(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rest = None
         for batch in batches:
             rows = batch if rest is None else pd.concat([rest, batch], ignore_index=True)
-            last = (rows[keys] == rows[keys].iloc[-1]).all(axis=1)
-            for _, tile in rows[~last].groupby(keys, sort=False):
-                yield _partners(tile, least, likeliest)
+            last = (rows[keys] == rows[keys].iloc[-1]).all(axis=1).to_numpy()
+            yield linked(rows[~last])
             rest = rows[last]
         if rest is not None:
-            yield _partners(rest, least, likeliest)
+            yield linked(rest)
 
-    found = tiled.repartition(*keys).sortWithinPartitions(*keys).mapInPandas(searched, "left binary, right binary")
-    return found.select(F.least("left", "right").alias("left"), F.greatest("left", "right").alias("right")).distinct()
+    found = placed.repartition(*keys).sortWithinPartitions(*keys, "node").mapInPandas(searched, "left binary, right binary")
+    return found.distinct()
 
 
 def link_sets(docs: DataFrame, nodes: DataFrame, width: int, similarity: float, tables: WorkingTables) -> DataFrame:
     """``(node, root)`` of all sets that are linked with another one.  ``nodes``
-    has a text's id and key for every different set."""
-    least = least_agreement(similarity)
-    banded = nodes.select("node", F.explode("bands").alias("band"))
-    shared = banded.groupBy("band").agg(F.count("*").alias("size"), F.min("node").alias("centre")).where("size > 1")
-    bits = nodes.select("node", "bits")
-    members = tables.save("members", banded.join(shared, "band").select("band", "node", "centre").join(bits, "node"))
-    everyone = tables.save("everyone", members.select("node").distinct())
-    texts = keep_documents(docs, nodes.join(everyone, "node", "left_semi").select("id", "key"), "id", "text")
-    sets = tables.save("shingles", whole_sets(texts, width))
-
-    star = members.where("node <> centre").join(bits.withColumnsRenamed({"node": "centre", "bits": "others"}), "centre")
-    star = star.select("node", F.struct(agreement("bits", "others").alias("equal"), "centre").alias("best")).where(F.col("best.equal") >= least)
-    star = star.groupBy("node").agg(F.max("best").alias("best"))
-    tried = tables.save("pairs-0", star.select(F.col("best.centre").alias("left"), F.col("node").alias("right")))
-    links = tables.save("links-0", confirmed(tried, sets, similarity))
-
-    step, likeliest = 0, True
-    while True:
-        step += 1
-        groups = connected_components(links, WorkingTables(docs.sparkSession, "minhash-groups"))
-        roots = tables.save(f"roots-{step}", everyone.join(groups, "node", "left").select("node", F.coalesce("root", "node").alias("root")))
-        pairs = tables.save(f"pairs-{step}", open_pairs(members, roots, least, likeliest))
-        if pairs.isEmpty():
-            return roots
-        new = tables.save(f"links-{step}", confirmed(pairs.join(tried, ["left", "right"], "left_anti"), sets, similarity))
-        links, tried = links.unionByName(new), tried.unionByName(pairs)
-        if not likeliest:
-            return roots if new.isEmpty() else connected_components(links, tables)
-        likeliest = step < LIKELY_ROUNDS and not new.isEmpty()
+    has the signature of every different set, and the id and key of a text."""
+    least, percent = least_agreement(similarity), round(100 * similarity)
+    banded = nodes.select("node", F.explode("bands").alias("group"))
+    buckets = banded.groupBy("group").agg(F.count("*").alias("size")).where("size > 1")
+    buckets = tables.save("buckets", buckets.select("group", F.ceil(F.col("size") / TILE).cast("int").alias("tiles")))
+    members = banded.join(buckets.select("group"), "group").join(nodes.select("node", "bits"), "node")
+    alike = tables.save("alike", linked_in_groups(members, buckets, lambda group: similar_signatures(group, least)))
+
+    clusters = connected_components(alike, WorkingTables(docs.sparkSession, "minhash-clusters"))
+    clustered = tables.save("clustered", clusters.withColumnRenamed("root", "group").join(nodes.drop("bands", "least"), "node"))
+    texts = keep_documents(docs, clustered.select("id", "key"), "id", "text")
+    sizes = clustered.groupBy("group").agg(F.ceil(F.sum("n_shingles") / TILE_SHINGLES).cast("int").alias("tiles"))
+    sets = clustered.select("group", "node", "bits").join(whole_sets(texts, width), "node")
+    links = linked_in_groups(sets, sizes, lambda group: similar_sets(group, least, percent))
+    return connected_components(tables.save("links", links), tables)
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 5, similarity: float = 0.8) -> DataFrame:
@@ -243,7 +249,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     signed = tables.save("signed", signatures(docs, width))
     named = signed.where("node is not null")
     # Equal sets have equal signatures; any text of a node may stand for it.
-    nodes = tables.save("nodes", named.groupBy("node").agg(F.min("id").alias("least"), *[F.first(c).alias(c) for c in ("bits", "bands")], F.min(F.struct("id", "key")).alias("text")).select("node", "least", "bits", "bands", "text.*"))
+    nodes = tables.save("nodes", named.groupBy("node").agg(F.min("id").alias("least"), *[F.first(c).alias(c) for c in ("bits", "bands", "n_shingles")], F.min(F.struct("id", "key")).alias("text")).select("node", "least", "bits", "bands", "n_shingles", "text.*"))
     roots = link_sets(docs, nodes, width, similarity, tables)
     classes = tables.save("classes", nodes.select("node", "least").join(roots, "node", "left").select("node", "least", F.coalesce("root", "node").alias("root")))
     smallest = classes.groupBy("root").agg(F.min("least").alias("component_id"))

@@ -53,9 +53,10 @@ def rows() -> list[tuple]:
     return list(enumerate(rows))
 
 
-@pytest.mark.parametrize("tile", [4_000, 5], ids=["whole-buckets", "tiles"])
+@pytest.mark.parametrize("tile", [4_000, 5], ids=["whole-groups", "tiles"])
 def test_components_equal_comparing_all_pairs(spark, monkeypatch, rows, tile):
     monkeypatch.setattr(minhash, "TILE", tile)
+    monkeypatch.setattr(minhash, "TILE_SHINGLES", 500 * tile)
     docs = spark.createDataFrame([(i, t, "x", "y") for i, t in rows], "doc_id long, text string, node string, id string").repartition(3)
     found = {r["doc_id"]: r for r in minhash.near_duplicates(docs, width=2).collect()}
     expected = plain_components(rows, 2)
@@ -70,8 +71,7 @@ def test_estimates_are_close():
         both = pick.integers(0, 1 << 63, 4_000, dtype=np.uint64)
         cut = int(4_000 * (1 - share) / 2)
         a, b = (minhash.packed(minhash.minima(np.sort(s))).view(np.uint64) for s in (both[cut:], both[: 4_000 - cut]))
-        differing = (a ^ b) | (a ^ b) >> np.uint64(1)
-        equal = minhash.HASHES - int(np.bitwise_count(differing & np.uint64(minhash._LOWEST)).sum())
+        equal = int(minhash.agreement(a, b[None])[0])
         assert minhash.least_agreement(share) <= equal
         assert abs((equal / minhash.HASHES - 0.25) / 0.75 - share) < 0.15
 
