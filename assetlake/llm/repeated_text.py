@@ -40,7 +40,7 @@ TRIGGER = 16
 #: A trigger is the smallest hash among so many neighbouring starts.
 REACH = 128
 #: Bytes hashed at once; longer texts are taken in overlapping parts.
-PART = 1 << 20
+PART = 1 << 18
 
 _random = np.random.default_rng(20_270_110)
 _BYTE_VALUES = _random.integers(0, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)

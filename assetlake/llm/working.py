@@ -10,6 +10,14 @@ from pyspark.sql import functions as F
 from assetlake.session import checkpoint_dir, warehouse_dir
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Send Python workers at most 16 MB of rows at once, unless the session has
+    a limit of its own; texts may be long."""
+    name = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if spark.conf.get(name, None) is None:
+        spark.conf.set(name, str(16 << 20))
+
+
 class WorkingTables:
     """Parquet tables under a new folder of ``spark.checkpoint.dir``.
 
@@ -20,6 +28,7 @@ class WorkingTables:
 
     def __init__(self, spark: SparkSession, name: str):
         base = checkpoint_dir(spark, f"{warehouse_dir(spark)}/checkpoints")
+        bound_batches(spark)
         self.spark = spark
         self.root = f"{base}/{name}-{uuid.uuid4().hex}"
         self._written: set[str] = set()
