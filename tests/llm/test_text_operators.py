@@ -171,6 +171,16 @@ def test_packing(spark, docs, texts):
     assert len(packed) <= 1.1 * sum(map(len, expected.values())) / 64 + len(texts) / 10
 
 
+def test_very_long_white_space_has_the_same_tokens():
+    from tokenizers import Tokenizer
+
+    from assetlake.llm.byte_tokens import tokenizer_of
+
+    book = vocabulary("byte_bpe_50k.json")
+    for text in ("a" + " " * 1_000_000 + "b", "\n" * 60_000, "x \t" * 3 + " \n" * 40_000 + "y"):
+        assert tokenizer_of(book).encode(text).tolist() == Tokenizer.from_str(book).encode(text, add_special_tokens=False).ids
+
+
 def test_breeding_never_gets_worse_and_packs_everything():
     pick = np.random.default_rng(3)
     lengths = Counter(pick.integers(1, 100, 300).tolist())
