@@ -10,13 +10,15 @@ from pyspark.sql import functions as F
 
 #: Date-only text, or a date and time of day with an offset; parsing alone would
 #: also take '10:30' for a time of today and '2024' for its first day.
-ISO_TIME = r"^\s*\d{4}-\d{1,2}-\d{1,2}([T ]\d{1,2}:\d{2}(:\d{2}(\.\d+)?)?\s*(Z|[+-]\d{2}(:?\d{2})?))?\s*$"
+ISO_TIME = r"^\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}(:?\d{2})?))?\z"
+#: A time of day without seconds, which the parser does not take before an offset.
+NO_SECONDS = r"^(.{10}[T ]\d{2}:\d{2})(?=[Z+-])"
 
 
 def parse_utc(col: Column) -> Column:
     """ISO text with an offset ('2026-03-01T10:00:00.000+0000') or date-only text
     (UTC midnight) to a timestamp; NULL, '' and junk give NULL, never an error."""
-    return F.when(col.rlike(ISO_TIME), F.try_to_timestamp(col))
+    return F.when(col.rlike(ISO_TIME), F.try_to_timestamp(F.regexp_replace(col, NO_SECONDS, "$1:00")))
 
 
 def utc_date(col: Column) -> Column:

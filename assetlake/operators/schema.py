@@ -234,7 +234,7 @@ def cast_dates_by_name(df: DataFrame, overrides: dict[str, bool] | None = None)
 def parse_decimal(text: Column) -> Column:
     """A plain decimal (sign, ASCII digits, at most one point) as a double; NULL
     for anything else, also where a cast would accept it ('7.4d', 'NaN', '1e3')."""
-    return F.when(text.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"), text.try_cast("double"))
+    return F.when(text.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)\z"), text.try_cast("double"))
 
 
 def cast_numbers_by_name(df: DataFrame, overrides: dict[str, bool] | None = None) -> DataFrame:

@@ -111,7 +111,8 @@ def incidents(
     cases: DataFrame, scope: DataFrame | None, lookup: DataFrame, accounts: DataFrame, as_of: dt.date | None
 ) -> DataFrame:
     """'Evento' cases of in-scope stations created within the incident history,
-    one row per case Id, with provider, symptom and owner names.
+    one row per case Id, with provider, symptom and owner names.  Of several
+    versions of a case the newest selected one counts.
 
     ``scope=None`` keeps cases of every station; ``as_of=None`` applies no
     creation period.
@@ -122,12 +123,17 @@ def incidents(
     c = filter_by_label(
         c, "RecordTypeId", dimension(lookup, "RecordType"), "tipo_solicitacao", rules.INCIDENT_RECORD_TYPE
     )
-    c = copy_columns(dedupe_by_key(c, ["Id"]), {"Id": "case_id", "AssetId": "asset_id"})
+    c = copy_columns(newest_per_case(c), {"Id": "case_id", "AssetId": "asset_id"})
     c = lookup_name(c, "External_Service_Provider__c", accounts, "pse", rules.MISSING_LABEL)
     c = lookup_name(c, "Symptom__c", dimension(lookup, "Symptom_Catalog__c"), "sintoma", "")
     return owner_name(c, lookup, "Case_Owner")
 
 
+def newest_per_case(cases: DataFrame) -> DataFrame:
+    """One row per case Id, the version modified last."""
+    return dedupe_by_key(cases, ["Id"], [parse_utc(F.col("LastModifiedDate")).desc_nulls_last(), F.col("LastModifiedDate").desc()])
+
+
 def technical_contacts(contacts: DataFrame) -> DataFrame:
     """Contact label per integration id, the smallest contact Id winning."""
     return unique_dimension(
@@ -142,12 +148,12 @@ def work_orders(
     cases: DataFrame, scope: DataFrame | None, lookup: DataFrame, accounts: DataFrame, contacts: DataFrame
 ) -> DataFrame:
     """Work-order cases of in-scope stations (every station with ``scope=None``),
-    one row per case Id, with provider, owner, technical contact and
-    responsible party."""
+    one row per case Id (its newest selected version), with provider, owner,
+    technical contact and responsible party."""
     w = cases.where(F.col("Type") == rules.WORK_ORDER_TYPE)
     if scope is not None:
         w = restrict_to_keys(w, "AssetId", scope)
-    w = copy_columns(dedupe_by_key(w, ["Id"]), {"Id": "case_id", "AssetId": "asset_id"})
+    w = copy_columns(newest_per_case(w), {"Id": "case_id", "AssetId": "asset_id"})
     w = w.withColumn("WO_CreatedDate", parse_utc(F.col("CreatedDate"))).drop("CreatedDate")
     w = lookup_name(w, "External_Service_Provider__c", accounts, "pse", rules.MISSING_LABEL)
     w = owner_name(w, lookup, "PO_Owner")

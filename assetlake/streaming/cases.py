@@ -1,8 +1,8 @@
 """The case change feed applied to bronze incidents and work orders as a stream.
 
-Each micro-batch is reduced to the newest version per case, passed through the
-incident and work-order rules, and merged by case_id; then the holder of every
-incident is worked out anew.  A version
+Each micro-batch is passed through the incident and work-order rules, reduced to
+the newest version per case that they select, and merged by case_id; then the
+holder of every incident is worked out anew.  A version
 replaces the stored row only when it is newer than the stored one, so batches
 may arrive in any order, an older version arriving late never wins, identical
 repeats change nothing, and replaying a batch after a restart is harmless.
@@ -21,7 +21,6 @@ from assetlake.operators.filters import changed_since
 from assetlake.plans import rules
 from assetlake.plans import tables as T
 from assetlake.plans.layers import bronze_upsert
-from assetlake.plans.refresh import latest_versions
 from assetlake.session import checkpoint_dir, configure_session
 from assetlake.sources.exports import EXPORT_SCHEMAS, Exports
 from assetlake.sources.tables import Lake
@@ -53,7 +52,7 @@ def incident_batch_writer(
         bronze_upsert(lake, name, rows, ["case_id"], source_system, dt.datetime.now(dt.timezone.utc), transform=transform)
 
     def apply(batch: DataFrame, epoch_id: int) -> None:
-        changes = latest_versions(changed_since(batch.select(*ex.case.columns), "LastModifiedDate", mark))
+        changes = changed_since(batch.select(*ex.case.columns), "LastModifiedDate", mark)
         merge("pedidos_operacao", T.work_orders(changes, scope, ex.lookup, ex.account, ex.contact))
         work_orders = lake.read("bronze", "pedidos_operacao")
         incidents = T.incidents(changes, scope, ex.lookup, ex.account, as_of)

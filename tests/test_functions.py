@@ -119,10 +119,11 @@ def test_only_whole_times_and_plain_decimals_are_typed(spark):
     from assetlake.functions.time import parse_utc
     from assetlake.operators.schema import parse_decimal
 
-    texts = ["10:30", "2024", "2024-13-01", "31/02/2024", "", "2026-03-01", "2026-03-01T10:00:00.000+0000", "7.4d", "NaN", "1e3", "-7.4", ".5", "1,5"]
+    texts = ["2024-01-01T10:00Z", "2024-1-5", " 2024-01-05", "2024-01-05\n", "7.4\n", "10:30", "2024", "2024-13-01", "31/02/2024", "", "2026-03-01", "2026-03-01T10:00:00.000+0000", "7.4d", "NaN", "1e3", "-7.4", ".5", "1,5"]
     rows = spark.createDataFrame([(t,) for t in texts], "t string").select("t", parse_utc(F.col("t")).alias("time"), parse_decimal(F.col("t")).alias("n"))
     found = {r["t"]: (r["time"], r["n"]) for r in rows.collect()}
-    assert {t for t, (time, _) in found.items() if time} == {"2026-03-01", "2026-03-01T10:00:00.000+0000"}
+    assert {t for t, (time, _) in found.items() if time} == {"2024-01-01T10:00Z", "2026-03-01", "2026-03-01T10:00:00.000+0000"}
+    assert found["2024-01-01T10:00Z"][0] == dt.datetime(2024, 1, 1, 10)
     assert {t: n for t, (_, n) in found.items() if n is not None} == {"2024": 2024.0, "-7.4": -7.4, ".5": 0.5}
 
 
