@@ -30,6 +30,7 @@ from assetlake.operators.filters import changed_since
 from assetlake.plans import marks, quality, refresh, rules
 from assetlake.plans.layers import bronze, publish
 from assetlake.sources.exports import export_path
+from assetlake.sources.tables import Lake
 from assetlake.streaming.cases import apply_case_changes
 
 
@@ -82,16 +83,20 @@ def restart_after_stop(spark: SparkSession, export_dir: str) -> DataFrame:
     return _incidents_after_increment(lake)
 
 
+def weekly_run(spark: SparkSession, export_dir: str, lake: Lake, landing: int) -> None:
+    """One weekly run: a landing of case changes with the later station export."""
+    ex = exports(spark, export_dir)
+    changes = ex.case_landing.where(F.col("landing_no") == landing).select(*ex.case.columns)
+    refresh.incremental_refresh(spark, export_dir, lake, AS_OF, exports=ex.replacing(asset=ex.asset_later), changes=changes)
+
+
 def consecutive_refresh_runs(spark: SparkSession, export_dir: str) -> DataFrame:
     """Gold incidents, with their station and parent symptom, after a full run
     and five weekly landings of changes with a later station export."""
     lake = scenario_lake(spark, export_dir, "weekly", fresh=True)
-    ex = exports(spark, export_dir)
     refresh.full_refresh(spark, export_dir, lake, AS_OF)
-    later = ex.replacing(asset=ex.asset_later)
     for landing in range(1, 6):
-        changes = ex.case_landing.where(F.col("landing_no") == landing).select(*ex.case.columns)
-        refresh.incremental_refresh(spark, export_dir, lake, AS_OF, exports=later, changes=changes)
+        weekly_run(spark, export_dir, lake, landing)
     stations = lake.read("gold", "ativos").select("asset_id", F.col("Name").alias("station_name"))
     symptoms = lake.read("gold", "sintomas_eventos_pai").select("case_id", "symptom_name", "macro_symptom")
     incidents = lake.read("gold", "eventos").join(stations, "asset_id", "left").join(symptoms, "case_id", "left")

@@ -101,6 +101,7 @@ EXPORT_SCHEMAS: dict[str, str] = {
 
 #: The station export as extracted again later, and case changes as they landed.
 EXPORT_SCHEMAS["crm_asset_later"] = EXPORT_SCHEMAS["crm_asset"]
+EXPORT_SCHEMAS["crm_asset_history"] = "Id STRING, AssetId STRING, Field STRING, OldValue STRING, NewValue STRING, CreatedDate STRING, CreatedById STRING"
 EXPORT_SCHEMAS["crm_case_landing"] = f"{_CASE_COLUMNS}, landing_no BIGINT, landed_at STRING"
 
 

@@ -166,6 +166,15 @@ class Lake:
             return None
         return self.spark.table(self.qualified(layer, name))
 
+    def previous(self, layer: str, name: str) -> DataFrame | None:
+        """The version published before the present one, or None if there is none.
+        It stays readable until the table is written again."""
+        with self._lock:
+            published = self._publications().get((layer, name))
+        if published is None or published[1] < 2:
+            return None
+        return self.spark.read.parquet(self.location(layer, name, SLOTS[1 - SLOTS.index(published[0])]))
+
     # -- writing ------------------------------------------------------------
     def _publish(self, df: DataFrame, layer: str, name: str, allow_empty: bool) -> WriteResult:
         with self._lock:
