@@ -62,9 +62,12 @@ def bronze_upsert(
     source_system: str,
     ingested_at: dt.datetime | None = None,
     transform=None,
+    in_parts: bool = False,
 ) -> WriteResult:
-    """Merge a batch into a bronze table by key (created when absent)."""
-    return lake.upsert(prepare_bronze(df, source_system, ingested_at), "bronze", name, keys, transform)
+    """Merge a batch into a bronze table by key (created when absent).  With
+    ``in_parts`` only the parts of the table that hold a changed key are written."""
+    df = prepare_bronze(df, source_system, ingested_at)
+    return lake.merge_parts(df, "bronze", name, keys) if in_parts else lake.upsert(df, "bronze", name, keys, transform)
 
 
 def refine(

@@ -175,8 +175,8 @@ def _refresh(
     def land(name: str, build):
         return lambda: note(name, bronze(lake, name, build(), source_system, ingested_at))
 
-    def merge(name: str, build, key: str = "case_id", transform=None):
-        return lambda: note(name, bronze_upsert(lake, name, build(), [key], source_system, ingested_at, transform))
+    def merge(name: str, build, key: str = "case_id", transform=None, in_parts: bool = False):
+        return lambda: note(name, bronze_upsert(lake, name, build(), [key], source_system, ingested_at, transform, in_parts))
 
     # Three waves: each table is written after the tables it reads back.
     concurrently(
@@ -184,8 +184,8 @@ def _refresh(
         land("empresa", lambda: T.companies(ex.asset, ex.account, ex.lookup)),
         land("obra", lambda: T.constructions(ex.asset_line, scope, ex.construction, ex.operational_control, ex.lookup)),
         land("ct_me", lambda: T.technical_controls(ex.tech_control, scope)),
-        merge("pedidos_operacao", lambda: T.work_orders(cases, scope, ex.lookup, ex.account, ex.contact)),
-        merge(STORED_CASES, lambda: latest_versions(cases.select(*STORED_CASE_COLUMNS)), "Id"),
+        merge("pedidos_operacao", lambda: T.work_orders(cases, scope, ex.lookup, ex.account, ex.contact), in_parts=True),
+        merge(STORED_CASES, lambda: latest_versions(cases.select(*STORED_CASE_COLUMNS)), "Id", in_parts=True),
     )
     concurrently(
         land("equipamentos_me", lambda: T.equipment(ex.equipment, lake.read("bronze", "ct_me"), ex.asset)),

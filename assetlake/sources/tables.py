@@ -17,6 +17,10 @@ A run that stops before step 3 leaves the published version untouched and is
 simply run again; one that stops after the log row is re-pointed on the next
 use.  Storage is bounded by two versions per table, and every version is
 written once.
+
+A table that grows by merges can be kept in parts by key hash.  Each part then
+has slots and a log of its own, and a merge writes only the parts that hold a
+changed key; the files of all others stay as they are.
 """
 
 from __future__ import annotations
@@ -32,12 +36,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StructField, StructType
 
 from assetlake.operators.schema import conform_to_schema, q
-from assetlake.session import warehouse_dir
+from assetlake.session import checkpoint_dir, warehouse_dir
 
 log = logging.getLogger(__name__)
 
 LAYERS = ("bronze", "silver", "gold")
 SLOTS = ("a", "b")
+_PARTS_SCHEMA = "layer STRING, table_name STRING, parts INT, part INT, slot STRING, version BIGINT, published_at TIMESTAMP"
 _PUBLICATIONS_SCHEMA = "layer STRING, table_name STRING, slot STRING, version BIGINT, published_at TIMESTAMP"
 
 
@@ -86,6 +91,8 @@ class Lake:
         #: 'merged'); used for progress reporting and to rehearse stops.
         self.on_event = None
         self._published: dict[tuple[str, str], tuple[str, int]] | None = None
+        #: Tables in parts: how many there are, and each one's (slot, version).
+        self._parts: dict[tuple[str, str], tuple[int, dict[int, tuple[str, int]]]] | None = None
         self._attached: set[tuple[str, str]] = set()
         self._databases: set[str] = set()
         self._lock = threading.RLock()
@@ -147,11 +154,103 @@ class Lake:
         with self._lock:
             self._attached.add((layer, name))
 
+    # -- tables in parts ----------------------------------------------------
+    def _parted(self, layer: str, name: str) -> tuple[int, dict[int, tuple[str, int]]] | None:
+        """How many parts a table has and which slots they are read from."""
+        with self._lock:
+            if self._parts is None:
+                self._parts = {}
+                log_df = read_if_written(self.spark, _PARTS_SCHEMA, f"{self.control_location('parts')}/*/*")
+                if log_df is not None:
+                    latest = log_df.groupBy("layer", "table_name", "part").agg(F.max_by(F.struct("parts", "slot", "version"), "version").alias("v"))
+                    for r in latest.collect():
+                        known = self._parts.setdefault((r["layer"], r["table_name"]), (r["v"]["parts"], {}))
+                        known[1][r["part"]] = (r["v"]["slot"], r["v"]["version"])
+            return self._parts.get((layer, name))
+
+    def _part_location(self, layer: str, name: str, part: int, slot: str) -> str:
+        return f"{self.root}/{layer}/{name}/parts/__slot={slot}/__part={part}"
+
+    def _attach_parts(self, layer: str, name: str, moved: set[int], schema: StructType | None = None) -> None:
+        """Point the catalog table's partitions at their published slots."""
+        self.ensure_database(layer)
+        table, (_, slots) = self.qualified(layer, name), self._parted(layer, name)
+        if (layer, name) not in self._attached:
+            schema = schema or self.spark.read.parquet(self._part_location(layer, name, *next((p, s) for p, (s, _) in slots.items()))).schema
+            columns = ", ".join(f"{q(f.name)} {f.dataType.simpleString()}" for f in schema.fields)
+            self.spark.sql(f"DROP TABLE IF EXISTS {table}")
+            self.spark.sql(f"CREATE TABLE {table} ({columns}, __part INT) USING parquet PARTITIONED BY (__part) LOCATION '{self.root}/{layer}/{name}/parts'")
+            moved = set()
+        known = {int(r["partition"].split("=")[1]) for r in self.spark.sql(f"SHOW PARTITIONS {table}").collect()}
+        place = {p: f"'{self._part_location(layer, name, p, slot)}'" for p, (slot, _) in slots.items()}
+        if added := [f"PARTITION (__part={p}) LOCATION {place[p]}" for p in slots if p not in known]:
+            self.spark.sql(f"ALTER TABLE {table} ADD {' '.join(added)}")
+        for part in sorted(moved & known):
+            self.spark.sql(f"ALTER TABLE {table} PARTITION (__part={part}) SET LOCATION {place[part]}")
+        self.spark.catalog.refreshTable(table)
+        with self._lock:
+            self._attached.add((layer, name))
+
+    def merge_parts(self, source: DataFrame, layer: str, name: str, keys: list[str], parts: int = 16) -> WriteResult:
+        """The merge of :meth:`upsert` for a table in ``parts`` parts by key hash.
+
+        Only parts that hold a key of the source are read and written.  The first
+        merge creates the table, or takes over one that was kept whole, and decides
+        how many parts it has; a part should hold what a few tasks can write.
+        """
+        known = self._parted(layer, name)
+        count, slots = known or (parts, {})
+        if known:
+            self.exists(layer, name)
+            target = self.spark.table(self.qualified(layer, name))
+            source = conform_to_schema(source, target.drop("__part").schema)
+        elif self.exists(layer, name):
+            whole = self.spark.table(self.qualified(layer, name))
+            source = conform_to_schema(source, whole.schema)
+            source = whole.join(source.select(*keys), keys, "left_anti").unionByName(source)
+            with self._lock:
+                self._attached.discard((layer, name))
+        schema = _all_nullable(source.schema)
+        part = F.pmod(F.xxhash64(*[F.col(q(k)) for k in keys]), F.lit(count)).cast("int")
+        merged = source.withColumn("__part", part)
+        if known:
+            checkpoint_dir(self.spark, f"{self.root}/_checkpoints")
+            merged = merged.checkpoint()  # asked for its parts, then for its rows
+            touched = sorted(r["__part"] for r in merged.select("__part").distinct().collect())
+            if not touched:
+                log.warning("skipping merge into %s.%s: no source rows", self.database(layer), name)
+                return WriteResult(layer, name, "skipped_empty")
+            merged = target.where(F.col("__part").isin(touched)).join(merged.select(*keys), keys, "left_anti").unionByName(merged)
+        other = [SLOTS[1] if slots.get(p, ("",))[0] == SLOTS[0] else SLOTS[0] for p in range(count)]
+        slot = F.element_at(F.array(*map(F.lit, other)), F.col("__part") + 1)
+        base = f"{self.root}/{layer}/{name}/parts"
+        rows = merged.withColumn("__slot", slot).hint("rebalance", "__part")
+        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("__slot", "__part").parquet(base)
+        self._event("written", layer, name)
+        if not known:
+            written = self.spark.read.parquet(base).select("__part").distinct() if not source.isEmpty() else None
+            touched = sorted(r["__part"] for r in written.collect()) if written is not None else []
+            if not touched:
+                return self.write_snapshot(source, layer, name)
+        new = {p: (other[p], slots.get(p, ("", 0))[1] + 1) for p in touched}
+        entries = self.spark.createDataFrame([(layer, name, count, p, s, v) for p, (s, v) in new.items()], _PARTS_SCHEMA.rsplit(",", 1)[0])
+        entries.withColumn("published_at", F.current_timestamp()).coalesce(1).write.mode("append").parquet(f"{self.control_location('parts')}/{layer}/{name}")
+        with self._lock:
+            self._parts[layer, name] = (count, slots | new)
+        self._event("published", layer, name)
+        self._attach_parts(layer, name, set(touched), schema)
+        self._event("merged", layer, name)
+        return WriteResult(layer, name, "merged" if known else "written")
+
     # -- reading ------------------------------------------------------------
     def exists(self, layer: str, name: str) -> bool:
         """Whether the table has a published version; the catalog entry is
         (re)attached to it on first use in this lake object."""
         with self._lock:
+            if self._parted(layer, name):
+                if (layer, name) not in self._attached:
+                    self._attach_parts(layer, name, set())
+                return True
             published = self._publications().get((layer, name))
             if published is None:
                 return False
@@ -164,7 +263,8 @@ class Lake:
         if not self.exists(layer, name):
             log.warning("skipping %s.%s: table does not exist", self.database(layer), name)
             return None
-        return self.spark.table(self.qualified(layer, name))
+        table = self.spark.table(self.qualified(layer, name))
+        return table.drop("__part") if self._parted(layer, name) else table
 
     def previous(self, layer: str, name: str) -> DataFrame | None:
         """The version published before the present one, or None if there is none.
@@ -177,6 +277,8 @@ class Lake:
 
     # -- writing ------------------------------------------------------------
     def _publish(self, df: DataFrame, layer: str, name: str, allow_empty: bool) -> WriteResult:
+        if self._parted(layer, name):
+            raise ValueError(f"{self.database(layer)}.{name} is kept in parts; rows can only be merged into it")
         with self._lock:
             current = self._publications().get((layer, name))
         slot = SLOTS[1] if current is not None and current[0] == SLOTS[0] else SLOTS[0]
@@ -224,7 +326,10 @@ class Lake:
         given, derives columns over the whole merged table (for example values
         that depend on other rows) before it is stored.  The merged table is
         written once, to the unpublished slot, while the published one is read.
+        A table in parts is merged by :meth:`merge_parts`.
         """
+        if transform is None and self._parted(layer, name):
+            return self.merge_parts(source, layer, name, keys)
         if not self.exists(layer, name):
             return self.write_snapshot(transform(source) if transform else source, layer, name)
         target = self.spark.table(self.qualified(layer, name))
