@@ -12,10 +12,11 @@ from assetlake.functions.text import classify_text
 from assetlake.functions.time import parse_utc
 from assetlake.jobs.common import AS_OF, exports, gold, scenario_lake
 from assetlake.jobs.runs import weekly_run
+from assetlake.operators.filters import changed_since
 from assetlake.operators.hierarchy import trace_roots
 from assetlake.operators.intervals import shortly_before, value_at, value_periods
 from assetlake.operators.nearby import nearest_place, valid_place
-from assetlake.plans import refresh, rules
+from assetlake.plans import marks, refresh, rules
 from assetlake.plans.changes import table_changes
 from assetlake.plans.tables import districts
 
@@ -95,3 +96,19 @@ def gold_changes(spark: SparkSession, export_dir: str) -> DataFrame:
         lake.write_snapshot(changes, "gold", f"{name}_changes", allow_empty=True)
         stored.append(lake.read("gold", f"{name}_changes").select(F.lit(name).alias("table_name"), "record_key", "change"))
     return functools.reduce(DataFrame.unionByName, stored)
+
+
+def entered_scope_backfill(spark: SparkSession, export_dir: str) -> DataFrame:
+    """Incidents after the first weekly run, with the older ones of stations that
+    entered scope in it loaded as well."""
+    ex = exports(spark, export_dir)
+    lake = scenario_lake(spark, export_dir, "backfill", fresh=True)
+    refresh.full_refresh(spark, export_dir, lake, AS_OF)
+    landed = ex.case_landing.where(F.col("landing_no") == 1).select(*ex.case.columns)
+    changes = changed_since(landed, "LastModifiedDate", marks.current_marks(lake).get("eventos"))
+    weekly_run(spark, export_dir, lake, 1)
+    cases = refresh.merged_cases(ex.case.dropDuplicates(["Id"]), refresh.latest_versions(changes))
+    refresh.backfill(spark, ex.replacing(asset=ex.asset_later), cases, lake, AS_OF)
+    before = lake.previous("gold", "eventos").select("case_id", F.lit(False).alias("before"))
+    found = lake.read("gold", "eventos").join(before, "case_id", "left")
+    return found.select("case_id", "asset_id", F.coalesce("before", F.lit(True)).alias("backfilled"), "Status", "Task_Owner", "Days_Task_Owner")

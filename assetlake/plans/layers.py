@@ -49,9 +49,11 @@ def bronze(
     source_system: str,
     ingested_at: dt.datetime | None = None,
     allow_empty: bool = False,
+    mixed_columns: list[str] | None = None,
 ) -> WriteResult:
-    """Write a bronze snapshot; an empty frame keeps the old table (reported)."""
-    return lake.write_snapshot(prepare_bronze(df, source_system, ingested_at), "bronze", name, allow_empty)
+    """Write a bronze snapshot; an empty frame keeps the old table (reported).
+    ``mixed_columns`` change their type between records and are stored as text."""
+    return lake.write_snapshot(prepare_bronze(df, source_system, ingested_at, mixed_columns), "bronze", name, allow_empty)
 
 
 def bronze_upsert(
@@ -63,10 +65,11 @@ def bronze_upsert(
     ingested_at: dt.datetime | None = None,
     transform=None,
     in_parts: bool = False,
+    mixed_columns: list[str] | None = None,
 ) -> WriteResult:
     """Merge a batch into a bronze table by key (created when absent).  With
     ``in_parts`` only the parts of the table that hold a changed key are written."""
-    df = prepare_bronze(df, source_system, ingested_at)
+    df = prepare_bronze(df, source_system, ingested_at, mixed_columns)
     return lake.merge_parts(df, "bronze", name, keys) if in_parts else lake.upsert(df, "bronze", name, keys, transform)
 
 

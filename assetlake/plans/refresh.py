@@ -207,6 +207,33 @@ def _refresh(
     return report
 
 
+def backfill(
+    spark: SparkSession, ex: Exports, cases: DataFrame, lake: Lake, as_of: dt.date, source_system: str = rules.SOURCE_SYSTEM
+) -> None:
+    """Add the incidents and work orders of ``cases`` that the tables lack, such as
+    the older ones of stations that entered scope after their last change.
+
+    ``cases`` has every case in its newest version.  Stored rows stay as they
+    are, but holders and parent symptoms are worked out anew for every
+    incident.  The marks do not move, and a second backfill adds nothing.
+    """
+    configure_session(spark)
+    scope, now = T.scope_keys(ex.asset), dt.datetime.now(dt.timezone.utc)
+
+    def lacking(rows: DataFrame, name: str) -> DataFrame:
+        return rows.join(lake.read("bronze", name).select("case_id"), "case_id", "left_anti").select(*rows.columns)
+
+    orders = lacking(T.work_orders(cases, scope, ex.lookup, ex.account, ex.contact), "pedidos_operacao")
+    bronze_upsert(lake, "pedidos_operacao", orders, ["case_id"], source_system, now, in_parts=True)
+    incidents = lacking(T.incidents(cases, scope, ex.lookup, ex.account, as_of), "eventos")
+    bronze_upsert(
+        lake, "eventos", incidents, ["case_id"], source_system, now, lambda merged: T.ownership(merged, lake.read("bronze", "pedidos_operacao"), as_of)
+    )
+    symptoms = T.parent_symptoms(lake.read("bronze", "eventos"), lake.read("bronze", STORED_CASES), ex.lookup)
+    bronze_upsert(lake, "sintomas_eventos_pai", symptoms, ["case_id"], source_system, now)
+    refine_and_publish(lake, rules.INCREMENTAL_TABLES)
+
+
 def layer_counts(lake: Lake, names=TABLE_ORDER, layers=LAYERS) -> DataFrame:
     """Row count of every table in every layer.
 

@@ -18,6 +18,7 @@ from assetlake.operators.intervals import shortly_before, value_at, value_period
 from assetlake.operators.nearby import nearest_place
 from assetlake.plans import rules
 from assetlake.plans.changes import apply_changes, table_changes
+from assetlake.plans.tables import incidents, scope_keys
 
 START = dt.datetime(2024, 1, 1)
 
@@ -126,16 +127,16 @@ def test_gold_changes_list_what_the_weekly_run_changed(spark, data_dir, monkeypa
 def test_jobs_over_the_gold_tables(spark, data_dir):
     export_dir = f"{data_dir}/sf0.001"
     lake = full_lake(spark, export_dir)
-    incidents = {r["case_id"]: r for r in lake.read("gold", "eventos").collect()}
+    events = {r["case_id"]: r for r in lake.read("gold", "eventos").collect()}
     stations = {r["asset_id"]: r for r in lake.read("gold", "ativos").collect()}
 
     repeated = {r["case_id"]: r for r in insights.repeated_incidents(spark, export_dir).collect()}
     symptoms = {r["case_id"]: r["macro_symptom"] for r in repeated.values()}
-    rows = [(i, r["asset_id"], r["CreatedDate"], r["ClosedDate"]) for i, r in incidents.items()]
+    rows = [(i, r["asset_id"], r["CreatedDate"], r["ClosedDate"]) for i, r in events.items()]
     by_station = plain_before(rows, insights.REPEAT_HOURS)
     assert repeated and repeated.keys() <= by_station.keys()
     for number, row in repeated.items():
-        assert incidents[row["previous_case_id"]]["ClosedDate"] == row["previous_closed"] <= incidents[number]["CreatedDate"]
+        assert events[row["previous_case_id"]]["ClosedDate"] == row["previous_closed"] <= events[number]["CreatedDate"]
         assert row["earlier_incidents"] <= by_station[number][0] and symptoms[number]
 
     districts = {r["District__c"]: r["Lote"] for r in stations.values()}
@@ -144,9 +145,9 @@ def test_jobs_over_the_gold_tables(spark, data_dir):
     for r in sorted(log.collect(), key=lambda r: (r["at"], r["Id"])):
         moves[r["AssetId"]].append(r)
     placed = insights.incidents_by_region_at_time(spark, export_dir).collect()
-    assert len(placed) == len(incidents)
+    assert len(placed) == len(events)
     for row in placed:
-        created, own = incidents[row["case_id"]]["CreatedDate"], moves[row["asset_id"]]
+        created, own = events[row["case_id"]]["CreatedDate"], moves[row["asset_id"]]
         before = [m["NewValue"] for m in own if created and m["at"] <= created]
         district = before[-1] if before else own[0]["OldValue"] if own else stations[row["asset_id"]]["District__c"]
         assert row["Lote_now"] == stations[row["asset_id"]]["Lote"]
@@ -160,7 +161,7 @@ def test_jobs_over_the_gold_tables(spark, data_dir):
         total = sum(r["Custo__c"] for r in orders if r["Custo__c"] is not None and not math.isnan(r["Custo__c"]))
         assert sum(r["total_cost"] or 0 for r in costs if r["level"] == level) == pytest.approx(total)
 
-    failing = {r["asset_id"] for r in incidents.values() if r["ClosedDate"] is None or r["ClosedDate"] > dt.datetime(2027, 1, 5)}
+    failing = {r["asset_id"] for r in events.values() if r["ClosedDate"] is None or r["ClosedDate"] > dt.datetime(2027, 1, 5)}
     places = {r["asset_id"]: (r["latitude"], r["longitude"]) for r in lake.read("gold", "ct_me").collect()}
     places = {a: p for a, p in places.items() if all(v is not None and abs(v) <= m for v, m in zip(p, (90, 180)))}
     nearest = {r["asset_id"]: (r["nearest_asset_id"], r["distance_km"]) for r in insights.nearest_working_station(spark, export_dir).collect()}
@@ -169,3 +170,18 @@ def test_jobs_over_the_gold_tables(spark, data_dir):
     for asset, (found, far) in nearest.items():
         assert far == (pytest.approx(min(km(places[asset], places[w]) for w in working), abs=1e-6) if working else None)
         assert found in working or not working
+
+
+def test_backfill_adds_only_what_is_lacking(spark, data_dir, monkeypatch):
+    lakes, export_dir = [], f"{data_dir}/sf0.01"
+    scenario = insights.scenario_lake
+    monkeypatch.setattr(insights, "scenario_lake", lambda *a, **b: lakes.append(scenario(*a, **b)) or lakes[-1])
+    found = {r["case_id"]: r for r in insights.entered_scope_backfill(spark, export_dir).collect()}
+    before = {r["case_id"] for r in lakes[0].previous("gold", "eventos").collect()}
+    assert {i for i, r in found.items() if not r["backfilled"]} == before
+    ex = insights.exports(spark, export_dir)
+    later = {r["asset_id"] for r in scope_keys(ex.asset_later).collect()} - {r["asset_id"] for r in scope_keys(ex.asset).collect()}
+    added = {r["asset_id"] for r in found.values() if r["backfilled"]}
+    assert added and added <= later
+    old = {r["AssetId"] for r in incidents(ex.case, scope_keys(ex.asset_later), ex.lookup, ex.account, insights.AS_OF).collect()}
+    assert old & later <= {r["asset_id"] for r in found.values()}
