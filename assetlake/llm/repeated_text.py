@@ -183,13 +183,15 @@ def repeated_starts(texts: DataFrame, length: int, tables: WorkingTables) -> Dat
 
     def strings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for key, text, phrases in zip(batch["key"], _as_bytes(batch["text"]), batch["phrases"]):
-                rows = np.array([(p["place"] // (2 * REACH), p["place"] % (2 * REACH), p["core"], p["times"]) for p in phrases], dtype=np.int64)
+            for key, text, place, core, times in zip(batch["key"], _as_bytes(batch["text"]), batch["place"], batch["core"], batch["times"]):
+                rows = np.stack([place // (2 * REACH), place % (2 * REACH), core, times], axis=1)
                 start, string = strings_of(text, rows[:, :2], length)
                 core, times = (np.repeat(rows[:, k], rows[:, 1]) for k in (2, 3))
                 yield pd.DataFrame({"core": core, "string": string, "key": key, "start": start, "times": times})
 
     by_text = open_phrases.groupBy("key").agg(F.collect_list(F.struct("place", "core", "times")).alias("phrases"))
+    # Numbers reach Python as arrays; as structs, each would become a dictionary.
+    by_text = by_text.select("key", "phrases.place", "phrases.core", "phrases.times")
     suffixes = tables.save(
         "suffixes",
         texts.where(F.octet_length("text") >= length).join(by_text, "key").mapInPandas(strings, "core long, string long, key long, start long, times long"),
@@ -229,14 +231,14 @@ def remove_repeats(
     starts = found.groupBy(F.col("key").alias("__key")).agg(F.collect_list(F.struct("start", "starts")).alias("__starts"))
 
     @F.pandas_udf("text string, spans array<struct<start:long,end:long>>, n_bytes long, sha256 string")
-    def cut(texts: pd.Series, starts: pd.Series) -> pd.DataFrame:
+    def cut(texts: pd.Series, starts: pd.Series, many: pd.Series) -> pd.DataFrame:
         rows = []
-        for text, found in zip(_as_bytes(texts), starts):
+        for text, first, count in zip(_as_bytes(texts), starts, many):
             kept, spans = text, []
-            if found is not None:
-                kept, spans = cut_text(text, np.array([(s["start"], s["starts"]) for s in found], dtype=np.int64), length)
+            if first is not None:
+                kept, spans = cut_text(text, np.stack([first, count], axis=1), length)
             rows.append((kept.decode(errors="ignore"), [{"start": a, "end": b} for a, b in spans], len(text), hashlib.sha256(kept).hexdigest()))
         return pd.DataFrame(rows, columns=["text", "spans", "n_bytes", "sha256"])
 
     joined = docs.withColumn("__key", key).join(starts, "__key", "left")
-    return joined.withColumn(result_col, cut(F.col(text_col), F.col("__starts"))).drop("__key", "__starts")
+    return joined.withColumn(result_col, cut(F.col(text_col), F.col("__starts.start"), F.col("__starts.starts"))).drop("__key", "__starts")
