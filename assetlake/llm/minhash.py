@@ -33,7 +33,7 @@ from math import sqrt
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from assetlake.llm.components import connected_components
@@ -44,6 +44,8 @@ HASHES, BITS = 256, 2
 ROWS, BANDS = 4, 32
 #: Sets of a bucket, and shingles of a cluster, that are compared in one task.
 TILE, TILE_SHINGLES = 4_000, 2_000_000
+#: Bits that mark which texts are asked for.
+MARKS = 1 << 26
 #: Shingles hashed at once.
 BLOCK = 1 << 10
 
@@ -217,6 +219,22 @@ def linked_in_groups(members: DataFrame, tiles: DataFrame, links: Callable[[pd.D
     return found.distinct()
 
 
+def without_most_others(docs: DataFrame, kept: DataFrame) -> DataFrame:
+    """Documents whose text may be among the keys of ``kept``, found before texts are
+    shuffled.  Keys are marked in a bitmap of ``MARKS`` bits, 8 MB at most at any
+    size of the corpus; some other texts share a bit and stay."""
+
+    def slot(key: Column) -> Column:
+        return F.pmod(key, F.lit(MARKS))
+
+    marks = kept.groupBy(F.bitmap_bucket_number(slot(F.col("key"))).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot(F.col("key")))).alias("marks"))
+    own = slot(text_key(F.col("text")))
+    place = F.bitmap_bit_position(own)
+    byte = F.conv(F.hex(F.substring(F.col("marks"), F.floor(place / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    marked = F.floor(byte / F.pow(F.lit(2), place % 8)) % 2 == 1
+    return docs.join(F.broadcast(marks), (F.bitmap_bucket_number(own) == F.col("bucket")) & marked, "left_semi")
+
+
 def link_sets(docs: DataFrame, nodes: DataFrame, width: int, similarity: float, tables: WorkingTables) -> DataFrame:
     """``(node, root)`` of all sets that are linked with another one.  ``nodes``
     has the signature of every different set, and the id and key of a text."""
@@ -229,7 +247,7 @@ def link_sets(docs: DataFrame, nodes: DataFrame, width: int, similarity: float,
 
     clusters = connected_components(alike, WorkingTables(docs.sparkSession, "minhash-clusters"))
     clustered = tables.save("clustered", clusters.withColumnRenamed("root", "group").join(nodes.drop("bands", "least"), "node"))
-    texts = keep_documents(docs, clustered.select("id", "key"), "id", "text")
+    texts = keep_documents(without_most_others(docs, clustered), clustered.select("id", "key"), "id", "text")
     sizes = clustered.groupBy("group").agg(F.ceil(F.sum("n_shingles") / TILE_SHINGLES).cast("int").alias("tiles"))
     sets = clustered.select("group", "node", "bits").join(whole_sets(texts, width), "node")
     links = linked_in_groups(sets, sizes, lambda group: similar_sets(group, least, percent))

@@ -6,6 +6,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from assetlake.llm import minhash
 
@@ -76,5 +77,12 @@ def test_estimates_are_close():
         assert abs((equal / minhash.HASHES - 0.25) / 0.75 - share) < 0.15
 
 
+def test_marked_texts_are_kept_and_most_others_are_not(spark):
+    docs = spark.range(4_000).selectExpr("id", "concat('text ', id) as text")
+    kept = docs.where("id % 10 = 0").select(minhash.text_key(F.col("text")).alias("key"))
+    found = {r["id"] for r in minhash.without_most_others(docs, kept).collect()}
+    assert set(range(0, 4_000, 10)) <= found and len(found) < 410
+
+
 def test_no_rows(spark):
     assert minhash.near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
