@@ -11,11 +11,11 @@ from assetlake.session import checkpoint_dir, warehouse_dir
 
 
 def bound_batches(spark: SparkSession) -> None:
-    """Send Python workers at most 16 MB of rows at once, unless the session has
+    """Send Python workers at most 4 MB of rows at once, unless the session has
     a limit of its own; texts may be long."""
     name = "spark.sql.execution.arrow.maxBytesPerBatch"
     if spark.conf.get(name, None) is None:
-        spark.conf.set(name, str(16 << 20))
+        spark.conf.set(name, str(4 << 20))
 
 
 class WorkingTables:
