@@ -1,20 +1,23 @@
 """Exact BM25 search over an inverted index in shards, with block-max pruning.
 
-The index has a row per shard and word with the documents that hold it.  A
-query runs in every shard: for each block of neighbouring documents, the
-largest share that each of its words can add there bounds the score of the
-whole block, and only blocks that can reach the best ``k`` are scored.  Scores use the word counts of the whole corpus, so
-the shards' best documents merge into exactly those of an unpruned search.
+The index has a row per shard and word: the documents that hold the word, and
+for each block of neighbouring documents what bounds the word's score there.  A
+query runs in every shard.  Its words' bounds add up to the bound of a block;
+the blocks with the highest bounds give a score to beat, and postings are read
+and scored only in blocks that can reach it.  Scores use the word counts of the
+whole corpus, so the shards' best documents merge into exactly those of an
+unpruned search.
 
 Defined results: NULL and empty texts match nothing and ask nothing; documents
-with equal scores are ranked by id; rows that repeat an id count as one
-document, and rows without an id are not found; an empty index or query set
-gives an empty result.
+with equal scores are ranked by id; rows that repeat an id each count in the
+corpus's statistics, and the id is found once, with its best row's score; rows
+without an id are not found; an empty index or query set gives an empty result.
 """
 
 from __future__ import annotations
 
 import functools
+import itertools
 import re
 from collections import defaultdict
 from collections.abc import Iterator
@@ -35,8 +38,12 @@ SHARD = 24_000_000
 BLOCK = 64
 #: BM25's saturation of repeated words and its weight of document length.
 K1, B = 1.2, 0.75
-#: Queries held by every task at once; more are answered in turns.
-QUERY_BLOCK = 5_000
+#: Words of queries held by every task at once, at 24 bytes each; more are answered in turns.
+QUERY_WORDS = 2_000_000
+#: Stands for a shard's list of documents in the place of a word.
+DOCUMENTS = ""
+#: What the index holds of a word in a shard, or of the shard's documents: numbers as bytes.
+POSTINGS = {"places": np.int32, "counts": np.int32, "blocks": np.int32, "sizes": np.int32, "most": np.int32, "least": np.float64, "ids": np.int64, "lengths": np.int32}
 
 
 @dataclass(frozen=True)
@@ -47,34 +54,56 @@ class Corpus:
     mean_length: float
 
 
-def index_shard(ids: list[int], texts: list[str | None]) -> Iterator[tuple[str, bytes, bytes, bytes]]:
-    """Per word: ids, counts and lengths of the documents that hold it."""
+def index_shard(ids: list[int], texts: list[str | None], block: int = BLOCK) -> Iterator[dict]:
+    """The shard's documents in order of id, then its words.
+
+    A word has the ``places`` of the documents that hold it and its ``counts``
+    there.  Of each of its ``blocks`` it has how many of these documents lie in
+    it (``sizes``), the greatest count (``most``) and the least length per count
+    (``least``), which bound the score whatever the corpus's mean length is.
+    """
     order = sorted(range(len(ids)), key=lambda k: ids[k])
     lookup: dict[str, int] = defaultdict()
     lookup.default_factory = lookup.__len__
     coded = [np.fromiter(map(lookup.__getitem__, WORD.findall((texts[k] or "").lower())), np.int64) for k in order]
-    lengths = np.array([len(c) for c in coded], dtype=np.int64)
+    lengths = np.array([len(c) for c in coded], dtype=np.int32)
+    yield {"word": DOCUMENTS, "files": 0, "times": 0, "ids": np.array(ids, dtype=np.int64)[order], "lengths": lengths}
+    if not lookup:
+        return
     pairs, counts = np.unique(np.concatenate(coded) * len(ids) + np.repeat(np.arange(len(ids)), lengths), return_counts=True)
-    words, docs = np.divmod(pairs, len(ids))
-    first = np.searchsorted(words, np.arange(len(lookup) + 1))
-    held, counts, lengths = np.array(ids, dtype=np.int64)[order][docs], counts.astype(np.int32), lengths[docs].astype(np.int32)
-    for word, a, b in zip(lookup, first, first[1:]):
-        yield word, held[a:b].tobytes(), counts[a:b].tobytes(), lengths[a:b].tobytes()
+    words, places = np.divmod(pairs, len(ids))
+    starts = np.append(0, np.flatnonzero((words[1:] != words[:-1]) | (places[1:] // block != places[:-1] // block)) + 1)
+    blocks, sizes = places[starts] // block, np.diff(np.append(starts, len(words)))
+    most, least = np.maximum.reduceat(counts, starts), np.minimum.reduceat(lengths[places] / counts, starts)
+    first, first_block = (np.searchsorted(w, np.arange(len(lookup) + 1)) for w in (words, words[starts]))
+    for number, word in enumerate(lookup):
+        held, bounds = slice(first[number], first[number + 1]), slice(first_block[number], first_block[number + 1])
+        yield {
+            "word": word,
+            "files": held.stop - held.start,
+            "times": int(counts[held].sum()),
+            "places": places[held],
+            "counts": counts[held],
+            "blocks": blocks[bounds],
+            "sizes": sizes[bounds],
+            "most": most[bounds],
+            "least": least[bounds],
+        }
+
+
+def _packed(rows: list[dict], shard: int) -> pd.DataFrame:
+    numbers = {c: [None if c not in r else r[c].astype(kind).tobytes() for r in rows] for c, kind in POSTINGS.items()}
+    return pd.DataFrame({"shard": shard, **{c: [r[c] for r in rows] for c in ("word", "files", "times")}, **numbers})
 
 
 def build_index(docs: DataFrame, tables: WorkingTables, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``(shard, word, files, times, ids, counts, lengths)`` over every word of
-    every document; the last three are arrays of numbers as bytes."""
-    columns = ["word", "ids", "counts", "lengths"]
+    """``(shard, word, files, times)`` and ``POSTINGS`` over every word of every document."""
 
     def indexed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         def rows() -> Iterator[pd.DataFrame]:
-            found = pd.DataFrame(index_shard(ids, texts), columns=columns)
-            found.insert(0, "times", [int(np.frombuffer(c, np.int32).sum()) for c in found["counts"]])
-            found.insert(0, "files", found["ids"].map(len) // 8)
-            found.insert(0, "shard", TaskContext.get().partitionId() * 100_000 + number)
-            for at in range(0, len(found), 50_000):
-                yield found[at : at + 50_000]
+            found = index_shard(ids, texts)
+            while some := list(itertools.islice(found, 20_000)):
+                yield _packed(some, TaskContext.get().partitionId() * 100_000 + number)
 
         ids, texts, size, number = [], [], 0, 0
         for batch in batches:
@@ -89,85 +118,87 @@ def build_index(docs: DataFrame, tables: WorkingTables, id_col: str = "doc_id",
             yield from rows()
 
     told = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).where("id is not null")
-    return tables.save("index", told.mapInPandas(indexed, "shard long, files long, times long, word string, ids binary, counts binary, lengths binary"))
+    return tables.save("index", told.mapInPandas(indexed, "shard long, word string, files long, times long, " + ", ".join(f"{c} binary" for c in POSTINGS)))
+
+
+def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """All numbers of several ranges, one range after the other."""
+    return np.repeat(starts - (np.cumsum(sizes) - sizes), sizes) + np.arange(sizes.sum())
 
 
 class Shard:
-    """A shard's postings of some words, ready for scoring."""
-
-    def __init__(self, sizes: np.ndarray, ids: np.ndarray, scores: np.ndarray):
-        """``ids`` and their unweighted ``scores`` lie word by word, in order of
-        id; ``sizes`` says how many each word has."""
-        self.ids, places = np.unique(ids, return_inverse=True)
-        self.blocks = -(-len(self.ids) // BLOCK)
-        self.places, self.scores, self.first = places.astype(np.int32), scores, np.append(0, np.cumsum(sizes))
-        block = self.places // BLOCK
-        starts = np.union1d(self.first[:-1], np.flatnonzero(block[1:] != block[:-1]) + 1)
-        self.block, self.highest = block[starts], np.maximum.reduceat(scores, starts)
-        self.first_block = np.searchsorted(starts, self.first)
-
-    def _totals(self, terms: list[tuple[int, float]], wanted: np.ndarray) -> np.ndarray:
-        totals, everything = np.zeros(len(self.ids)), wanted.mean() > 0.5
-        wanted = np.repeat(wanted, BLOCK)
-        for word, weight in terms:
-            part = slice(self.first[word], self.first[word + 1])
-            places, scores = self.places[part], self.scores[part]
-            if not everything:
-                there = wanted[places]
-                places, scores = places[there], scores[there]
-            totals[places] += weight * scores
-        return totals
-
-    def best(self, terms: list[tuple[int, float]], most: int) -> list[tuple[int, float]]:
-        """The ``most`` best documents for weighted words, given by number.
-
-        The blocks with the highest bounds give a score to beat; of the others,
-        only blocks that could reach it need scores.
-        """
-        bounds = np.zeros(self.blocks)
-        for word, weight in terms:
-            part = slice(self.first_block[word], self.first_block[word + 1])
-            bounds[self.block[part]] += weight * self.highest[part]
-        wanted = np.zeros(self.blocks, dtype=bool)
+    """A shard's postings of some words, ready to be asked."""
+
+    def __init__(self, rows: pd.DataFrame, mean_length: float, block: int = BLOCK):
+        """``rows`` of the index with a ``number`` for each word."""
+        rows = rows.sort_values("number")
+        held = {c: [np.frombuffer(x or b"", kind) for x in rows[c]] for c, kind in POSTINGS.items()}
+        flat = {c: np.concatenate(x) for c, x in held.items()}
+        self.numbers, self.block = rows["number"].to_numpy(), block
+        self.ids, self.places, self.counts = flat["ids"], flat["places"], flat["counts"]
+        self.first_of_id = np.flatnonzero(np.append(True, self.ids[1:] != self.ids[:-1]))
+        self.norms = K1 * (1 - B + B * flat["lengths"] / mean_length)
+        self.blocks, self.sizes = flat["blocks"], flat["sizes"].astype(np.int64)
+        self.starts = np.cumsum(self.sizes) - self.sizes
+        self.highest = (K1 + 1) / (1 + K1 * (1 - B) / flat["most"] + K1 * B * flat["least"] / mean_length)
+        self.first_block = np.cumsum([0] + [len(x) for x in held["blocks"]])
+
+    def _scores(self, entries: np.ndarray, weights: np.ndarray, most: int) -> tuple[np.ndarray, float]:
+        """Each id's score by the postings of some blocks, and the score that
+        the best ``most`` reach."""
+        sizes = self.sizes[entries]
+        at = _ranges(self.starts[entries], sizes)
+        places, counts = self.places[at], self.counts[at]
+        scores = np.repeat(weights, sizes) * (counts * (K1 + 1) / (counts + self.norms[places]))
+        totals = np.maximum.reduceat(np.bincount(places, scores, len(self.ids)), self.first_of_id)
+        return totals, np.partition(totals, -most)[-most] if len(totals) > most else 0.0
+
+    def best(self, numbers: np.ndarray, weights: np.ndarray, most: int) -> list[tuple[int, float]]:
+        """The ``most`` best documents for weighted words, given by number."""
+        rows = np.searchsorted(self.numbers, numbers)
+        there = self.numbers[np.minimum(rows, len(self.numbers) - 1)] == numbers
+        rows, weights = rows[there], weights[there]
+        if not len(rows):
+            return []
+        sizes = self.first_block[rows + 1] - self.first_block[rows]
+        entries, weights = _ranges(self.first_block[rows], sizes), np.repeat(weights, sizes)
+        blocks = self.blocks[entries]
+        bounds = np.bincount(blocks, weights * self.highest[entries], -(-len(self.ids) // self.block))
+        wanted = np.zeros(len(bounds), dtype=bool)
         wanted[np.argsort(-bounds, kind="stable")[:most]] = True
-        totals = self._totals(terms, wanted)
-        to_beat = np.partition(totals, -most)[-most] if len(totals) > most else 0.0
-        reach = (bounds >= to_beat * (1 - 1e-9)) & (bounds > 0)
-        if (reach & ~wanted).any():
-            totals = self._totals(terms, reach | wanted)
-            to_beat = np.partition(totals, -most)[-most] if len(totals) > most else 0.0
-        found = np.flatnonzero((totals >= to_beat) & (totals > 0))
-        order = found[np.lexsort((self.ids[found], -totals[found]))][:most]
-        return list(zip(self.ids[order].tolist(), totals[order].tolist()))
-
-
-def ask(index: DataFrame, corpus: Corpus, queries: pd.DataFrame, most: int) -> DataFrame:
+        chosen = wanted[blocks]
+        totals, to_beat = self._scores(entries[chosen], weights[chosen], most)
+        reach = wanted | ((bounds >= to_beat * (1 - 1e-9)) & (bounds > 0))
+        if reach.sum() > wanted.sum():
+            chosen = reach[blocks]
+            totals, to_beat = self._scores(entries[chosen], weights[chosen], most)
+        ids, found = self.ids[self.first_of_id], np.flatnonzero((totals >= to_beat) & (totals > 0))
+        order = found[np.lexsort((ids[found], -totals[found]))][:most]
+        return list(zip(ids[order].tolist(), totals[order].tolist()))
+
+
+def ask(index: DataFrame, corpus: Corpus, terms: DataFrame, most: int, tables: WorkingTables, turn: int) -> DataFrame:
     """Each shard's best documents for a bounded block of queries, given as
     rows of (query, word, weight)."""
     spark = index.sparkSession
-    queries = queries.sort_values(["query", "word"])
-    codes, vocabulary = pd.factorize(queries["word"])
-    words = F.broadcast(spark.createDataFrame(pd.DataFrame({"word": vocabulary}), "word string"))
-    numbers, first = np.unique(queries["query"].to_numpy(np.int64), return_index=True)
-    asked = spark.sparkContext.broadcast((list(vocabulary), numbers, np.append(first, len(codes)), codes.astype(np.int32), queries["weight"].to_numpy(float)))
-
-    def answered(shard: pd.DataFrame) -> pd.DataFrame:
-        vocabulary, numbers, first, codes, weights = asked.value
-        ids, times, lengths = (np.frombuffer(b"".join(shard[c]), kind) for c, kind in (("ids", np.int64), ("counts", np.int32), ("lengths", np.int32)))
-        scores = times * (K1 + 1) / (times + K1 * (1 - B + B * lengths / corpus.mean_length))
-        held, rows = Shard(shard["ids"].map(len).to_numpy() // 8, ids, scores), []
-        places = {word: place for place, word in enumerate(shard["word"])}
-        known = np.array([places.get(word, -1) for word in vocabulary])[codes]
-        for query, a, b in zip(numbers.tolist(), first, first[1:]):
-            there = known[a:b] >= 0
-            if there.any():
-                terms = list(zip(known[a:b][there].tolist(), weights[a:b][there].tolist()))
-                rows.extend((query, doc_id, score) for doc_id, score in held.best(terms, most))
-        return pd.DataFrame(rows, columns=["query", "id", "score"])
+    words = tables.save(f"words-{turn}", terms.select("word").distinct().withColumn("number", F.monotonically_increasing_id()))
+    # Only numbers reach the driver; the block's size bounds them and the words.
+    told = terms.join(F.broadcast(words), "word").select("query", "number", "weight").toPandas().sort_values(["query", "number"])
+    queries, first = np.unique(told["query"].to_numpy(np.int64), return_index=True)
+    asked = spark.sparkContext.broadcast((queries, np.append(first, len(told)), told["number"].to_numpy(np.int64), told["weight"].to_numpy(float)))
+    del told
+
+    def answered(rows: pd.DataFrame) -> pd.DataFrame:
+        queries, first, numbers, weights = asked.value
+        shard = Shard(rows, corpus.mean_length)
+        found = [(query, *hit) for query, a, b in zip(queries.tolist(), first, first[1:]) for hit in shard.best(numbers[a:b], weights[a:b], most)]
+        return pd.DataFrame(found, columns=["query", "id", "score"])
 
     # Shards are large work but small data, which adaptive execution would put into few tasks.
-    shards = index.select("shard").distinct().count()
-    return index.join(words, "word", "left_semi").repartition(max(shards, 1), "shard").groupBy("shard").applyInPandas(answered, "query long, id long, score double")
+    shards = index.where(F.col("word") == DOCUMENTS).count()
+    wanted = words.unionByName(spark.createDataFrame([(DOCUMENTS, -1)], "word string, number long"))
+    held = index.join(F.broadcast(wanted), "word").select("shard", "number", *POSTINGS)
+    return held.repartition(max(shards, 1), "shard").groupBy("shard").applyInPandas(answered, "query long, id long, score double")
 
 
 def weighted_words(queries: DataFrame, frequencies: DataFrame, corpus: Corpus) -> DataFrame:
@@ -189,16 +220,17 @@ def search(docs: DataFrame, queries: DataFrame, id_col: str = "doc_id", text_col
     text in ``queries``, asked for by all its distinct words."""
     tables = WorkingTables(docs.sparkSession, "search")
     index = build_index(docs, tables, id_col, text_col)
-    frequencies = tables.save("frequencies", index.groupBy("word").agg(F.sum("files").alias("files"), F.sum("times").alias("times")))
+    frequencies = index.where(F.col("word") != DOCUMENTS).groupBy("word").agg(F.sum("files").alias("files"), F.sum("times").alias("times"))
+    frequencies = tables.save("frequencies", frequencies)
     count, total = docs.count(), frequencies.agg(F.sum("times")).first()[0]
     corpus = Corpus(count, (total or 1) / max(count, 1))
     told = queries.select(F.col(id_col).cast("long").alias("query"), F.col(text_col).alias("text")).where("query is not null").dropDuplicates(["query"])
     terms = tables.save("terms", weighted_words(told, frequencies, corpus))
-    turns = -(-terms.select("query").distinct().count() // QUERY_BLOCK)
+    turns = -(-terms.count() // QUERY_WORDS)
     found = [docs.sparkSession.createDataFrame([], "query long, id long, score double")]
     for turn in range(turns):
-        block = terms.where(F.pmod(F.xxhash64("query"), F.lit(turns)) == turn).toPandas()
-        found.append(tables.save(f"answers-{turn}", ask(index, corpus, block, most)))
+        block = terms.where(F.pmod(F.xxhash64("query"), F.lit(turns)) == turn)
+        found.append(tables.save(f"answers-{turn}", ask(index, corpus, block, most, tables, turn)))
     merged = functools.reduce(DataFrame.unionByName, found).groupBy("query", "id").agg(F.max("score").alias("score"))
     rank = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "id"))
     return merged.withColumn("rank", rank).where(F.col("rank") <= most).select(

@@ -254,8 +254,7 @@ def test_no_record_is_lost_where_the_reader_refills_its_buffer(spark):
 
 
 def test_search_equals_scoring_everything(spark, docs, texts, monkeypatch):
-    monkeypatch.setattr(search, "BLOCK", 2)
-    monkeypatch.setattr(search, "QUERY_BLOCK", 4)
+    monkeypatch.setattr(search, "QUERY_WORDS", 500)
     held = {i: Counter(re.findall(r"[^\W_]+", (t or "").lower())) for i, t in texts}
     size = {i: sum(c.values()) for i, c in held.items()}
     mean = sum(size.values()) / len(held)
