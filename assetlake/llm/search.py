@@ -25,6 +25,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -38,7 +39,7 @@ SHARD = 24_000_000
 BLOCK = 64
 #: BM25's saturation of repeated words and its weight of document length.
 K1, B = 1.2, 0.75
-#: Words of queries held by every task at once, at 24 bytes each; more are answered in turns.
+#: Words of queries held by every task at once, at 8 bytes each; more are answered in turns.
 QUERY_WORDS = 2_000_000
 #: Stands for a shard's list of documents in the place of a word.
 DOCUMENTS = ""
@@ -181,23 +182,27 @@ def ask(index: DataFrame, corpus: Corpus, terms: DataFrame, most: int, tables: W
     """Each shard's best documents for a bounded block of queries, given as
     rows of (query, word, weight)."""
     spark = index.sparkSession
-    words = tables.save(f"words-{turn}", terms.select("word").distinct().withColumn("number", F.monotonically_increasing_id()))
+    weighed = terms.groupBy("word").agg(F.max("weight").alias("weight"))
+    words = tables.save(f"words-{turn}", weighed.withColumn("number", F.monotonically_increasing_id()))
     # Only numbers reach the driver; the block's size bounds them and the words.
-    told = terms.join(F.broadcast(words), "word").select("query", "number", "weight").toPandas().sort_values(["query", "number"])
-    queries, first = np.unique(told["query"].to_numpy(np.int64), return_index=True)
-    asked = spark.sparkContext.broadcast((queries, np.append(first, len(told)), told["number"].to_numpy(np.int64), told["weight"].to_numpy(float)))
+    numbered = terms.select("query", "word").join(F.broadcast(words.select("word", "number")), "word")
+    told = numbered.groupBy("query").agg(F.sort_array(F.collect_list("number")).alias("numbers")).toArrow()
+    first = np.append(0, np.cumsum(pc.list_value_length(told["numbers"]).to_numpy()))
+    asked = spark.sparkContext.broadcast((told["query"].to_numpy(), first, pc.list_flatten(told["numbers"]).to_numpy()))
     del told
 
     def answered(rows: pd.DataFrame) -> pd.DataFrame:
-        queries, first, numbers, weights = asked.value
+        queries, first, numbers = asked.value
+        rows = rows.sort_values("number")
         shard = Shard(rows, corpus.mean_length)
+        weights = rows["weight"].to_numpy()[np.minimum(np.searchsorted(shard.numbers, numbers), len(rows) - 1)]
         found = [(query, *hit) for query, a, b in zip(queries.tolist(), first, first[1:]) for hit in shard.best(numbers[a:b], weights[a:b], most)]
         return pd.DataFrame(found, columns=["query", "id", "score"])
 
     # Shards are large work but small data, which adaptive execution would put into few tasks.
     shards = index.where(F.col("word") == DOCUMENTS).count()
-    wanted = words.unionByName(spark.createDataFrame([(DOCUMENTS, -1)], "word string, number long"))
-    held = index.join(F.broadcast(wanted), "word").select("shard", "number", *POSTINGS)
+    wanted = words.unionByName(spark.createDataFrame([(DOCUMENTS, 0.0, -1)], "word string, weight double, number long"))
+    held = index.join(F.broadcast(wanted), "word").select("shard", "number", "weight", *POSTINGS)
     return held.repartition(max(shards, 1), "shard").groupBy("shard").applyInPandas(answered, "query long, id long, score double")
 
 
