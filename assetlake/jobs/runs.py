@@ -13,6 +13,7 @@ from assetlake.jobs.common import AS_OF, exports, full_lake, incremental_lake, s
 from assetlake.jobs.operators import IN_SCOPE_PREDICATE, parsed_instant_sql
 from assetlake.jobs.station_tables import (
     CHARGING_EQUIPMENT_SQL,
+    COLUMNS,
     EQUIPMENT_PLUGS_SQL,
     PARENT_SYMPTOMS_SQL,
     STATION_ASSETS_SQL,
@@ -27,10 +28,11 @@ from assetlake.jobs.station_tables import (
     work_orders_sql,
 )
 from assetlake.operators.filters import changed_since
-from assetlake.plans import marks, quality, refresh, rules
+from assetlake.plans import marks, profiles, quality, refresh, rules
 from assetlake.plans.layers import bronze, publish
 from assetlake.sources.exports import export_path
 from assetlake.sources.tables import Lake
+from assetlake.streaming.bursts import BURSTS_TABLE, store_bursts
 from assetlake.streaming.cases import apply_case_changes
 
 
@@ -105,6 +107,18 @@ def consecutive_refresh_runs(spark: SparkSession, export_dir: str) -> DataFrame:
     )
 
 
+def layer_profile_over_runs(spark: SparkSession, export_dir: str) -> DataFrame:
+    """Rows, NULLs and different values of every gold column after a full run and
+    each of five weekly runs, and the different values it has held so far."""
+    lake = scenario_lake(spark, export_dir, "profiles", fresh=True)
+    refresh.full_refresh(spark, export_dir, lake, AS_OF)
+    profiles.store_profiles(lake, 1, COLUMNS)
+    for landing in range(1, 6):
+        weekly_run(spark, export_dir, lake, landing)
+        profiles.store_profiles(lake, landing + 1, COLUMNS)
+    return profiles.profile_history(lake).drop("layer")
+
+
 #: As-of date of the load that follows the loss of the marks.
 RELOAD_AS_OF = dt.date(2027, 7, 5)
 
@@ -138,6 +152,24 @@ def live_incident_ownership(spark: SparkSession, export_dir: str) -> DataFrame:
     )
 
 
+#: Incidents of a region that follow each other this soon may have one cause.
+BURST_HOURS = 12
+
+
+def incident_bursts(spark: SparkSession, export_dir: str) -> DataFrame:
+    """Bursts of incidents per service region after streaming every landed case
+    change over the full load, run twice from one checkpoint."""
+    lake = scenario_lake(spark, export_dir, "bursts", fresh=True)
+    report = refresh.full_refresh(spark, export_dir, lake, AS_OF)
+    store_bursts(lake, BURST_HOURS)
+    for _ in range(2):
+        apply_case_changes(
+            spark, export_dir, export_path(export_dir, "crm_case_landing"), lake, AS_OF, marks.current_marks(lake).get("eventos"),
+            f"{lake.prefix}landings_run_{report.run}", changes_export="crm_case_landing", after_batch=lambda done: store_bursts(done, BURST_HOURS),
+        )
+    return lake.read("gold", BURSTS_TABLE)
+
+
 def sync_mark(spark: SparkSession, export_dir: str) -> DataFrame:
     """Stored marks per run (1: full run, 2: incremental run) and table."""
     return marks.mark_history(incremental_lake(spark, export_dir)).select(

@@ -20,83 +20,81 @@ from assetlake.jobs.operators import (
 from assetlake.plans.rules import region_map
 
 
+INCIDENT_COLUMNS = ["case_id", "asset_id", "tipo_solicitacao", "pse", "sintoma", "Case_Owner", "Status"]
+HOLDER_COLUMNS = ["case_id", "Status", "Task_Owner", "Task_Owner_Attribution_Date", "Days_Task_Owner", "PSE_O_M", "WO_CreatedDate"]
+
+#: What readers of each gold table rely on; the tables hold more columns.
+COLUMNS = {
+    "ativos": ["asset_id", "District_Name", "District_Normalizado", "Lote", "Installator_PSE_Name", "OM_PSE_Name", "Asset_Manager_Name"],
+    "eventos": list(dict.fromkeys(INCIDENT_COLUMNS + HOLDER_COLUMNS)),
+    "pedidos_operacao": ["case_id", "asset_id", "ParentId", "Status", "WO_CreatedDate", "pse", "PO_Owner", "Technical_Contact_PSE_Name", "PSE_O_M"],
+    "sintomas_eventos_pai": [
+        "case_id", "parent_case_id", "Symptom__c", "Incident_Reason__c",
+        "symptom_name", "incident_reason_name", "macro_symptom",
+    ],
+    "empresa": ["asset_id", "empresa_id", "nome_empresa", "cae_id", "cae", "Phone"],
+    "ct_me": ["ct_id", "asset_id", "origem", "numero_postos_carregamento", "latitude", "longitude"],
+    "equipamentos_me": ["eq_id", "ct_id", "asset_id", "ID_Mobi_E__c", "latitude", "longitude"],
+    "tomadas_me": ["componente_eq_id", "eq_id", "ct_id", "asset_id", "tomada"],
+    "obra": [
+        "asset_id", "obra_id", "nome_obra", "fase_obra", "estado_obra",
+        "gestor_obra_id", "data_passagem_GA", "data_ligacao_instalacao", "produto",
+    ],
+}
+
+
 def _gold(spark: SparkSession, export_dir: str, name: str, columns: list[str]) -> DataFrame:
     return full_lake(spark, export_dir).read("gold", name).select(*columns)
 
 
 def station_assets(spark: SparkSession, export_dir: str) -> DataFrame:
     """In-scope stations with district, service region and provider/manager names."""
-    return _gold(
-        spark,
-        export_dir,
-        "ativos",
-        ["asset_id", "District_Name", "District_Normalizado", "Lote", "Installator_PSE_Name", "OM_PSE_Name", "Asset_Manager_Name"],
-    )
+    return _gold(spark, export_dir, "ativos", COLUMNS["ativos"])
 
 
 def station_incidents(spark: SparkSession, export_dir: str) -> DataFrame:
     """Incidents of in-scope stations within the incident history."""
-    return _gold(spark, export_dir, "eventos", ["case_id", "asset_id", "tipo_solicitacao", "pse", "sintoma", "Case_Owner", "Status"])
+    return _gold(spark, export_dir, "eventos", INCIDENT_COLUMNS)
 
 
 def work_orders(spark: SparkSession, export_dir: str) -> DataFrame:
     """Work orders of in-scope stations with their responsible party."""
-    return _gold(
-        spark,
-        export_dir,
-        "pedidos_operacao",
-        ["case_id", "asset_id", "ParentId", "Status", "WO_CreatedDate", "pse", "PO_Owner", "Technical_Contact_PSE_Name", "PSE_O_M"],
-    )
+    return _gold(spark, export_dir, "pedidos_operacao", COLUMNS["pedidos_operacao"])
 
 
 def incident_ownership(spark: SparkSession, export_dir: str) -> DataFrame:
     """Who holds each incident, since when and for how many days."""
-    return _gold(
-        spark,
-        export_dir,
-        "eventos",
-        ["case_id", "Status", "Task_Owner", "Task_Owner_Attribution_Date", "Days_Task_Owner", "PSE_O_M", "WO_CreatedDate"],
-    )
+    return _gold(spark, export_dir, "eventos", HOLDER_COLUMNS)
 
 
 def parent_symptoms(spark: SparkSession, export_dir: str) -> DataFrame:
     """Each incident's parent symptom, reason and macro symptom class."""
-    return _gold(
-        spark,
-        export_dir,
-        "sintomas_eventos_pai",
-        ["case_id", "parent_case_id", "Symptom__c", "Incident_Reason__c", "symptom_name", "incident_reason_name", "macro_symptom"],
-    )
+    return _gold(spark, export_dir, "sintomas_eventos_pai", COLUMNS["sintomas_eventos_pai"])
 
 
 def station_companies(spark: SparkSession, export_dir: str) -> DataFrame:
     """Each in-scope station's customer with activity code and cleaned phone."""
-    return _gold(spark, export_dir, "empresa", ["asset_id", "empresa_id", "nome_empresa", "cae_id", "cae", "Phone"])
+    return _gold(spark, export_dir, "empresa", COLUMNS["empresa"])
 
 
 def technical_controls(spark: SparkSession, export_dir: str) -> DataFrame:
     """One surviving technical control per in-scope station."""
-    return _gold(spark, export_dir, "ct_me", ["ct_id", "asset_id", "origem", "numero_postos_carregamento", "latitude", "longitude"])
+    return _gold(spark, export_dir, "ct_me", COLUMNS["ct_me"])
 
 
 def charging_equipment(spark: SparkSession, export_dir: str) -> DataFrame:
     """Reconciled charging posts of the surviving controls."""
-    return _gold(spark, export_dir, "equipamentos_me", ["eq_id", "ct_id", "asset_id", "ID_Mobi_E__c", "latitude", "longitude"])
+    return _gold(spark, export_dir, "equipamentos_me", COLUMNS["equipamentos_me"])
 
 
 def equipment_plugs(spark: SparkSession, export_dir: str) -> DataFrame:
     """Plugs of the kept charging posts with resolved codes and ancestor keys."""
-    return _gold(spark, export_dir, "tomadas_me", ["componente_eq_id", "eq_id", "ct_id", "asset_id", "tomada"])
+    return _gold(spark, export_dir, "tomadas_me", COLUMNS["tomadas_me"])
 
 
 def station_constructions(spark: SparkSession, export_dir: str) -> DataFrame:
     """Construction jobs per in-scope station with handover dates and product."""
-    return _gold(
-        spark,
-        export_dir,
-        "obra",
-        ["asset_id", "obra_id", "nome_obra", "fase_obra", "estado_obra", "gestor_obra_id", "data_passagem_GA", "data_ligacao_instalacao", "produto"],
-    )
+    return _gold(spark, export_dir, "obra", COLUMNS["obra"])
 
 
 # ---------------------------------------------------------------------------

@@ -1,4 +1,4 @@
-"""Joins over time: what held at a moment, and what happened shortly before."""
+"""Joins over time: what held at a moment, what happened shortly before, and what came in quick succession."""
 
 from __future__ import annotations
 
@@ -65,3 +65,31 @@ def shortly_before(rows: DataFrame, keys: list[str], row_id: str, start: str, en
         F.when(second, F.col("last.id_before")).otherwise(F.col("last.id")).alias("previous_id"),
         F.timestamp_micros(F.when(second, F.col("last.at_before")).otherwise(F.col("last.at"))).alias("previous_end"),
     )
+
+
+def dense_periods(rows: DataFrame, group: str, time: str, hours: int, member: str) -> DataFrame:
+    """Longest series of two and more rows of a ``group`` in which each row comes
+    at most ``hours`` after the one before: ``(group, first, last, rows, members)``
+    with the number of different values of ``member``.  NULL is a group; rows
+    without a time are left out.
+
+    Rows of one block of ``hours`` always belong together, so only block
+    summaries are put in order.  A group that holds most of the table gives one
+    summary per block, not a partition of all its rows.
+    """
+    gap = hours * 3_600_000_000
+    at = F.unix_micros(time)
+    told = rows.where(F.col(time).isNotNull()).select(F.col(q(group)).alias("group"), F.col(q(member)).alias("member"), at.alias("at"), F.floor(at / gap).alias("block"))
+    told = told.groupBy("group", "block", "member").agg(F.count("*").alias("rows"), F.min("at").alias("first"), F.max("at").alias("last"))
+    blocks = told.groupBy("group", "block").agg(F.min("first").alias("first"), F.max("last").alias("last"))
+    in_order = Window.partitionBy("group").orderBy("block")
+    before = F.lag("last").over(in_order)
+    begins = F.when(before.isNull() | (F.col("first") - before > gap), F.col("first"))
+    series = blocks.withColumn("begins", begins).select(
+        F.col("group").alias("__group"), F.col("block").alias("__block"), F.last("begins", ignorenulls=True).over(in_order).alias("begin")
+    )
+    placed = told.join(series, F.col("group").eqNullSafe(F.col("__group")) & (F.col("block") == F.col("__block")))
+    found = placed.groupBy("group", "begin").agg(F.max("last").alias("last"), F.sum("rows").alias("rows"), F.count_distinct("member").alias("members"))
+    return found.where("rows > 1").select(
+        F.col("group").alias(group), F.timestamp_micros("begin").alias("first"), F.timestamp_micros("last").alias("last"), "rows", "members"
+    )

@@ -12,6 +12,7 @@ Progress is checkpointed; a restart resumes after the last committed batch.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,6 +42,7 @@ def incident_batch_writer(
     as_of: dt.date,
     mark: str | None,
     source_system: str = rules.SOURCE_SYSTEM,
+    after_batch: Callable[[Lake], None] | None = None,
 ):
     """The foreachBatch function that merges one micro-batch of case changes."""
     ex = Exports(spark, export_dir)
@@ -57,6 +59,8 @@ def incident_batch_writer(
         work_orders = lake.read("bronze", "pedidos_operacao")
         incidents = T.incidents(changes, scope, ex.lookup, ex.account, as_of)
         merge("eventos", incidents, lambda merged: T.ownership(merged, work_orders, as_of))
+        if after_batch:
+            after_batch(lake)
 
     return apply
 
@@ -71,6 +75,7 @@ def apply_case_changes(
     checkpoint_name: str,
     changes_export: str = "crm_case_delta",
     files_per_batch: int | None = None,
+    after_batch: Callable[[Lake], None] | None = None,
 ) -> None:
     """Run the change stream over every change file available now, then stop.
 
@@ -80,6 +85,8 @@ def apply_case_changes(
     the same name applies only files not yet committed.  Each micro-batch
     rewrites the incident table once, so by default everything available is
     one batch; ``files_per_batch`` bounds a batch when landings are large.
+    ``after_batch`` brings up to date what is derived from the merged tables,
+    before the batch counts as done; a stopped batch runs it again.
     """
     configure_session(spark)
     checkpoint = f"{checkpoint_dir(spark, lake.root + '/_checkpoints')}/streams/{checkpoint_name}"
@@ -90,7 +97,7 @@ def apply_case_changes(
     # As a pattern that only the path itself matches, a single file can be streamed like a folder.
     stream = reader.parquet(f"{changes_dir[:-1]}[{changes_dir[-1]}]")
     query = (
-        stream.writeStream.foreachBatch(incident_batch_writer(spark, export_dir, lake, as_of, mark))
+        stream.writeStream.foreachBatch(incident_batch_writer(spark, export_dir, lake, as_of, mark, after_batch=after_batch))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
