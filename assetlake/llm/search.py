@@ -34,7 +34,7 @@ from assetlake.llm.working import WorkingTables
 
 WORD = re.compile(r"[^\W_]+")
 #: Characters of text in one shard of the index.
-SHARD = 24_000_000
+SHARD = 12_000_000
 #: Neighbouring documents that share a bound.
 BLOCK = 64
 #: BM25's saturation of repeated words and its weight of document length.
