@@ -45,3 +45,25 @@ def test_blocks_that_cannot_reach_the_best_are_not_read(monkeypatch):
     numbers = dict(zip(rows["word"], rows["number"]))
     found = shard.best(np.array(sorted([numbers["rare"], numbers["common"]])), np.array([9.0, 0.1]), 10)
     assert [i for i, _ in found] == list(range(10)) and sum(read) <= 10
+
+
+@pytest.mark.parametrize("frequent", [0.0, 1 / 8, 2.0])
+def test_long_queries_scored_together_equal_single_ones(monkeypatch, frequent):
+    monkeypatch.setattr(search, "LONG", 50)
+    monkeypatch.setattr(search, "FREQUENT", frequent)
+    pick = np.random.default_rng(7)
+    texts = [" ".join(f"w{min(w, 300)}" for w in pick.zipf(1.3, pick.integers(0, 80))) for _ in range(400)]
+    texts[40:70] = [texts[40]] * 30  # more equal scores than are asked for
+    ids = pick.permutation(400).tolist()
+    ids[5] = ids[4]
+    rows = search._packed(list(search.index_shard(ids, texts)), 0)
+    rows["number"] = range(-1, len(rows) - 1)
+    shard, numbers = search.Shard(rows, 30.0), dict(zip(rows["word"], rows["number"]))
+    queries = [np.array(sorted(numbers[w] for w in set(t.split())), np.int64) for t in texts[:90]]
+    queries = [(q, pick.uniform(0.1, 5, len(q))) for q in queries]
+    expected = [shard.best(*q, 10) for q in queries]
+    single = []
+    best = shard.best
+    monkeypatch.setattr(shard, "best", lambda *q: single.append(q) or best(*q))
+    found = dict(shard.best_of_each(queries, 10))
+    assert [found[k] for k in range(90)] == expected and len(single) < 20
