@@ -176,3 +176,24 @@ def test_unreadable_tables_are_reported(spark, lake):
         file.write_bytes(b"no table")
     got = {tuple(r) for r in layer_counts(lake, ["whole", "damaged", "missing"], ["gold"]).collect()}
     assert got == {("gold", "whole", 2, "ok"), ("gold", "damaged", None, "unreadable"), ("gold", "missing", None, "unreadable")}
+
+
+def _plan(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.mark.parametrize("in_parts", [False, True])
+def test_merges_leave_unchanged_rows_where_they_are(spark, lake, monkeypatch, in_parts):
+    frame = type(spark.range(1))
+    plans, written = [], frame.write.fget
+    monkeypatch.setattr(frame, "write", property(lambda df: plans.append(_plan(df)) or written(df)))
+    merge = lake.merge_parts if in_parts else lake.upsert
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        merge(spark.createDataFrame([("a", 1), ("b", 1), (None, 1)], "Id string, n int"), "bronze", "t", ["Id"])
+        merge(spark.createDataFrame([("b", 2), ("c", 2), (None, 2)], "Id string, n int"), "bronze", "t", ["Id"])
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert sorted(map(str, map(tuple, lake.read("bronze", "t").collect()))) == ["('a', 1)", "('b', 2)", "('c', 2)", "(None, 1)", "(None, 2)"]
+    assert any("BroadcastHashJoin" in p for p in plans) and not any("SortMergeJoin" in p for p in plans)
