@@ -197,3 +197,14 @@ def test_merges_leave_unchanged_rows_where_they_are(spark, lake, monkeypatch, in
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
     assert sorted(map(str, map(tuple, lake.read("bronze", "t").collect()))) == ["('a', 1)", "('b', 2)", "('c', 2)", "(None, 1)", "(None, 2)"]
     assert any("BroadcastHashJoin" in p for p in plans) and not any("SortMergeJoin" in p for p in plans)
+
+
+def test_silver_shuffles_whole_rows_only_when_a_key_repeats(spark, lake, monkeypatch):
+    lake.write_snapshot(spark.createDataFrame([("a", "x"), ("b", "y"), (None, "z")], "Id string, t string"), "bronze", "single")
+    lake.write_snapshot(spark.createDataFrame([("a", "x"), ("a", "x"), (None, "z"), (None, "z")], "Id string, t string"), "bronze", "repeated")
+    plans, write = {}, lake.write_snapshot
+    monkeypatch.setattr(lake, "write_snapshot", lambda df, layer, name, **rest: plans.update({name: _plan(df)}) or write(df, layer, name, **rest))
+    for name in ("single", "repeated"):
+        silver(lake, name, ["Id"])
+    assert "Exchange" not in plans["single"] and "Exchange" in plans["repeated"]
+    assert lake.read("silver", "single").count() == 3 and lake.read("silver", "repeated").count() == 2
