@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from assetlake.session import checkpoint_dir, warehouse_dir
 
 EARTH_KM = 6_371.0
-#: Edge of the finest cells, as a share of the earth's radius (about 3 km).
-FINEST = 2.0**-11
+#: Edge of the first cells, as a share of the earth's radius (about 3 km), for so
+#: many spots with targets.
+FIRST_EDGE = 2.0**-11
+FIRST_SPOTS = 10_000
 
 
 def valid_place(latitude: Column, longitude: Column) -> Column:
@@ -24,6 +28,12 @@ def distance_km(lat_a: Column, lon_a: Column, lat_b: Column, lon_b: Column) -> C
     return 2 * EARTH_KM * F.asin(F.sqrt(F.least(half, F.lit(1.0))))
 
 
+def first_edge(spots: int) -> float:
+    """Edge of the first cells: a quarter for every 16 times as many spots, so that
+    a cell holds about as many however dense they lie."""
+    return FIRST_EDGE / 4 ** max(0, math.ceil(math.log(max(spots, 1) / FIRST_SPOTS, 16)))
+
+
 def _cells(places: DataFrame, edge: float, reach: int) -> DataFrame:
     """Places with the cubes that hold them, and those up to ``reach`` cubes away.
     Cubes in space have no seam at the date line and the poles."""
@@ -38,26 +48,30 @@ def nearest_place(places: DataFrame, targets: DataFrame) -> DataFrame:
     """``(id, nearest_id, distance_km)`` for every row of ``places``; ties go to the
     smaller id.  Both tables have valid columns ``id``, ``lat`` and ``lon``.
 
-    A place is compared with the targets in its cube and the 26 around it.  What
-    it finds is the nearest if it lies within the edge of a cube; places that
-    found nothing as near are asked again with cubes four times as large.
+    A spot is compared with those in its cube and the 26 around it.  What it finds
+    is the nearest if it lies within the edge of a cube; spots that found nothing
+    as near are asked again with cubes four times as large.  Places that share a
+    spot are searched for once, and only the smallest id of a spot can be found.
     """
     spark = places.sparkSession
     checkpoint_dir(spark, f"{warehouse_dir(spark)}/checkpoints")
-    open_places, edge, found = places.select("id", "lat", "lon").checkpoint(), FINEST, None
-    targets = targets.select("id", "lat", "lon").checkpoint()
-    if targets.isEmpty():
-        return open_places.select("id", F.lit(None).cast(targets.schema["id"].dataType).alias("nearest_id"), F.lit(None).cast("double").alias("distance_km"))
+    places = places.select("id", "lat", "lon").checkpoint()
+    targets = targets.groupBy("lat", "lon").agg(F.min("id").alias("id")).checkpoint()
+    spots = targets.count()
+    if not spots:
+        return places.select("id", F.lit(None).cast(targets.schema["id"].dataType).alias("nearest_id"), F.lit(None).cast("double").alias("distance_km"))
+    open_spots, edge, found = places.select("lat", "lon").distinct().checkpoint(), first_edge(spots), None
     while True:
         other = _cells(targets, edge, 0).withColumnsRenamed({"id": "nearest_id", "lat": "lat_b", "lon": "lon_b"})
-        near = _cells(open_places, edge, 1).join(other, ["x", "y", "z"])
+        near = _cells(open_spots, edge, 1).join(other, ["x", "y", "z"])
         km = distance_km(F.col("lat"), F.col("lon"), F.col("lat_b"), F.col("lon_b"))
-        best = near.groupBy("id").agg(F.min(F.struct(km.alias("distance_km"), "nearest_id")).alias("best"))
+        best = near.groupBy("lat", "lon").agg(F.min(F.struct(km.alias("distance_km"), "nearest_id")).alias("best"))
         # An arc is longer than its chord, so whatever is this near was in reach.
         best = best.where(F.col("best.distance_km") <= edge * EARTH_KM) if edge < 2 else best
-        best = best.select("id", "best.nearest_id", "best.distance_km").checkpoint()
+        best = best.checkpoint()
         found = best if found is None else found.unionByName(best)
-        open_places = open_places.join(best, "id", "left_anti").checkpoint()
-        if edge >= 2 or open_places.isEmpty():
-            return found
+        open_spots = open_spots.join(best, ["lat", "lon"], "left_anti").checkpoint()
+        if edge >= 2 or open_spots.isEmpty():
+            nearest = places.join(found, ["lat", "lon"]).groupBy("id").agg(F.min("best").alias("best"))
+            return nearest.select("id", "best.nearest_id", "best.distance_km")
         edge *= 4

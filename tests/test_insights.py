@@ -15,6 +15,7 @@ from assetlake.jobs import insights
 from assetlake.jobs.common import full_lake
 from assetlake.operators.hierarchy import trace_roots
 from assetlake.operators.intervals import shortly_before, value_at, value_periods
+from assetlake.operators import nearby
 from assetlake.operators.nearby import nearest_place
 from assetlake.plans import rules
 from assetlake.plans.changes import apply_changes, table_changes
@@ -102,6 +103,27 @@ def test_nearest_place_across_cells_date_line_and_poles(spark):
     assert [(r["nearest_id"], r["distance_km"]) for r in alone] == [(None, None)] * 2
 
 
+def test_places_that_share_a_spot_are_searched_for_once(spark, monkeypatch):
+    searched, cells = [], nearby._cells
+    monkeypatch.setattr(nearby, "_cells", lambda places, *rest: searched.append(places.count()) or cells(places, *rest))
+    schema = "id string, lat double, lon double"
+    places = spark.createDataFrame([(f"p{k:03}", 40.0, -8.0 - k % 2) for k in range(200)], schema)
+    targets = spark.createDataFrame([(f"t{k:03}", 40.001, -8.0 - k % 2) for k in range(200)], schema)
+    found = {r["id"]: r["nearest_id"] for r in nearest_place(places, targets).collect()}
+    assert found == {f"p{k:03}": f"t{k % 2:03}" for k in range(200)}
+    assert max(searched) == 2
+
+
+def test_cells_get_finer_with_more_spots_and_find_the_same(spark, monkeypatch):
+    assert [nearby.first_edge(n) * 2**11 for n in (0, 10_000, 160_000, 2_560_000)] == [1, 1, 1 / 4, 1 / 16]
+    monkeypatch.setattr(nearby, "FIRST_SPOTS", 4)
+    pick = random.Random(5)
+    places, targets = ([(f"{name}{k}", 40 + pick.random() / 10, -8 + pick.random() / 10) for k in range(50)] for name in "pt")
+    schema = "id string, lat double, lon double"
+    found = {r["id"]: r["nearest_id"] for r in nearest_place(spark.createDataFrame(places, schema), spark.createDataFrame(targets, schema)).collect()}
+    assert found == {name: min(targets, key=lambda t: km(place, t[1:]))[0] for name, *place in places}
+
+
 def test_changes_applied_to_the_old_version_give_the_new_one(spark):
     old = spark.createDataFrame([(1, None, "a", 1.0), (2, "x", None, 2.0), (3, "x", "c", None), (4, "y", "d", 0.0)], "a int, b string, c string, d double")
     new = spark.createDataFrame([(1, None, "a", 1.0), (2, "x", "", 2.0), (3, "x", None, None), (5, None, None, None)], "a int, b string, c string, d double")
