@@ -30,9 +30,13 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
     return simhash.drop_near_duplicates(docs, width=3, bits=3)
 
 
+#: A passage of 50 words has so many bytes, even if its words are short.
+PASSAGE_BYTES = 250
+
+
 def cut_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Take strings of 400 bytes and more that occur elsewhere out of every text."""
-    cut = repeated_text.remove_repeats(docs, length=400, result_col="__cut").withColumn("text", F.col("__cut.text"))
+    """Take passages of 50 words and more that occur elsewhere out of every text."""
+    cut = repeated_text.remove_repeats(docs, length=PASSAGE_BYTES, result_col="__cut").withColumn("text", F.col("__cut.text"))
     return cut.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 

@@ -16,6 +16,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from assetlake.llm import exact_dedup, licenses, packing, repeated_text, search, sharding, simhash, toxicity, web_archive, word_tokens
 from assetlake.llm.working import WorkingTables
 
@@ -151,6 +152,16 @@ def test_long_texts_are_parsed_in_parts(spark, monkeypatch):
         assert span["end"] - span["start"] <= len(passage) + 3
 
 
+def test_the_pipeline_cuts_passages_of_over_fifty_words(spark):
+    passage = invented(21, 51)
+    assert len(passage) < 400
+    texts = [f"{invented(22, 90)} {passage} {invented(23, 40)}", f"{invented(24, 60)} {passage} {invented(25, 80)}", invented(26, 200)]
+    rows = [(i, text, len(text)) for i, text in enumerate(texts)]
+    kept = {r["doc_id"]: r["text"] for r in corpus_pipeline.cut_repeats(spark, spark.createDataFrame(rows, "doc_id long, text string, n_chars long"), "").collect()}
+    assert passage not in kept[0] and passage not in kept[1]
+    assert kept[2] == texts[2]
+
+
 def test_packing(spark, docs, texts):
     book = vocabulary("byte_bpe_50k.json")
     breeding = packing.Breeding(island=10)
