@@ -8,6 +8,7 @@ import random
 
 import pytest
 
+from assetlake.session import configure_session
 from assetlake.sources.tables import Lake
 
 SCHEMA = "k string, v int, note string"
@@ -69,3 +70,15 @@ def test_merges_equal_a_dictionary_and_survive_a_stop(spark):
         assert stored(lake) == rows
     assert lake.merge_parts(source.limit(0), "bronze", "things", ["k"]).skipped
     assert stored(Lake(spark, root=root, prefix="p2_")) == rows
+
+
+def test_a_merge_adds_few_files(spark):
+    configure_session(spark)
+    lake = Lake(spark, root=f"{spark.conf.get('spark.sql.warehouse.dir')}/few_files", prefix="p4_")
+    rows = [(f"k{n}", n, None) for n in range(200)]
+    lake.upsert(spark.createDataFrame(rows, SCHEMA).coalesce(1), "bronze", "things", ["k"])
+    before = files(lake)
+    changes = spark.createDataFrame([(k, -v, "new") for k, v, _ in rows[:100]], SCHEMA).dropDuplicates(["k"])
+    lake.upsert(changes, "bronze", "things", ["k"])
+    assert len(files(lake).keys() - before.keys()) <= 2  # stored rows and changes
+    assert stored(lake) == {k: (v, None) for k, v, _ in rows} | {k: (-v, "new") for k, v, _ in rows[:100]}
