@@ -67,3 +67,30 @@ def test_long_queries_scored_together_equal_single_ones(monkeypatch, frequent):
     monkeypatch.setattr(shard, "best", lambda *q: single.append(q) or best(*q))
     found = dict(shard.best_of_each(queries, 10))
     assert [found[k] for k in range(90)] == expected and len(single) < 20
+
+
+def test_shards_asked_in_turn_leave_only_the_best_of_all():
+    pick = np.random.default_rng(3)
+    texts = [" ".join(f"w{min(w, 200)}" for w in pick.zipf(1.3, pick.integers(1, 60))) for _ in range(400)]
+    numbers = {w: k for k, w in enumerate(sorted({w for t in texts for w in t.split()}))}
+    queries = [np.array(sorted(numbers[w] for w in set(t.split())), np.int64) for t in texts[:50]]
+    queries = [(q, pick.uniform(0.1, 5, len(q))) for q in queries]
+
+    def shard(ids):
+        rows = search._packed(list(search.index_shard(ids, [texts[k] for k in ids])), 0)
+        rows["number"] = [numbers.get(w, -1) for w in rows["word"]]
+        return search.Shard(rows, 30.0)
+
+    expected = dict(shard(list(range(400))).best_of_each(queries, 10))
+    best, given = search.Best(len(queries), 10), []
+    for start in range(0, 400, 50):
+        for place, hits in shard(list(range(start, start + 50))).best_of_each(queries, 10, best.least):
+            given.append(len(hits))
+            if hits:
+                best.add(place, hits)
+    rows = [r for batch in best.rows(np.arange(50)) for r in batch.to_pylist()]
+    for place in range(50):
+        found = [(r["id"], r["score"]) for r in rows if r["query"] == place]
+        assert [i for i, _ in found] == [i for i, _ in expected[place]]
+        assert [s for _, s in found] == pytest.approx([s for _, s in expected[place]])
+    assert len(rows) <= 500 and sum(given) < 50 * 8 * 10
