@@ -107,7 +107,7 @@ def entered_scope_backfill(spark: SparkSession, export_dir: str) -> DataFrame:
     landed = ex.case_landing.where(F.col("landing_no") == 1).select(*ex.case.columns)
     changes = changed_since(landed, "LastModifiedDate", marks.current_marks(lake).get("eventos"))
     weekly_run(spark, export_dir, lake, 1)
-    cases = refresh.merged_cases(ex.case.dropDuplicates(["Id"]), refresh.latest_versions(changes))
+    cases = refresh.merged_cases(ex.case, refresh.latest_versions(changes))
     refresh.backfill(spark, ex.replacing(asset=ex.asset_later), cases, lake, AS_OF)
     before = lake.previous("gold", "eventos").select("case_id", F.lit(False).alias("before"))
     found = lake.read("gold", "eventos").join(before, "case_id", "left")

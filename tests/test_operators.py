@@ -9,7 +9,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from assetlake.operators import dedupe, filters, joins, schema, sets
-from assetlake.plans import rules
+from assetlake.plans import refresh, rules
 from assetlake.plans import tables as T
 
 
@@ -224,3 +224,20 @@ def test_lineage_columns_come_and_go(spark):
     assert lined.columns == ["Id", "_ingestion_timestamp", "_source_system"]
     assert schema.drop_lineage(lined).columns == ["Id"]
     assert schema.drop_lineage(lined, keep_ingestion_timestamp=True).columns == ["Id", "_ingestion_timestamp"]
+
+
+def test_only_rows_of_repeated_keys_are_compared(spark):
+    rows = [("a", 1), ("b", 1), ("b", 2), (None, 1), (None, 3), ("c", 5)]
+    df = spark.createDataFrame(rows, "Id string, n int")
+    repeated = refresh.repeated_ids(df)
+    assert {r["Id"] for r in repeated.collect()} == {"b", None}
+    found = dedupe.dedupe_repeated(df, "Id", repeated, [F.desc("n")])
+    assert sorted(map(tuple, found.collect()), key=str) == sorted([("a", 1), ("b", 2), (None, 3), ("c", 5)], key=str)
+
+
+def test_merging_cases_leaves_unchanged_ones_where_they_are_read(spark):
+    cases = spark.createDataFrame([("a", "old"), ("b", "old"), ("b", "old"), ("c", "old")], "Id string, s string")
+    changes = spark.createDataFrame([("a", "new"), ("d", "new")], "Id string, s string")
+    merged = refresh.merged_cases(cases, changes)
+    assert sorted(map(tuple, merged.collect())) == [("a", "new"), ("b", "old"), ("c", "old"), ("d", "new")]
+    assert "SortMergeJoin" not in merged._jdf.queryExecution().executedPlan().toString()
